@@ -23,7 +23,7 @@ from meterwatch.operators.ranking import top_rows
 from meterwatch.operators.sampling import uniform_draw
 from meterwatch.runtime import materialize, run_together, small_table, task_count
 from meterwatch.settings import DEFAULTS, Settings
-from meterwatch.sources.tables import write_table
+from meterwatch.sources.tables import read_written, write_table
 
 _TREE_SCHEMA = (
     "tree_id int, node_id array<int>, depth array<int>, feature array<int>, "
@@ -68,8 +68,8 @@ class IsolationForest:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "IsolationForest":
         """Read what :meth:`save` wrote."""
-        cutoff = spark.read.schema("cutoff double").parquet(f"{folder}/cutoff").first().cutoff
-        return cls.from_nodes(spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/nodes"), cutoff)
+        cutoff = read_written(spark, f"{folder}/cutoff", "cutoff double").first().cutoff
+        return cls.from_nodes(read_written(spark, f"{folder}/nodes", NODE_SCHEMA), cutoff)
 
     def save(self, spark: SparkSession, folder: str) -> DataFrame:
         """Write the node table and the cut-off, and return the written nodes."""
@@ -176,7 +176,8 @@ def top_features(nodes: DataFrame, dimensions: int, settings: Settings = DEFAULT
 
 def _with_vote(scored: DataFrame, cutoff: Column) -> DataFrame:
     score = F.col("isolation_score")
-    return scored.withColumns({"anomaly_score": score - cutoff, "vote_iso": vote_above(score, cutoff)})
+    verdict = {"anomaly_score": score - cutoff, "vote_iso": vote_above(score, cutoff)}
+    return scored.withColumns(verdict)
 
 
 def _grow_trees(sized: DataFrame, by: Sequence[str], settings: Settings, tasks: int) -> DataFrame:

@@ -15,18 +15,21 @@ _EULER_GAMMA = 0.5772156649
 _ROWS_PER_WALK = 128
 
 
-def grow(pool: np.ndarray, trees: int, size: int, random: np.random.Generator) -> dict[str, pa.Array]:
+def grow(
+    pool: np.ndarray, trees: int, size: int, random: np.random.Generator
+) -> dict[str, pa.Array]:
     """Grow trees on their own samples of ``size`` pool rows. Gives a list per tree and field."""
     members = np.concatenate([random.choice(len(pool), size, replace=False) for _ in range(trees)])
     tree, node, sizes = np.arange(trees), np.ones(trees, int), np.full(trees, size)
+    varying = np.flatnonzero(np.ptp(pool, axis=0))
     levels = []
     while len(node):
         depth = len(levels)
         feature, threshold = np.full(len(node), -1), np.full(len(node), np.nan)
         may_split = (sizes > 1) & (2**depth < size)
         members = members[np.repeat(may_split, sizes)]
-        if len(members):
-            splits = _draw_splits(pool, members, sizes[may_split], random)
+        if len(members) and len(varying):
+            splits = _draw_splits(pool, varying, members, sizes[may_split], random)
             feature[may_split], threshold[may_split] = splits
         levels.append((tree, node, np.full(len(node), depth), feature, threshold, sizes))
 
@@ -51,13 +54,18 @@ def grow(pool: np.ndarray, trees: int, size: int, random: np.random.Generator) -
 
 
 def _draw_splits(
-    pool: np.ndarray, members: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+    pool: np.ndarray,
+    varying: np.ndarray,
+    members: np.ndarray,
+    sizes: np.ndarray,
+    random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, a uniformly drawn varying feature (-1 if none varies) and a threshold in its range.
 
-    Any feature is tried first. Only nodes where that one is constant inspect all features.
+    Any feature that is ``varying`` in the pool is tried first. Only the nodes in which that one is
+    constant have all their features inspected.
     """
-    feature = random.integers(pool.shape[1], size=len(sizes))
+    feature = random.choice(varying, len(sizes))
     low, high = _ranges(pool[members, np.repeat(feature, sizes)], sizes)
     retry = low == high
     if retry.any():
@@ -113,7 +121,10 @@ class TreeWalker:
             row_starts = np.arange(0, rows.size, rows.shape[1])[:, None]
             place = np.tile(np.arange(self.trees), (len(rows), 1))
             for features, thresholds in self.levels:
-                goes_right = rows.take(features.take(place) + row_starts) > thresholds.take(place)
+                # All indices are in range; this mode merely skips NumPy's costly check of that.
+                cell = features.take(place, mode="wrap")
+                cell += row_starts
+                goes_right = rows.take(cell, mode="wrap") > thresholds.take(place, mode="wrap")
                 place += place
                 place += goes_right
             mean_path[start : start + len(rows)] = self.path_lengths.take(place).mean(axis=1)

@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwatch.detectors.vectors import Vectors, as_matrix, matrix_in_id_order
+from meterwatch.detectors.vectors import Vectors, as_matrix, flat, matrix_in_id_order
 from meterwatch.detectors.votes import vote_above
 from meterwatch.operators.sampling import fixed_size_sample
 from meterwatch.runtime import broadcast_if_small, run_together, small_table
 from meterwatch.settings import DEFAULTS, Settings
-from meterwatch.sources.tables import write_table
+from meterwatch.sources.tables import read_written, write_table
 
 PARAMETER_SCHEMA = (
     "feature_a int, feature_b int, raw_centre double, raw_scatter double, "
@@ -27,7 +27,7 @@ PARAMETER_SCHEMA = (
 )
 _SEARCH_SCHEMA = (
     "search int, log_determinant double, cutoff double, raw_centre array<double>, "
-    "raw_scatter array<double>, centre array<double>, scatter array<double>"
+    "raw_scatter array<double>, centre array<double>, scatter array<double>, ids array<bigint>"
 )
 # Directions with no more variance than this are constant, and play no role in distances.
 _FLAT = 1e-12
@@ -74,11 +74,11 @@ class RobustCovariance:
     raw: Ellipsoid
     reweighted: Ellipsoid
     cutoff: float | None
-    sample_ids: DataFrame
+    sample_ids: pa.Table
 
     @classmethod
     def fit(cls, vectors: Vectors, settings: Settings = DEFAULTS) -> "RobustCovariance":
-        """Fit on ``covariance_rows`` rows at most. The cut-off is a percentile of their distances."""
+        """Fit on ``covariance_rows`` rows at most; their distances also give the cut-off."""
         seed, fraction = settings.seed, settings.cutoff_fraction
         sample = fixed_size_sample(vectors.points, settings.covariance_rows, seed, vectors.rows)
 
@@ -94,6 +94,7 @@ class RobustCovariance:
                 "raw_scatter": raw.scatter.ravel(),
                 "centre": reweighted.centre,
                 "scatter": reweighted.scatter.ravel(),
+                "ids": np.sort(rows["row_id"].to_numpy()),
             }
             return pa.Table.from_pylist([found])
 
@@ -102,28 +103,27 @@ class RobustCovariance:
             .repartitionById(_SEARCHES, "search")
             .groupBy("search")
             .applyInArrow(search, _SEARCH_SCHEMA)
-            .collect()
+            .toArrow()
         )
-        if not searches:
-            return cls(Ellipsoid([], []), Ellipsoid([], []), None, sample.select("row_id"))
-        best = min(searches, key=lambda found: (found.log_determinant, found.search))
+        winner = searches.sort_by([("log_determinant", "ascending"), ("search", "ascending")])[:1]
         return cls(
-            Ellipsoid(best.raw_centre, best.raw_scatter),
-            Ellipsoid(best.centre, best.scatter),
-            best.cutoff,
-            sample.select("row_id"),
+            Ellipsoid(flat(winner["raw_centre"]), flat(winner["raw_scatter"])),
+            Ellipsoid(flat(winner["centre"]), flat(winner["scatter"])),
+            winner["cutoff"][0].as_py() if len(winner) else None,
+            pa.table({"row_id": flat(winner["ids"])}),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RobustCovariance":
         """Read what :meth:`save` wrote."""
-        cells = sorted(spark.read.schema(PARAMETER_SCHEMA).parquet(f"{folder}/parameters").collect())
+        parameters = read_written(spark, f"{folder}/parameters", PARAMETER_SCHEMA)
+        cells = sorted(parameters.collect())
         diagonal = [cell for cell in cells if cell.feature_a == cell.feature_b]
         return cls(
             Ellipsoid([cell.raw_centre for cell in diagonal], [cell.raw_scatter for cell in cells]),
             Ellipsoid([cell.centre for cell in diagonal], [cell.scatter for cell in cells]),
-            spark.read.schema("cutoff double").parquet(f"{folder}/cutoff").first().cutoff,
-            spark.read.schema("row_id bigint").parquet(f"{folder}/sample"),
+            read_written(spark, f"{folder}/cutoff", "cutoff double").first().cutoff,
+            read_written(spark, f"{folder}/sample", "row_id bigint").toArrow(),
         )
 
     def save(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +133,7 @@ class RobustCovariance:
             spark,
             lambda: write_table(self.parameters(spark), f"{folder}/parameters"),
             lambda: write_table(cutoff, f"{folder}/cutoff"),
-            lambda: write_table(self.sample_ids, f"{folder}/sample"),
+            lambda: write_table(self._sample(spark), f"{folder}/sample"),
         )
         return parameters
 
@@ -163,12 +163,15 @@ class RobustCovariance:
         """Add ``vote_robust`` to rows with a ``robust_distance``."""
         return scored.withColumn("vote_robust", vote_above(F.col("robust_distance"), self.cutoff))
 
-    def mark_sample(self, frame: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-        """Add ``in_sample``: 1 for the rows that the model was fitted on with these settings."""
-        marks = self.sample_ids.withColumn("in_sample", F.lit(1))
-        marked = frame.join(broadcast_if_small(marks, settings.covariance_rows), "row_id", "left")
+    def mark_sample(self, frame: DataFrame) -> DataFrame:
+        """Add ``in_sample``: 1 for the rows that the model was fitted on."""
+        marks = self._sample(frame.sparkSession).withColumn("in_sample", F.lit(1))
+        marked = frame.join(broadcast_if_small(marks, len(self.sample_ids)), "row_id", "left")
         return marked.fillna({"in_sample": 0})
 
+    def _sample(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.sample_ids).coalesce(1)
+
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """Invert the chi-square distribution by bisection on the series of its incomplete gamma."""
@@ -176,7 +179,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
     def below(x: float) -> float:
         terms = np.cumprod(x / 2 / (shape + np.arange(1, 200 + 2 * degrees)))
-        return (1 + terms.sum()) * math.exp(shape * math.log(x / 2) - x / 2 - math.lgamma(shape + 1))
+        first_term = math.exp(shape * math.log(x / 2) - x / 2 - math.lgamma(shape + 1))
+        return first_term * (1 + terms.sum())
 
     low, high = 0.0, degrees + 10 * math.sqrt(2 * degrees) + 20
     for _ in range(60):

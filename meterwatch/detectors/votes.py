@@ -23,18 +23,21 @@ def vote_above(score: Column, cutoff: Column | float | None) -> Column:
     return F.when(score > cutoff, 1).otherwise(0)
 
 
-def add_contamination_vote(scored: DataFrame, score: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the table-wide ``cutoff`` of any score, each row's ``margin`` over it and its ``vote``."""
+def add_contamination_vote(
+    scored: DataFrame, score: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add the table-wide ``cutoff`` of any score, and each row's ``margin`` and ``vote``."""
+    value = F.col(score)
     cutoff = F.lit(score_cutoff(scored, score, settings)).cast("double")
     return scored.withColumns(
-        {"cutoff": cutoff, "margin": F.col(score) - cutoff, "vote": vote_above(F.col(score), cutoff)}
+        {"cutoff": cutoff, "margin": value - cutoff, "vote": vote_above(value, cutoff)}
     )
 
 
 def estimate_monthly_cutoffs(
     scored: DataFrame, score: str, settings: Settings = DEFAULTS, rank_error: float = 0.001
 ) -> DataFrame:
-    """Per calendar month: a cut-off within ``rank_error``, and the exact number of rows above it."""
+    """Per calendar month: a cut-off within ``rank_error``, and the exact count of rows above it."""
     monthly = scored.where("ts IS NOT NULL").select(month_start().alias("month_start"), score)
     estimate = F.percentile_approx(score, settings.cutoff_fraction, round(2 / rank_error))
     cutoffs = monthly.groupBy("month_start").agg(estimate.alias("cutoff"))
@@ -64,7 +67,7 @@ def label_predictions(predictions: DataFrame, settings: Settings = DEFAULTS) ->
     require_columns(predictions.columns, required, "the detectors' output")
     voted = predictions.selectExpr(
         "*",
-        *(f"if({prediction} = -1, 1, 0) AS {vote}" for prediction, vote in zip(_PREDICTIONS, VOTES)),
+        *(f"if({verdict} = -1, 1, 0) AS {vote}" for verdict, vote in zip(_PREDICTIONS, VOTES)),
         "forest_score AS isolation_score",
         "forest_score - forest_cutoff AS anomaly_score",
     )

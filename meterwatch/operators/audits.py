@@ -5,19 +5,13 @@ from pyspark.sql import functions as F
 
 from meterwatch.functions.times import clock_hour
 from meterwatch.operators.cleaning import fill_gaps, flag_all_zero
-from meterwatch.operators.series import (
-    ARRIVAL_ORDER,
-    BY_BUILDING,
-    Series,
-    running_max,
-    running_sum,
-)
+from meterwatch.operators.series import ARRIVAL_ORDER, BY_BUILDING, Series
 from meterwatch.schema import HAS_KEY, METERS, present
 
 
 def flag_late(keyed: DataFrame, arrivals: Series) -> DataFrame:
     """Add ``is_late``: whether a row of the same series with a later ``ts`` arrived before."""
-    scanned = arrivals.scan(keyed, {"_latest": running_max("ts")})
+    scanned = arrivals.running_max(keyed, "_latest", "ts")
     return scanned.withColumn("is_late", F.expr("ts < _latest")).drop("_latest")
 
 
@@ -58,7 +52,7 @@ def unbroken_runs(frame: DataFrame, series: Series, condition: str, *figures: st
     The rows of a run have the same number of non-matching rows before them.
     """
     return (
-        series.scan(frame, {"_run": running_sum(f"if({condition}, 0, 1)")})
+        series.running_sum(frame, "_run", f"if({condition}, 0, 1)")
         .where(condition)
         .groupBy(*series.by, "_run")
         .agg(
@@ -74,7 +68,8 @@ def unbroken_runs(frame: DataFrame, series: Series, condition: str, *figures: st
 
 def all_zero_runs(readings: DataFrame) -> DataFrame:
     """Each building's likely offline periods: runs of readings whose filled meters add up to 0."""
-    keyed = readings.where(HAS_KEY).select("row_id", "ts", "building_id", *present(readings, METERS))
+    columns = ["row_id", "ts", "building_id", *present(readings, METERS)]
+    keyed = readings.where(HAS_KEY).select(columns)
     series = Series.plan(keyed, BY_BUILDING)
     flagged = flag_all_zero(fill_gaps(keyed, series)).drop(*METERS)
     return unbroken_runs(series.between_steps(flagged), series, "all_zero = 1")

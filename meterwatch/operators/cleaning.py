@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from meterwatch.functions.numbers import finite, percent
 from meterwatch.operators.percentiles import column_percentiles
-from meterwatch.operators.series import Series, first_present, last_present
+from meterwatch.operators.series import Series
 from meterwatch.runtime import materialize, small_table
 from meterwatch.schema import IDENTITY, MEASURES, METERS, present, quoted, require_columns
 from meterwatch.settings import DEFAULTS, Settings
@@ -43,15 +43,8 @@ def fill_gaps(
     ``backward=False``.
     """
     columns = numeric_columns(readings) if columns is None else columns
-    scans, filled = {}, {}
-    for number, name in enumerate(columns):
-        candidates = {f"_earlier{number}": last_present(quoted(name))}
-        if backward:
-            # Only a series' leading gap survives the forward fill, and its next value is the first.
-            candidates[f"_first{number}"] = first_present(quoted(name))
-        scans |= candidates
-        filled[name] = F.expr(f"coalesce({', '.join(candidates)}, 0)")
-    return series.scan(null_non_finite(readings, columns), scans).withColumns(filled).drop(*scans)
+    filled = series.fill(null_non_finite(readings, columns), columns, backward)
+    return filled.withColumns({name: F.expr(f"coalesce({quoted(name)}, 0)") for name in columns})
 
 
 def flag_all_zero(filled: DataFrame) -> DataFrame:
@@ -78,7 +71,8 @@ class CapBounds:
         cls, readings: DataFrame, settings: Settings = DEFAULTS, rows: int | None = None
     ) -> "CapBounds":
         """The exact percentiles of each meter that is present, all buildings pooled."""
-        found = column_percentiles(readings, present(readings, METERS), settings.cap_fractions, rows)
+        meters = present(readings, METERS)
+        found = column_percentiles(readings, meters, settings.cap_fractions, rows)
         return cls({meter: (count, *bounds) for meter, (count, bounds) in found.items()})
 
     @classmethod
@@ -108,7 +102,7 @@ class CapBounds:
 def estimate_cap_bounds(
     readings: DataFrame, settings: Settings = DEFAULTS, rank_error: float = 0.0005
 ) -> DataFrame:
-    """The table of :class:`CapBounds` from one pass of mergeable sketches, within ``rank_error``."""
+    """The table of :class:`CapBounds` within ``rank_error``, from one pass of sketches."""
     accuracy = round(2 / rank_error)
     figures = [
         F.struct(

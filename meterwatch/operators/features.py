@@ -63,7 +63,9 @@ def add_weather_interaction(readings: DataFrame) -> DataFrame:
     return readings.withColumn("temp_x_elec", F.coalesce(product, F.lit(0.0)))
 
 
-def add_all_features(cleaned: DataFrame, series: Series, settings: Settings = DEFAULTS) -> DataFrame:
+def add_all_features(
+    cleaned: DataFrame, series: Series, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The full feature table: windows and lags per meter, the calendar and the interaction."""
     windowed = add_window_features(cleaned, series, settings)
     return add_weather_interaction(add_calendar(windowed, settings))
@@ -79,7 +81,8 @@ def add_model_features(
 
 def model_feature_names(readings: DataFrame) -> list[str]:
     """The detectors' features in vector order: 25 if no meter or weather column is absent."""
-    baselines = [f"{meter}_{kind}" for meter in present(readings, METERS) for kind in ("rmean", "dev")]
+    meters = present(readings, METERS)
+    baselines = [f"{meter}_{statistic}" for meter in meters for statistic in ("rmean", "dev")]
     return [*present(readings, MEASURES), *CALENDAR, *baselines]
 
 

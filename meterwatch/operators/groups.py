@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterwatch.runtime import limit, materialize, task_count
 
@@ -24,9 +25,9 @@ class Groups:
     largest: int
 
     @classmethod
-    def measure(cls, frame: DataFrame, by: Sequence[str]) -> "Groups":
-        """Count the rows of each group of ``frame``."""
-        sizes = materialize(frame.groupBy(*by).agg(F.count("*").alias("group_rows")))
+    def measure(cls, frame: DataFrame, by: Sequence[str], scale: int = 1) -> "Groups":
+        """Count the rows of each group; times ``scale`` if ``frame`` is a sample of the table."""
+        sizes = materialize(frame.groupBy(*by).agg(F.expr(f"{scale} * count(*) AS group_rows")))
         count, rows, largest = sizes.selectExpr(
             "count(*)", "coalesce(sum(group_rows), 0)", "coalesce(max(group_rows), 0)"
         ).first()
@@ -49,7 +50,7 @@ class Groups:
         frame: DataFrame,
         models: DataFrame,
         function: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
+        schema: StructType | str,
         slice_rows: int,
     ) -> DataFrame:
         """Call ``function(rows, model_rows)`` on slices of about ``slice_rows`` rows of a group.
@@ -74,10 +75,12 @@ class Groups:
         self, frame: DataFrame, per_group: DataFrame, slice_rows: int
     ) -> tuple[DataFrame, DataFrame]:
         """Deal the rows of large groups into slices, and copy ``per_group`` to each slice."""
-        # Slices grow if need be, so that the list of sliced groups stays within the broadcast limit.
+        # Slices grow if need be, so that the sliced groups stay within the broadcast limit.
         most_sliced = max(1, limit(frame.sparkSession, "broadcastRows"))
         if self.count > most_sliced:
             slice_rows = max(slice_rows, math.ceil(self.rows / most_sliced))
+        if self.largest <= slice_rows:
+            return frame.withColumn(_SLICE, F.lit(0)), per_group.withColumn(_SLICE, F.lit(0))
         slices = F.broadcast(
             self.sizes.where(f"group_rows > {slice_rows}").selectExpr(
                 *self.by, f"ceil(group_rows / {slice_rows}) AS _slices"

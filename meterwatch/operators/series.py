@@ -3,99 +3,33 @@
 A plain ``Window.partitionBy(building)`` sends a whole building to one task, and a window over the
 pooled series sends the whole table. Here every long series is cut into blocks at sampled points of
 its order. Windows run inside the blocks, and what a block needs from the others reaches it in one
-of two ways: as a one-row summary per block (:meth:`Series.scan`), or as copies of the few rows that
-precede it (:meth:`Series.with_history`).
+of two ways: as one carried row per block (running totals and fills), or as copies of the few rows
+that precede it (frames and lags).
 
 The cuts cover the whole ordering key, so even rows that share one time are spread. They only
 balance the work: any cuts give the same result, so one plan also serves any subset of its rows.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from meterwatch.runtime import materialize, task_count
+from meterwatch.schema import quoted
 
 BY_BUILDING = ("building_id",)
 POOLED = ()
 TIME_ORDER = ("ts", "row_id")
 ARRIVAL_ORDER = ("row_id",)
 
-BLOCK = "_block"
-IS_HISTORY = "_is_history"
-
-# At most this many cuts are made, which bounds every per-block table that is collected or broadcast.
+# About this many cuts at most, which bounds every per-block table that is collected or broadcast.
 MAX_CUTS = 100_000
 _SAMPLES_PER_BLOCK = 100
 
-
-@dataclass(frozen=True)
-class Scan:
-    """An aggregate along a series, split into the SQL that runs within and between blocks."""
-
-    in_block: str
-    summary: str
-    across_blocks: str
-    combined: str
-
-
-def running_sum(value: str) -> Scan:
-    """The sum of the non-null SQL expression ``value`` up to and including the row."""
-    return Scan(
-        in_block=f"sum({value}) {{so_far}}",
-        summary=f"sum({value})",
-        across_blocks="sum({summary}) {earlier}",
-        combined="{in_block} + coalesce({across}, 0)",
-    )
-
-
-def running_max(value: str) -> Scan:
-    """The greatest ``value`` up to and including the row."""
-    return Scan(
-        in_block=f"max({value}) {{so_far}}",
-        summary=f"max({value})",
-        across_blocks="max({summary}) {earlier}",
-        combined="greatest({in_block}, {across})",
-    )
-
-
-def last_present(value: str) -> Scan:
-    """The last non-null ``value`` up to and including the row."""
-    return Scan(
-        in_block=f"last({value}, true) {{so_far}}",
-        summary=f"max_by({value}, if({value} IS NULL, NULL, {{place}}))",
-        across_blocks="last({summary}, true) {earlier}",
-        combined="coalesce({in_block}, {across})",
-    )
-
-
-def first_present(value: str) -> Scan:
-    """The first non-null ``value`` of the whole series."""
-    return Scan(
-        in_block=f"first({value}, true) {{whole}}",
-        summary=f"min_by({value}, if({value} IS NULL, NULL, {{place}}))",
-        across_blocks="first({summary}, true) {whole}",
-        combined="coalesce({across}, {in_block})",
-    )
-
-
-def _over(
-    by: Sequence[str], order: Sequence[str], frame: str = "", direction: str = "ASC NULLS LAST"
-) -> str:
-    ordering = ", ".join(f"{name} {direction}" for name in order)
-    return f"OVER (PARTITION BY {', '.join(by)} ORDER BY {ordering} {frame})"
-
-
-def _struct(names: Sequence[str]) -> str:
-    """One value that compares as the named columns do, with nulls last and equal to each other."""
-    parts = (f"{name} IS NULL AS n{i}, {name} AS v{i}" for i, name in enumerate(names))
-    return f"struct({', '.join(parts)})"
-
-
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -107,6 +41,8 @@ class Series:
 
     ``by`` names the columns that identify a series; null is an id like any other. ``order`` names
     the columns to sort by, ascending with nulls last; together they are unique within a series.
+    ``cuts`` holds the first key of each further block as JSON, in ascending order, and
+    ``cut_series`` the hashes of the series that they fall in.
     """
 
     by: tuple[str, ...]
@@ -124,7 +60,7 @@ class Series:
         order: Sequence[str] = TIME_ORDER,
         rows: int | None = None,
     ) -> "Series":
-        """Choose cuts from a sample of the keys. Pass ``rows`` if the row count is known."""
+        """Cut the series that exceed one task's share. Pass ``rows`` if the count is known."""
         rows = frame.count() if rows is None else rows
         tasks = min(task_count(frame.sparkSession, rows), MAX_CUTS)
         series = cls(tuple(by), tuple(order), rows, tasks)
@@ -132,52 +68,52 @@ class Series:
             return series
         block_rows = math.ceil(rows / tasks)
         stride = min(_SAMPLES_PER_BLOCK, block_rows)
-        cuts = (
-            frame.selectExpr(f"{series._key} AS key", f"{series._id} AS id")
+        place = f"row_number() {_over(['key.series'], ['key'])} - 1"
+        cuts = sorted(
+            frame.select(*by, *order)
             .sample(stride / block_rows, seed=0)
-            .selectExpr("*", f"row_number() {_over(['id'], ['key'])} AS place")
-            .where(f"place > {stride}")
-            .groupBy("id", F.expr(f"(place - 1) DIV {stride}"))
-            .agg(F.expr("to_json(min(key)) AS key"))
+            .selectExpr(f"{series._key} AS key")
+            .selectExpr("key", f"({place}) / {stride} AS blocks_before")
+            .where("blocks_before > 0 AND blocks_before = floor(blocks_before)")
+            .selectExpr("key.series", "blocks_before", "to_json(key) AS key")
             .collect()
         )
-        return replace(
-            series,
-            cuts=tuple(cut.key for cut in cuts),
-            cut_series=tuple({cut.id for cut in cuts}),
-        )
-
-    def over(self, frame: str = "") -> str:
-        """The SQL window over one block, for rows that come from :meth:`with_history`."""
-        return _over([BLOCK, *self.by], self.order, frame)
-
-    def scan(self, frame: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
-        """Add or replace one column per entry of ``scans``, in a single shuffle of the rows."""
-        in_block = [f"_in_block{i}" for i in range(len(scans))]
-        across = [f"_across{i}" for i in range(len(scans))]
-        windows = {"so_far": self.over(_SO_FAR), "whole": self.over(_WHOLE)}
-        scanned = self._distribute(self._with_block(frame)).selectExpr(
-            "*",
-            *(
-                f"{scan.in_block.format(**windows)} AS {name}"
-                for scan, name in zip(scans.values(), in_block)
-            ),
-        )
-        if self.cuts:
-            carried = self._across_blocks(frame, dict(zip(across, scans.values())))
-            scanned = scanned.withColumn("_series", F.expr(_struct(self.by))).join(
-                F.broadcast(carried), ["_series", BLOCK], "left"
-            )
-        results = {
-            name: F.expr(scan.combined.format(in_block=own, across=other) if self.cuts else own)
-            for (name, scan), own, other in zip(scans.items(), in_block, across)
-        }
-        return scanned.withColumns(results).drop("_series", BLOCK, *in_block, *across)
+        cut_series = tuple({cut.series for cut in cuts})
+        return replace(series, cuts=tuple(cut.key for cut in cuts), cut_series=cut_series)
 
     def number(self, frame: DataFrame, name: str, start: int = 0) -> DataFrame:
         """Add each row's place in its series, counted from ``start``."""
-        counted = self.scan(frame, {name: running_sum("1")})
-        return counted.withColumn(name, F.col(name) + (start - 1))
+        return self.running_sum(frame, name, "1").withColumn(name, F.col(name) + (start - 1))
+
+    def running_sum(self, frame: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the sum of the non-null SQL expression ``value`` up to and including each row."""
+        return self._running(frame, name, value, "sum", f"{name} + coalesce(_earlier, 0)")
+
+    def running_max(self, frame: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the greatest ``value`` up to and including each row."""
+        return self._running(frame, name, value, "max", f"greatest({name}, _earlier)")
+
+    def fill(self, frame: DataFrame, columns: Sequence[str], backward: bool) -> DataFrame:
+        """Replace nulls with the last earlier value; if ``backward``, else with the next later one.
+
+        Only the leading gap of a series survives the forward fill, and its next value is the
+        series' first.
+        """
+        values = [quoted(name) for name in columns]
+        blocks = self._distribute(self._with_block(frame))
+        if self.cuts:
+            blocks = self._with_carried(blocks, self._entering_values(frame, values, backward))
+        filled = {}
+        for number, value in enumerate(values):
+            earlier = f"last({value}, true) {self.over(_SO_FAR)}"
+            entering = f"_entering{number}" if self.cuts else "NULL"
+            later = f"first({value}, true) {self.over(_WHOLE)}" if backward else "NULL"
+            filled[value] = f"coalesce({earlier}, {entering}, {later}) AS {value}"
+        return blocks.selectExpr(*(filled.get(name, name) for name in map(quoted, frame.columns)))
+
+    def between_steps(self, frame: DataFrame) -> DataFrame:
+        """Prepare one step's result for the next, which reads a cut series twice."""
+        return materialize(frame) if self.cuts else frame
 
     def with_history(self, frame: DataFrame, depth: int) -> DataFrame:
         """Lay the rows out in blocks, each preceded by copies of the ``depth`` rows before it.
@@ -185,82 +121,106 @@ class Series:
         Windows from :meth:`over` that look back at most ``depth`` rows are then right for every
         row but the copies, which :meth:`without_history` removes.
         """
-        blocks = self._with_block(frame).withColumn(IS_HISTORY, F.lit(False))
+        blocks = self._with_block(frame).withColumn("_is_history", F.lit(False))
         if self.cuts and depth:
             blocks = blocks.unionByName(self._history(frame, depth))
         return self._distribute(blocks)
 
-    def between_steps(self, frame: DataFrame) -> DataFrame:
-        """Prepare one step's result for the next, which reads a cut series twice."""
-        return materialize(frame) if self.cuts else frame
+    def over(self, frame: str = "") -> str:
+        """The SQL window over one block."""
+        return _over(["_block", *self.by], self.order, frame)
 
     def in_order(self, blocks: DataFrame) -> DataFrame:
         """Sort each task's rows by block and place, for code that walks through them."""
-        return blocks.sortWithinPartitions(BLOCK, *self.by, *map(F.asc_nulls_last, self.order))
+        return blocks.sortWithinPartitions("_block", *self.by, *map(F.asc_nulls_last, self.order))
 
     @staticmethod
     def without_history(blocks: DataFrame) -> DataFrame:
         """Undo :meth:`with_history`."""
-        return blocks.where(f"NOT {IS_HISTORY}").drop(BLOCK, IS_HISTORY)
+        return blocks.where("NOT _is_history").drop("_block", "_is_history")
 
     @property
-    def _key(self) -> str:
-        return _struct([*self.by, *self.order])
+    def _hash(self) -> str:
+        return f"xxhash64({_struct(self.by)})"
 
     @property
-    def _id(self) -> str:
-        return f"xxhash64({_struct(self.by)})"
+    def _key(self) -> str:
+        return f"struct({self._hash} AS series, {_struct(self.order)} AS place)"
 
     def _with_block(self, frame: DataFrame) -> DataFrame:
-        """Number the blocks consecutively within a series, from an offset that spreads series."""
-        offset = F.expr(f"int(shiftrightunsigned({self._id}, 34))")
-        return frame.withColumn(BLOCK, offset + self._cuts_passed(frame))
-
-    def _cuts_passed(self, frame: DataFrame) -> Column:
-        """How many cuts lie at or before the row, by binary search."""
-        key = F.expr(self._key)
-        key_type = frame.select(key).schema[0].dataType
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(key_type)))
-        strides = [str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length()))]
-        return F.aggregate(
-            F.expr(f"cast(array({', '.join(strides)}) AS array<int>)"),
-            F.lit(0),
-            lambda passed, stride: F.when(
-                F.get(cuts, passed + stride - 1) <= key, passed + stride
-            ).otherwise(passed),
-        )
+        """Number the blocks consecutively within a series, from an offset that spreads the series.
+
+        The cuts before a row are counted by a binary search, unrolled into a projection per bit so
+        that it is compiled along with the scan.
+        """
+        searched = frame.selectExpr("*", f"{self._key} AS _key", "0 AS _block")
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = ",".join(self.cuts[(1 << bit) - 1 :: 2 << bit])
+            keys = F.from_json(F.lit(f"[{midpoints}]"), ArrayType(searched.schema["_key"].dataType))
+            is_beyond = F.when(F.get(keys, "_block") <= F.col("_key"), 1).otherwise(0)
+            searched = searched.withColumn("_block", F.expr("2 * _block") + is_beyond)
+        offset = f"int(shiftrightunsigned({self._hash}, 34))"
+        return searched.withColumn("_block", F.expr(f"_block + {offset}")).drop("_key")
 
     def _distribute(self, blocks: DataFrame) -> DataFrame:
-        """Deal blocks to tasks in turn. Uncut series are hashed, so later steps can stay in place."""
+        """Deal blocks to tasks in turn. Uncut series are hashed, which later steps can reuse."""
         if self.by and not self.cuts:
-            return blocks.repartition(self.tasks, *self.by)
-        return blocks.repartitionById(self.tasks, BLOCK)
+            return blocks.repartition(max(2, self.tasks), *self.by)
+        return blocks.repartitionById(self.tasks, "_block")
 
     def _cut_blocks(self, frame: DataFrame) -> DataFrame:
         """The rows of the series that have more than one block."""
-        is_cut = f"{self._id} IN ({', '.join(f'{id_}L' for id_ in self.cut_series)})"
+        is_cut = f"{self._hash} IN ({', '.join(f'{number}L' for number in self.cut_series)})"
         return self._with_block(frame.where(is_cut)).withColumn("_series", F.expr(_struct(self.by)))
 
-    def _across_blocks(self, frame: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
-        """What the other blocks contribute to each block: at most two rows per cut."""
-        windows = {
-            "earlier": _over(["_series"], [BLOCK], _EARLIER),
-            "whole": _over(["_series"], [BLOCK], _WHOLE),
-        }
-        summaries = [
-            F.expr(f"{scan.summary.format(place='_place')} AS {name}")
-            for name, scan in scans.items()
-        ]
-        carried = [
-            f"{scan.across_blocks.format(summary=name, **windows)} AS {name}"
-            for name, scan in scans.items()
-        ]
+    def _with_carried(self, blocks: DataFrame, carried: DataFrame) -> DataFrame:
+        """Join a row per block of the cut series, so at most two rows per cut."""
+        keyed = blocks.withColumn("_series", F.expr(_struct(self.by)))
+        return keyed.join(F.broadcast(carried), ["_series", "_block"], "left").drop("_series")
+
+    def _running(
+        self, frame: DataFrame, name: str, value: str, function: str, combined: str
+    ) -> DataFrame:
+        in_block = F.expr(f"{function}({value}) {self.over(_SO_FAR)}")
+        blocks = self._distribute(self._with_block(frame)).withColumn(name, in_block)
+        if self.cuts:
+            earlier = f"{function}(total) {_over(['_series'], ['_block'], _EARLIER)} AS _earlier"
+            carried = (
+                self._cut_blocks(frame)
+                .groupBy("_block", "_series")
+                .agg(F.expr(f"{function}({value}) AS total"))
+                .selectExpr("_series", "_block", earlier)
+            )
+            blocks = self._with_carried(blocks, carried).withColumn(name, F.expr(combined))
+        return blocks.drop("_block", "_earlier")
+
+    def _entering_values(self, frame: DataFrame, values: list[str], backward: bool) -> DataFrame:
+        """Per block, what its first row holds after filling.
+
+        A block's first and last value of any column lie among its first and last rows of each
+        pattern of nulls. So the series is reduced to those few rows, and filled in one piece.
+        """
+        row = f"struct({', '.join([f'{_struct(self.order)} AS _place', *values])})"
+        pattern = F.expr(f"array({', '.join(f'{value} IS NULL' for value in values)})")
+        so_far, whole = (_over(["_series"], ["_place"], rows) for rows in (_SO_FAR, _WHOLE))
+
+        def filled(value: str) -> str:
+            forward = f"last({value}, true) {so_far}"
+            return f"coalesce({forward}, first({value}, true) {whole})" if backward else forward
+
         return (
             self._cut_blocks(frame)
-            .withColumn("_place", F.expr(_struct(self.order)))
-            .groupBy(BLOCK, "_series")
-            .agg(*summaries)
-            .selectExpr("_series", BLOCK, *carried)
+            .groupBy(F.hash(pattern), "_block", "_series", pattern)
+            .agg(F.expr(f"array(min({row}), max({row})) AS ends"))
+            .selectExpr("_series", "_block", "inline(ends)")
+            .selectExpr(
+                "_series",
+                "_block",
+                f"lag(_block) {_over(['_series'], ['_place'])} AS _previous",
+                *(f"{filled(value)} AS _entering{number}" for number, value in enumerate(values)),
+            )
+            .where("NOT _previous <=> _block")
+            .drop("_previous")
         )
 
     def _history(self, frame: DataFrame, depth: int) -> DataFrame:
@@ -268,16 +228,28 @@ class Series:
 
         That is the next block alone, unless a block holds fewer than ``depth`` rows.
         """
-        from_end = _over([BLOCK, *self.by], self.order, direction="DESC NULLS FIRST")
-        ahead = f"lead({BLOCK}, {depth}) {_over(['_series'], self.order)}"
-        last = f"max({BLOCK}) {_over(['_series'], self.order, _WHOLE)}"
+        from_end = _over(["_block", *self.by], self.order, direction="DESC NULLS FIRST")
+        ahead = f"lead(_block, {depth}) {_over(['_series'], self.order)}"
+        last = f"max(_block) {_over(['_series'], self.order, _WHOLE)}"
         return (
             self._cut_blocks(frame)
             .selectExpr("*", f"row_number() {from_end} AS _from_end")
             .where(f"_from_end <= {depth}")
-            .selectExpr("*", f"coalesce({ahead}, {last}) AS _reach")
-            .where(f"_reach > {BLOCK}")
-            .withColumn(BLOCK, F.expr(f"explode(sequence({BLOCK} + 1, _reach))"))
-            .withColumn(IS_HISTORY, F.lit(True))
+            .selectExpr("*", f"coalesce({ahead}, {last}) AS _reach", "true AS _is_history")
+            .where("_reach > _block")
+            .withColumn("_block", F.expr("explode(sequence(_block + 1, _reach))"))
             .drop("_series", "_from_end", "_reach")
         )
+
+
+def _over(
+    by: Sequence[str], order: Sequence[str], frame: str = "", direction: str = "ASC NULLS LAST"
+) -> str:
+    ordering = ", ".join(f"{name} {direction}" for name in order)
+    return f"OVER (PARTITION BY {', '.join(by)} ORDER BY {ordering} {frame})"
+
+
+def _struct(names: Sequence[str]) -> str:
+    """One value that compares as the named columns do, with nulls last and equal to each other."""
+    parts = (f"{name} IS NULL AS n{i}, {name} AS v{i}" for i, name in enumerate(names))
+    return f"struct({', '.join(parts)})"

@@ -56,22 +56,25 @@ class BaselineStore:
         return changed
 
     def _roll(self, rows: DataFrame, columns: list[str]) -> DataFrame:
-        return add_rolling_baselines(rows, Series.plan(rows, BY_BUILDING, _ORDER), self.settings, columns)
+        series = Series.plan(rows, BY_BUILDING, _ORDER)
+        return add_rolling_baselines(rows, series, self.settings, columns)
 
     def _context(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        """Of the delivery's buildings: the stored rows from one frame before their first new row."""
+        """The stored rows of the delivery's buildings, from a frame before their first new row."""
         # Wrapped in a struct, a null building id joins like any other.
         series = F.struct("building_id").alias("series")
         starts = materialize(new.groupBy(series).agg(F.min("ts").alias("start")))
         touched = attach_figures(stored.select("*", series), starts, ["series"])
         is_earlier = "ts IS NOT NULL AND (start IS NULL OR ts < start)"
         backwards = ", ".join(f"{name} DESC" for name in _ORDER)
+        latest_first = f"PARTITION BY building_id ORDER BY {backwards}"
         lead_in = (
             touched.where(is_earlier)
-            .selectExpr("*", f"row_number() OVER (PARTITION BY building_id ORDER BY {backwards}) AS back")
+            .withColumn("back", F.expr(f"row_number() OVER ({latest_first})"))
             .where(f"back < {self.settings.window_rows}")
         )
-        return touched.where(f"NOT ({is_earlier})").select(*_READING).union(lead_in.select(*_READING))
+        later = touched.where(f"NOT ({is_earlier})")
+        return later.unionByName(lead_in.drop("back")).select(*_READING)
 
 
 def _delivered(readings: DataFrame, delivery: int) -> DataFrame:

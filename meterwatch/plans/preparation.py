@@ -10,7 +10,7 @@ from meterwatch.operators.features import add_all_features, add_model_features,
 from meterwatch.operators.scaling import Scaler
 from meterwatch.operators.selection import select_buildings
 from meterwatch.operators.series import BY_BUILDING, POOLED, Series
-from meterwatch.runtime import materialize, run_together
+from meterwatch.runtime import materialize, release, run_together
 from meterwatch.schema import IDENTITY, MEASURES, present, require_columns
 from meterwatch.settings import DEFAULTS, Settings
 from meterwatch.sources.tables import write_table
@@ -28,7 +28,8 @@ class ModelInput:
     def vectors(self, *carried: str) -> Vectors:
         """The scaled vectors, along with those of the ``carried`` columns that are present."""
         columns = present(self.features, dict.fromkeys(["row_id", *carried]))
-        return Vectors(self.features.select(*columns, self.scaler.vector().alias("features")), self.rows)
+        vector = self.scaler.vector().alias("features")
+        return Vectors(self.features.select(*columns, vector), self.rows)
 
 
 def as_series(readings: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, Series]:
@@ -56,21 +57,28 @@ def keep_for_analysis(readings: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 
 def prepare_model_input(readings: DataFrame, settings: Settings = DEFAULTS) -> ModelInput:
-    """Select, clean and extend the readings, and fit the scaler. Unknown columns are left behind."""
+    """Select, clean and extend the readings, and fit the scaler. Unknown columns are dropped."""
     known = readings.select(present(readings, [*IDENTITY, *MEASURES]))
     kept, series = as_series(keep_for_analysis(known, settings), settings)
     cleaned, bounds = clean(kept, series, settings)
     features = materialize(add_model_features(cleaned, series, settings))
-    return ModelInput(features, series.rows, bounds, Scaler.fit(features, model_feature_names(kept)))
+    release(cleaned)
+    scaler = Scaler.fit(features, model_feature_names(kept))
+    return ModelInput(features, series.rows, bounds, scaler)
 
 
 def write_clean_table(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Select and clean the readings into ``cleaned`` in ``folder``, and return that table."""
     kept, series = as_series(keep_for_analysis(readings, settings), settings)
-    return write_table(clean(kept, series, settings)[0], f"{folder}/cleaned")
+    cleaned, _ = clean(kept, series, settings)
+    written = write_table(cleaned, f"{folder}/cleaned")
+    release(cleaned)
+    return written
 
 
-def write_feature_table(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def write_feature_table(
+    readings: DataFrame, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write ``features`` and ``all_zero_summary`` in ``folder``, and return the feature table."""
     kept, series = as_series(keep_for_analysis(readings, settings), settings)
     cleaned, _ = clean(kept, series, settings)
@@ -79,4 +87,5 @@ def write_feature_table(readings: DataFrame, folder: str, settings: Settings = D
         lambda: write_table(add_all_features(cleaned, series, settings), f"{folder}/features"),
         lambda: write_table(all_zero_summary(cleaned), f"{folder}/all_zero_summary"),
     )
+    release(cleaned)
     return features

@@ -51,7 +51,8 @@ def write_predictions(labelled: DataFrame, path: str) -> DataFrame:
     A single series without building ids gets the short form, which also omits the three votes.
     """
     votes = VOTES if "building_id" in labelled.columns else ()
-    columns = present(labelled, ["ts", "building_id", "electricity", "temperature", *_VERDICT, *votes])
+    reading = ("ts", "building_id", "electricity", "temperature")
+    columns = present(labelled, [*reading, *_VERDICT, *votes])
     in_time = labelled.orderBy(labelled.ts.asc_nulls_last(), "row_id")
     return write_csv(in_time.select(columns), path)
 

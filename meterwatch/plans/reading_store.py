@@ -44,7 +44,7 @@ class ReadingStore:
         return self.table.read().select("building_id", "ts", "row_id", *MEASURES)
 
     def outcomes(self, delivery: int) -> DataFrame:
-        """The current readings, each ``inserted``, ``updated`` or ``kept`` by the last ``delivery``."""
+        """The current readings, each inserted, updated or kept by ``delivery``, the latest one."""
         outcome = (
             f"CASE WHEN first_delivery = {delivery} THEN 'inserted' "
             f"WHEN delivery = {delivery} THEN 'updated' ELSE 'kept' END AS outcome"
@@ -63,7 +63,7 @@ def _candidates(readings: DataFrame, delivery: int) -> DataFrame:
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
-    """Reduced before the shuffle, so a key that is sent a billion times is no hotter than others."""
+    """Reduced before the shuffle, so a key that is sent a billion times burdens no task."""
     latest = F.max(F.struct("delivery", "row_id", *MEASURES)).alias("latest")
     return (
         candidates.groupBy(*_KEY)

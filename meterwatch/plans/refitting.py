@@ -14,6 +14,7 @@ from meterwatch.operators.cleaning import CapBounds
 from meterwatch.operators.scaling import Scaler
 from meterwatch.plans.models import UnusableModelsError
 from meterwatch.plans.preparation import prepare_model_input
+from meterwatch.runtime import release
 from meterwatch.settings import WHOLE_ESTATE, Settings
 
 
@@ -29,7 +30,8 @@ def refit_monthly(
     partition, complete with its cut-off, bounds and scaler, and a refit leaves the others alone.
     """
     prepared = prepare_model_input(readings, settings)
-    dated = prepared.vectors("ts").frame.where("ts IS NOT NULL").withColumn("month_start", month_start())
+    dated = prepared.vectors("ts").frame.where("ts IS NOT NULL")
+    dated = dated.withColumn("month_start", month_start())
     if months is not None:
         dated = dated.where(F.col("month_start").isin(list(months)))
     forests = GroupForests.fit_and_score(dated, ["month_start"], settings)
@@ -43,6 +45,7 @@ def refit_monthly(
         .partitionBy("month_start")
         .parquet(model_path)
     )
+    release(prepared.features, forests.trees)
     return forests.scored
 
 
@@ -59,7 +62,9 @@ def load_month(
 
 
 def score_per_building(readings: DataFrame, settings: Settings = WHOLE_ESTATE) -> DataFrame:
-    """Score each reading by a forest of its own building, so none is flagged for being different."""
-    vectors = prepare_model_input(readings, settings).vectors("building_id")
-    identified = vectors.frame.where("building_id IS NOT NULL")
-    return GroupForests.fit_and_score(identified, ["building_id"], settings).scored
+    """Score each reading by its own building's forest, so none is flagged for being different."""
+    prepared = prepare_model_input(readings, settings)
+    identified = prepared.vectors("building_id").frame.where("building_id IS NOT NULL")
+    forests = GroupForests.fit_and_score(identified, ["building_id"], settings)
+    release(prepared.features, forests.trees)
+    return forests.scored

@@ -1,4 +1,4 @@
-"""Train once, score later: the two detectors that can judge readings they were not fitted on."""
+"""Train once, score later: the two detectors that can score readings they were not fitted on."""
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +8,7 @@ from meterwatch.operators.features import add_model_features
 from meterwatch.plans.models import FittedModels
 from meterwatch.plans.preparation import as_series, prepare_model_input
 from meterwatch.reports.anomalies import is_alert
+from meterwatch.runtime import release
 from meterwatch.schema import IDENTITY, MEASURES, present
 from meterwatch.settings import WHOLE_ESTATE, Settings
 from meterwatch.sources.tables import write_table
@@ -19,7 +20,9 @@ def train_models(
     """Fit and save the bounds, the scaler, the forest, the covariance model and their cut-offs."""
     prepared = prepare_model_input(readings, settings)
     fitted = fit_reusable_detectors(prepared.vectors(), settings)
-    models = FittedModels(settings, prepared.bounds, prepared.scaler, fitted.forest, fitted.covariance)
+    release(prepared.features, fitted.rows)
+    detectors = (fitted.forest, fitted.covariance)
+    models = FittedModels(settings, prepared.bounds, prepared.scaler, *detectors)
     models.save(readings.sparkSession, model_folder)
     return models
 
@@ -47,4 +50,7 @@ def score_readings(readings: DataFrame, models: FittedModels) -> DataFrame:
 def run_scoring(readings: DataFrame, model_folder: str, output_path: str) -> DataFrame:
     """Score ``readings`` with the saved models, write the scored rows and return them."""
     models = FittedModels.load(readings.sparkSession, model_folder)
-    return write_table(score_readings(readings, models), output_path)
+    scored = score_readings(readings, models)
+    written = write_table(scored, output_path)
+    release(scored)
+    return written

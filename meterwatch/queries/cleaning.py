@@ -93,7 +93,9 @@ def winsorize_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_non_finite(CapBounds.fit(readings).cap(readings))
 
 
-CAPPED_MEASURES_SQL = _capped_sql(f"SELECT * EXCLUDE (ts, building_id) FROM ({FINITE_READINGS_SQL})")
+CAPPED_MEASURES_SQL = _capped_sql(
+    f"SELECT * EXCLUDE (ts, building_id) FROM ({FINITE_READINGS_SQL})"
+)
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

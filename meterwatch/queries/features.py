@@ -64,7 +64,9 @@ def _per_meter_sql(window: str, builders: Sequence = (baseline_sql, _lags_sql))
     return ", ".join(build(meter, window) for meter in METERS for build in builders)
 
 
-def _meter_series(spark: SparkSession, data_dir: str, by: Sequence[str]) -> tuple[DataFrame, Series]:
+def _meter_series(
+    spark: SparkSession, data_dir: str, by: Sequence[str]
+) -> tuple[DataFrame, Series]:
     readings = read_table(spark, data_dir, "meter_readings").select("row_id", *_SERIES_INPUT)
     return readings, Series.plan(readings, by)
 
@@ -151,8 +153,10 @@ MODEL_MATRIX_SQL = f"SELECT row_id, {_SCALED_FEATURES_SQL} FROM ({ESTATE_FEATURE
 def scale_with_saved_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new readings scaled by a saved and reloaded scaler, with their out-of-range count."""
     fitted = Scaler.fit(read_table(spark, data_dir, "meter_readings"), MEASURES)
-    scaler = Scaler.from_table(write_table(fitted.to_table(spark), new_work_folder(spark, "scaler")))
-    new = without_redeliveries(read_table(spark, data_dir, "new_readings").drop("ts", "building_id"))
+    saved = write_table(fitted.to_table(spark), new_work_folder(spark, "scaler"))
+    scaler = Scaler.from_table(saved)
+    feed = read_table(spark, data_dir, "new_readings")
+    new = without_redeliveries(feed.drop("ts", "building_id"))
     return scaler.transform(scaler.add_out_of_range(new))
 
 

@@ -14,7 +14,9 @@ from meterwatch.runtime import new_work_folder
 from meterwatch.schema import MEASURES
 from meterwatch.sources.tables import read_table, stack_by_name
 
-FINITE_MEASURES_SQL = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in MEASURES)
+FINITE_MEASURES_SQL = ", ".join(
+    f"if(isfinite({name}), {name}, NULL) AS {name}" for name in MEASURES
+)
 FINITE_READINGS_SQL = f"SELECT row_id, ts, building_id, {FINITE_MEASURES_SQL} FROM meter_readings"
 
 

@@ -180,7 +180,7 @@ FROM {LABELLED_SQL}
 
 
 def anomaly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 2,000 readings in time order with their marks: the data of the time-series chart."""
+    """The first 2,000 readings in time order with their marks, for a time-series chart."""
     return patterns.timeline(_labelled(spark, data_dir))
 
 
@@ -318,7 +318,8 @@ UNION ALL SELECT 5, 'alerting', count(*), '0.6' FROM ({ALERTS_SQL})
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all ten reports, and return each one's row count and control total as read back."""
-    written = publishing.write_reports(_labelled(spark, data_dir), new_work_folder(spark, "reports"))
+    folder = new_work_folder(spark, "reports")
+    written = publishing.write_reports(_labelled(spark, data_dir), folder)
     return publishing.control_totals(written)
 
 
@@ -344,6 +345,6 @@ CONTROL_TOTALS_SQL = " UNION ALL ".join(
 
 
 def model_fitness_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive judged good or needing attention on six criteria, and overall."""
+    """The archive found good or needing attention on six criteria, and overall."""
     labelled = _labelled(spark, data_dir)
-    return fitness.judge_run(labelled, tally(labelled))
+    return fitness.assess_run(labelled, tally(labelled))

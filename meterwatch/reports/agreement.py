@@ -26,7 +26,7 @@ def flag_correlations(rows: DataFrame) -> DataFrame:
     patterns = as_tally(rows).groupBy(*MODEL_FLAGS.values()).agg(F.sum("records").alias("records"))
     # One weightless row keeps all pairs in the result when there are no readings.
     no_rows = rows.sparkSession.range(0, 1, 1, 1).selectExpr(*["0"] * len(patterns.columns))
-    a, b, both = (f"try_divide(sum(records * {flag}), sum(records))" for flag in ("a", "b", "a * b"))
+    a, b, both = (f"try_divide(sum(records * {x}), sum(records))" for x in ("a", "b", "a * b"))
     correlation = f"try_divide({both} - {a} * {b}, sqrt(({a} - {a} * {a}) * ({b} - {b} * {b})))"
     return (
         patterns.union(no_rows)
@@ -41,7 +41,8 @@ def flag_correlations(rows: DataFrame) -> DataFrame:
 def vote_counts(rows: DataFrame) -> DataFrame:
     """How many rows have 0, 1, 2 and 3 votes; always all four levels."""
     levels = ", ".join(
-        f"coalesce(sum(if(anomaly_votes = {votes}, records, 0)), 0)" for votes in range(len(VOTES) + 1)
+        f"coalesce(sum(if(anomaly_votes = {votes}, records, 0)), 0)"
+        for votes in range(len(VOTES) + 1)
     )
     counted = as_tally(rows).selectExpr(f"array({levels}) AS levels")
     return counted.selectExpr("posexplode(levels) AS (anomaly_votes, records)")
@@ -63,7 +64,9 @@ def flag_rates(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def anomaly_totals(labelled: DataFrame) -> DataFrame:
     """One row with the count and percentage of anomalies."""
-    counted = labelled.selectExpr("count(*) AS records", "count_if(is_anomaly = 1) AS anomaly_count")
+    counted = labelled.selectExpr(
+        "count(*) AS records", "count_if(is_anomaly = 1) AS anomaly_count"
+    )
     return counted.withColumn("anomaly_rate", percent("anomaly_count", "records"))
 
 

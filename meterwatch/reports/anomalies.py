@@ -13,7 +13,7 @@ ANOMALY_TYPES = ("Drop (Under-consumption)", "Normal Range", "Spike (Over-consum
 
 
 def is_alert(settings: Settings = DEFAULTS) -> Column:
-    """Whether the raw isolation score, which runs from 0 to 1, is strictly above the alert level."""
+    """Whether the raw isolation score, from 0 to 1, is strictly above the alert level."""
     return F.col("isolation_score") > settings.alert_score
 
 

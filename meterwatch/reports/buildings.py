@@ -53,7 +53,7 @@ def buildings_to_inspect(labelled: DataFrame, settings: Settings = DEFAULTS) ->
 
 
 def magnitude_ratios(labelled: DataFrame) -> DataFrame:
-    """Anomalous over normal electricity. Near 1, other features than electricity cause the flags."""
+    """Anomalous over normal electricity. Near 1, it is not electricity that causes the flags."""
     return building_figures(labelled).select(
         "building_id", "anomaly_count", "anomaly_mean", "normal_mean", "magnitude_ratio"
     )

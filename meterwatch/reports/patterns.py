@@ -15,7 +15,10 @@ def rates_by(counts: DataFrame, *keys: str) -> DataFrame:
     """Rows, anomalies and the anomaly rate per value of some columns of a tally."""
     return (
         counts.groupBy(*keys)
-        .agg(F.expr("sum(records) AS records"), F.expr("sum(records * is_anomaly) AS anomaly_count"))
+        .agg(
+            F.expr("sum(records) AS records"),
+            F.expr("sum(records * is_anomaly) AS anomaly_count"),
+        )
         .withColumn("anomaly_rate", percent("anomaly_count", "records"))
     )
 
@@ -35,14 +38,16 @@ def monthly_rates(rows: DataFrame) -> DataFrame:
 def busiest_hours(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The hours with the most anomalies, by count rather than rate; the earlier hour wins a tie."""
     counts = hourly_rates(rows.where("is_anomaly = 1")).select("hour", "anomaly_count")
-    return top_rows(counts, [F.desc("anomaly_count"), F.asc("hour")], settings.top_hours, "hour_rank")
+    order = [F.desc("anomaly_count"), F.asc("hour")]
+    return top_rows(counts, order, settings.top_hours, "hour_rank")
 
 
 def anomalies_by_month(rows: DataFrame) -> DataFrame:
     """The months with anomalies, 13 at most. ``is_peak`` marks the first that has the most."""
     counts = monthly_rates(rows.where("is_anomaly = 1"))
     ranked = top_rows(counts, [F.desc("anomaly_count"), F.asc("month")], 13, "month_rank")
-    return ranked.selectExpr("month", "month_label", "anomaly_count", "int(month_rank = 1) AS is_peak")
+    is_peak = "int(month_rank = 1) AS is_peak"
+    return ranked.selectExpr("month", "month_label", "anomaly_count", is_peak)
 
 
 def rates_by_dimension(counts: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def rates_by_dimension(counts: DataFrame) -> DataFrame:
 
 
 def rate_dispersion(rows: DataFrame) -> DataFrame:
-    """The standard deviation of the hourly and of the monthly rates, each group weighing the same."""
+    """The standard deviation of the hourly and of the monthly rates, all weighing the same."""
     figures = ", ".join(
         f"struct('{name}' AS dimension, int(count_if(dimension = '{name}')) AS group_count, "
         f"stddev_samp(anomaly_rate) FILTER (WHERE dimension = '{name}') AS rate_std)"
@@ -72,7 +77,7 @@ def bad_time_audit(rows: DataFrame) -> DataFrame:
         as_tally(rows)
         .selectExpr(
             total("records", "records"),
-            total("records * is_anomaly", "anomalies"),
+            total("if(month > 0, records * is_anomaly, 0)", "good_anomalies"),
             total("if(month = 0, records, 0)", "bad_records"),
             total("if(month = 0, records * is_anomaly, 0)", "bad_anomalies"),
         )
@@ -82,13 +87,14 @@ def bad_time_audit(rows: DataFrame) -> DataFrame:
             percent("bad_records", "records").alias("bad_percent"),
             "bad_anomalies",
             percent("bad_anomalies", "bad_records").alias("bad_anomaly_rate"),
-            percent("anomalies - bad_anomalies", "records - bad_records").alias("good_anomaly_rate"),
+            percent("good_anomalies", "records - bad_records").alias("good_anomaly_rate"),
         )
     )
 
 
 def timeline(labelled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The first ``timeline_rows`` readings in time order with their marks, numbered from 0."""
-    shown = labelled.select(present(labelled, ["row_id", "ts", "building_id", "electricity", "is_anomaly"]))
-    first = top_rows(shown, [F.asc_nulls_last("ts"), F.asc("row_id")], settings.timeline_rows, "row_no")
+    columns = present(labelled, ["row_id", "ts", "building_id", "electricity", "is_anomaly"])
+    in_time = [F.asc_nulls_last("ts"), F.asc("row_id")]
+    first = top_rows(labelled.select(columns), in_time, settings.timeline_rows, "row_no")
     return first.withColumn("row_no", F.expr("row_no - 1L"))

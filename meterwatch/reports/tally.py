@@ -16,7 +16,7 @@ _TOTALS = ("records", "alerts", "electricity_total", "score_total")
 
 
 def as_tally(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """A tally unchanged, or labelled rows in a tally's columns. A null time is hour 0 of month 0."""
+    """A tally as it is, or labelled rows in a tally's columns. A null time is hour 0 of month 0."""
     if set(_TOTALS) <= set(rows.columns):
         return rows
     return rows.withColumns({"hour": hour_of_day(), "month": month_of_year()}).selectExpr(

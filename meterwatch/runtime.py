@@ -28,6 +28,8 @@ LIMITS = {
     "wholeFileBytes": 16 * 1024 * 1024,
 }
 
+_own_checkpoints: set[str] = set()
+
 
 def build_session(app_name: str, master: str | None = None) -> SparkSession:
     """A session suited to these jobs. Cluster sizing is left to ``spark-submit``."""
@@ -76,12 +78,37 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _own_checkpoints.update(_checkpoints_read_by(stored))
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the checkpoints that ``frames`` read, once nothing needs them any more.
+
+    A long job would otherwise hold several copies of its input until the application ends. Only
+    what :func:`materialize` wrote in this process is ever removed.
+    """
+    for frame in frames:
+        context = frame.sparkSession.sparkContext
+        for folder in _checkpoints_read_by(frame) & _own_checkpoints:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            _own_checkpoints.discard(folder)
+
+
+def _checkpoints_read_by(frame: DataFrame) -> set[str]:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    files = (scan.rdd().getCheckpointFile() for scan in scans if scan.nodeName() == "LogicalRDD")
+    return {file.get() for file in files if file.isDefined()}
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A table of model parameters or labels, held in the plan so that no task has to build it."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
     return spark.createDataFrame(table, struct).coalesce(1)

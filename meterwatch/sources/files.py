@@ -16,16 +16,27 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(configuration), location
 
 
+def _status(spark: SparkSession, path: str):
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is no file or folder at {path}.")
+    return system.getFileStatus(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file."""
+    return _status(spark, path).isDirectory()
+
+
 def folder_prefix(spark: SparkSession, path: str) -> str:
     """How the full names of files begin if they lie in the folder ``path`` or beside that file."""
-    system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
+    status = _status(spark, path)
     folder = status.getPath() if status.isDirectory() else status.getPath().getParent()
     return folder.toString().rstrip("/") + "/"
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterwatch.runtime import broadcast_if_small, materialize
+from meterwatch.runtime import broadcast_if_small, materialize, release
 from meterwatch.sources.files import read_text, write_text
 from meterwatch.sources.tables import read_if_written
 
@@ -18,6 +18,8 @@ BY_MONTH = "coalesce(year(ts) * 100 + month(ts), 0)"
 _PART = "part"
 _STAGED = "staged"
 
+Resolve = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -43,9 +45,7 @@ class KeyedTable:
         self._set_state("empty")
         self._write(self._partitioned(rows).hint("rebalance", _PART), "current", "static")
 
-    def upsert(
-        self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
+    def upsert(self, changes: DataFrame, resolve: Resolve | None = None) -> None:
         """Put ``changes`` in place of the stored rows with the same keys.
 
         With ``resolve``, those stored rows compete instead: it is given them along with the changes
@@ -54,8 +54,13 @@ class KeyedTable:
         self._publish_staged()
         changes = materialize(self._partitioned(changes))
         touched = dict(changes.groupBy(_PART).count().collect())
-        if not touched:
-            return
+        if touched:
+            self._stage(changes, touched, resolve)
+            self._publish_staged()
+        release(changes)
+
+    def _stage(self, changes: DataFrame, touched: dict[int, int], resolve: Resolve | None) -> None:
+        """Write the new content of the ``touched`` partitions, given with their change counts."""
         stored = self._read("current").where(F.col(_PART).isin(list(touched))).drop(_PART)
         keys = broadcast_if_small(changes.select(*self.key), sum(touched.values()))
         winners = changes.drop(_PART)
@@ -64,7 +69,6 @@ class KeyedTable:
         merged = stored.join(keys, list(self.key), "left_anti").unionByName(winners)
         self._write(self._partitioned(merged).hint("rebalance", _PART), _STAGED, "static")
         self._set_state(_STAGED)
-        self._publish_staged()
 
     def _publish_staged(self) -> None:
         if read_text(self.spark, f"{self.folder}/_STATE") == _STAGED:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterwatch.functions.numbers import parse_number
 from meterwatch.functions.times import parse_logged_time
-from meterwatch.runtime import run_together
+from meterwatch.runtime import release, run_together
 from meterwatch.schema import METERS
 from meterwatch.sources.files import folder_prefix
 from meterwatch.sources.tables import write_table
@@ -70,4 +70,5 @@ def load_meter_files(
         lambda: write_table(pivot_meters(lines), f"{output_folder}/readings"),
         lambda: write_table(unreadable.hint("rebalance"), f"{output_folder}/quarantine/lines"),
     )
+    release(lines)
     return readings

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterwatch.runtime import small_table
 from meterwatch.sources.files import exists
@@ -15,17 +16,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table whose schema is known, which spares Spark a job to infer it."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path``, or no rows if nothing was written there yet."""
     if not exists(spark, path):
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_written(spark, path, schema)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as Parquet in place of any earlier version, and return what was written."""
     frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return read_written(frame.sparkSession, path, frame.schema)
 
 
 def stack_by_name(tables: Mapping[str, DataFrame], label: str = "source_table") -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterwatch.runtime import run_together
+from meterwatch.runtime import release, run_together
 from meterwatch.schema import MEASURES
 from meterwatch.sources.drop_folder import (
     LISTING_OPTIONS,
@@ -43,6 +43,7 @@ def ingest_drop_folder(
             lambda: append_batch(typed_readings(lines), f"{output_folder}/readings", batch),
             lambda: append_batch(rejects, f"{output_folder}/quarantine/lines", batch),
         )
+        release(lines)
 
     return for_each_batch(with_small_contents(files), output_folder, load)
 

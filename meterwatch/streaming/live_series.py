@@ -6,11 +6,13 @@ do the rest. So a busy building is split like any long series, and the live feat
 very code that the models were trained with.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from meterwatch.operators.audits import flag_late
 from meterwatch.operators.cleaning import fill_gaps
@@ -18,11 +20,11 @@ from meterwatch.operators.features import add_model_features, add_rolling_baseli
 from meterwatch.operators.series import ARRIVAL_ORDER, BY_BUILDING, Series
 from meterwatch.plans.models import FittedModels
 from meterwatch.reports.anomalies import is_alert
-from meterwatch.runtime import materialize, run_together
+from meterwatch.runtime import materialize, release, run_together
 from meterwatch.schema import HAS_KEY, MEASURES, present
 from meterwatch.settings import DEFAULTS, Settings
 from meterwatch.sources.files import read_text, write_text
-from meterwatch.sources.tables import without_redeliveries, write_table
+from meterwatch.sources.tables import read_if_written, without_redeliveries, write_table
 from meterwatch.streaming.batches import append_batch, for_each_batch, read_appended
 
 _READING = "row_id bigint, ts timestamp_ntz, building_id string, electricity double"
@@ -35,7 +37,9 @@ _SCORE_SCHEMA = f"{_READING}, electricity_dev double, isolation_score double, al
 _Emit = Callable[[DataFrame, Series, int], None]
 
 
-def track_deviation(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def track_deviation(
+    feed: DataFrame, folder: str, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
     """Append each accepted reading with its rolling electricity baseline to ``deviations``."""
 
     def emit(filled: DataFrame, series: Series, batch: int) -> None:
@@ -80,43 +84,62 @@ def _follow_buildings(
 
     Rows go to ``quarantine`` if they have no key, are earlier than a reading of their building that
     came before, or have a ``row_id`` that the feed has already passed.
-
-    What a batch leaves for the next one alternates between two folders. A batch thus never
-    overwrites what it reads, and can be replayed.
     """
 
     def process(arrived: DataFrame, batch: int) -> None:
-        spark = arrived.sparkSession
-        before, after = (f"{folder}/carried/{number % 2}" for number in (batch - 1, batch))
-        rows = without_redeliveries(arrived).withColumn("is_new", F.lit(True))
-        passed = None
-        if batch:
-            passed = read_text(spark, f"{before}/last_row_id")
-            kept = spark.read.schema(arrived.schema).parquet(f"{before}/rows")
-            rows = rows.unionByName(kept.withColumn("is_new", F.lit(False)))
-        is_passed = f"is_new AND row_id <= {passed or 'NULL'}"
-        problem = f"CASE WHEN {is_passed} THEN 'already_passed' WHEN NOT ({HAS_KEY}) THEN 'no_key' END"
-        rows = materialize(rows.withColumn("problem", F.expr(problem)))
-        count, last_id = rows.selectExpr("count(*)", f"greatest(max(row_id), {passed or 'NULL'})").first()
-
-        candidates = rows.where("problem IS NULL")
+        carried = _CarriedState(arrived.sparkSession, f"{folder}/carried", batch)
+        passed = carried.last_row_id()
+        new = without_redeliveries(arrived).withColumns(
+            {"is_new": F.lit(True), "problem": _problem(passed)}
+        )
+        kept = carried.rows(arrived.schema).withColumn("is_new", F.lit(False))
+        rows = materialize(new.unionByName(kept, allowMissingColumns=True))
+        count, last_id = rows.agg(F.count("*"), F.greatest(F.max("row_id"), F.lit(passed))).first()
+
+        candidates = rows.where("problem IS NULL").drop("problem")
         series = Series.plan(candidates, BY_BUILDING, ARRIVAL_ORDER, count)
         checked = series.between_steps(flag_late(candidates, series))
-        accepted = checked.where("NOT is_late").drop("is_late", "problem")
+        accepted = checked.where("NOT is_late").drop("is_late")
         filled = materialize(fill_gaps(accepted, series, measures, backward=False))
         late = checked.where("is_late").drop("is_late").withColumn("problem", F.lit("late"))
         set_aside = rows.where("problem IS NOT NULL").unionByName(late).drop("is_new")
         run_together(
-            spark,
+            arrived.sparkSession,
             lambda: emit(filled, series, batch),
-            lambda: append_batch(set_aside, f"{folder}/quarantine", batch),
-            lambda: write_table(_last_rows(filled.drop("is_new"), settings), f"{after}/rows"),
-            lambda: write_text(spark, f"{after}/last_row_id", "" if last_id is None else str(last_id)),
+            lambda: append_batch(set_aside.hint("rebalance"), f"{folder}/quarantine", batch),
+            lambda: carried.save(_last_rows(filled.drop("is_new"), settings), last_id),
         )
+        release(rows, checked, filled)
 
     return for_each_batch(feed.select("row_id", "ts", "building_id", *measures), folder, process)
 
 
+class _CarriedState:
+    """What one batch leaves for the next: each building's last rows, and the feed's last id.
+
+    It alternates between two folders: a batch never overwrites what it reads, and can be replayed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, batch: int):
+        self.spark = spark
+        self.before, self.after = (f"{folder}/{number % 2}" for number in (batch - 1, batch))
+
+    def rows(self, schema: StructType) -> DataFrame:
+        return read_if_written(self.spark, f"{self.before}/rows", schema)
+
+    def last_row_id(self) -> int | None:
+        return json.loads(read_text(self.spark, f"{self.before}/last_row_id.json") or "null")
+
+    def save(self, rows: DataFrame, last_row_id: int | None) -> None:
+        write_table(rows, f"{self.after}/rows")
+        write_text(self.spark, f"{self.after}/last_row_id.json", json.dumps(last_row_id))
+
+
+def _problem(passed: int | None) -> Column:
+    is_passed = F.col("row_id") <= F.lit(passed)
+    return F.when(is_passed, "already_passed").when(~F.expr(HAS_KEY), "no_key")
+
+
 def _last_rows(filled: DataFrame, settings: Settings) -> DataFrame:
     """A frame's worth of each building's latest rows, picked in each task before the shuffle."""
     back = F.expr("row_number() OVER (PARTITION BY building_id ORDER BY row_id DESC)")

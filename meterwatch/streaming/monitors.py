@@ -21,7 +21,7 @@ from meterwatch.streaming.batches import for_each_batch
 def maintain_latest_readings(
     feed: DataFrame, store: ReadingStore, delivery: int = 0
 ) -> DataStreamWriter:
-    """Merge each batch into ``store``. The feed is one delivery, so its greatest ``row_id`` wins."""
+    """Merge each batch into ``store``. The feed is one delivery, so the greatest row id wins."""
     return for_each_batch(
         feed, store.table.folder, lambda rows, batch: store.merge(rows, delivery, batch)
     )
@@ -40,7 +40,8 @@ def maintain_coverage(feed: DataFrame, table: KeyedTable) -> DataStreamWriter:
     store, which keeps them on disk.
     """
     identified = feed.where("building_id IS NOT NULL")
-    once = identified.select("row_id", "ts", "building_id", "electricity").dropDuplicates(["row_id"])
+    narrow = identified.select("row_id", "ts", "building_id", "electricity")
+    once = narrow.dropDuplicates(["row_id"])
     totals = coverage_by_building(
         once, F.expr("count_if(ts IS NULL) AS bad_times"), F.expr("max(ts) AS last_ts")
     )
@@ -95,7 +96,8 @@ def maintain_daily_rates(
 
 def _building_table(spark: SparkSession, folder: str, figures: str, buckets: int) -> KeyedTable:
     partitioning = f"pmod(hash(building_id), {buckets})"
-    return KeyedTable(spark, folder, f"building_id string, {figures}", ("building_id",), partitioning)
+    schema = f"building_id string, {figures}"
+    return KeyedTable(spark, folder, schema, ("building_id",), partitioning)
 
 
 def _upsert_changes(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:

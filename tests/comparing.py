@@ -19,13 +19,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, error=1e-7):
-    """Same columns, types and rows in any order; doubles may differ by ``error``, but not in nulls."""
+    """The same columns, types and rows in any order; doubles may differ by ``error``."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert len(actual) == len(expected)
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [name for name in actual.column_names if name not in doubles] + doubles
-    actual, expected = (t.sort_by([(name, "ascending") for name in order]) for t in (actual, expected))
+    keys = [(name, "ascending") for name in order]
+    actual, expected = actual.sort_by(keys), expected.sort_by(keys)
     for name in order:
         if name in doubles:
             assert actual[name].is_null() == expected[name].is_null(), name
