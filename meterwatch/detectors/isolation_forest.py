@@ -89,12 +89,13 @@ class IsolationForest:
         """Add ``isolation_score`` to rows with ``features``, without a shuffle."""
         if not len(self.trees):
             return frame.withColumn("isolation_score", F.lit(None).cast("double"))
-        walker = frame.sparkSession.sparkContext.broadcast(TreeWalker(self.trees))
+        trees = frame.sparkSession.sparkContext.broadcast(self.trees)
 
         @F.arrow_udf("double")
         def isolation_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            walker = TreeWalker(trees.value)
             for features in batches:
-                yield pa.array(walker.value.scores(as_matrix(features)))
+                yield pa.array(walker.scores(as_matrix(features)))
 
         return frame.withColumn("isolation_score", isolation_score("features"))
 

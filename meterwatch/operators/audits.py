@@ -1,10 +1,10 @@
-"""Checks of each building's series: is it hourly, is it in order, and when was it offline?"""
+"""Checks of each building's series: is it hourly and in order, and when was it offline or stuck?"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.functions.times import clock_hour
-from meterwatch.operators.cleaning import fill_gaps, flag_all_zero
+from meterwatch.operators.cleaning import fill_gaps, flag_all_zero, null_non_finite
 from meterwatch.operators.series import ARRIVAL_ORDER, BY_BUILDING, Series
 from meterwatch.schema import HAS_KEY, METERS, present
 
@@ -51,10 +51,41 @@ def unbroken_runs(frame: DataFrame, series: Series, condition: str, *figures: st
 
     The rows of a run have the same number of non-matching rows before them.
     """
+    numbered = series.running_sum(frame, "_run", f"if({condition}, 0, 1)")
+    return _summarise_runs(numbered.where(condition), series, *figures)
+
+
+def all_zero_runs(readings: DataFrame) -> DataFrame:
+    """Each building's likely offline periods: runs of readings whose filled meters add up to 0."""
+    columns = ["row_id", "ts", "building_id", *present(readings, METERS)]
+    keyed = readings.where(HAS_KEY).select(columns)
+    series = Series.plan(keyed, BY_BUILDING)
+    flagged = flag_all_zero(fill_gaps(keyed, series)).drop(*METERS)
+    return unbroken_runs(series.between_steps(flagged), series, "all_zero = 1")
+
+
+def stuck_runs(readings: DataFrame, least_records: int = 12) -> DataFrame:
+    """Runs of at least ``least_records`` readings in which a meter repeats one non-zero value.
+
+    A stuck meter deviates from its baseline by exactly 0, so no detector notices it. Missing values
+    neither count nor end a run.
+    """
+    values = (
+        null_non_finite(readings.where(HAS_KEY))
+        .unpivot(["row_id", "ts", "building_id"], present(readings, METERS), "meter", "value")
+        .where("value IS NOT NULL")
+    )
+    series = Series.plan(values, ["building_id", "meter"])
+    is_change = F.expr(f"NOT value <=> lag(value) {series.over()}")
+    marked = series.without_history(series.with_history(values, 1).withColumn("_new", is_change))
+    numbered = series.running_sum(series.between_steps(marked), "_run", "int(_new)")
+    runs = _summarise_runs(numbered.where("value != 0"), series, "max(value) AS value")
+    return runs.where(f"records >= {least_records}")
+
+
+def _summarise_runs(numbered: DataFrame, series: Series, *figures: str) -> DataFrame:
     return (
-        series.running_sum(frame, "_run", f"if({condition}, 0, 1)")
-        .where(condition)
-        .groupBy(*series.by, "_run")
+        numbered.groupBy(*series.by, "_run")
         .agg(
             F.expr("min(struct(ts, row_id)).row_id AS first_row_id"),
             F.expr("min(ts) AS start_ts"),
@@ -64,12 +95,3 @@ def unbroken_runs(frame: DataFrame, series: Series, condition: str, *figures: st
         )
         .drop("_run")
     )
-
-
-def all_zero_runs(readings: DataFrame) -> DataFrame:
-    """Each building's likely offline periods: runs of readings whose filled meters add up to 0."""
-    columns = ["row_id", "ts", "building_id", *present(readings, METERS)]
-    keyed = readings.where(HAS_KEY).select(columns)
-    series = Series.plan(keyed, BY_BUILDING)
-    flagged = flag_all_zero(fill_gaps(keyed, series)).drop(*METERS)
-    return unbroken_runs(series.between_steps(flagged), series, "all_zero = 1")

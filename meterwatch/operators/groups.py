@@ -52,6 +52,7 @@ class Groups:
         function: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType | str,
         slice_rows: int,
+        least_tasks: int = 1,
     ) -> DataFrame:
         """Call ``function(rows, model_rows)`` on slices of about ``slice_rows`` rows of a group.
 
@@ -59,7 +60,7 @@ class Groups:
         """
         sliced, copies = self._slices(frame, models, slice_rows)
         keys = [*self.by, _SLICE]
-        tasks = task_count(frame.sparkSession, self.rows, weight=8)
+        tasks = max(least_tasks, task_count(frame.sparkSession, self.rows, weight=8))
 
         def on_slice(rows: pa.Table, model_rows: pa.Table) -> pa.Table:
             return function(rows.drop_columns(_SLICE), model_rows)

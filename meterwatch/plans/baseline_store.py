@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterwatch.operators.features import add_rolling_baselines
 from meterwatch.operators.groups import attach_figures
 from meterwatch.operators.series import BY_BUILDING, Series
-from meterwatch.runtime import materialize
+from meterwatch.runtime import materialize, release
 from meterwatch.settings import DEFAULTS, Settings
 from meterwatch.sources.keyed_table import BY_MONTH, KeyedTable
 from meterwatch.sources.tables import without_redeliveries
@@ -45,6 +45,7 @@ class BaselineStore:
 
         Afterwards the table equals a full computation. Applying a delivery again changes nothing.
         """
+        self.table.finish_staged()
         new = materialize(without_redeliveries(_delivered(readings, delivery)))
         stored = self.table.read().where(f"delivery != {delivery}").select(*_READING)
         combined = materialize(self._context(stored, new).unionByName(new))
@@ -52,6 +53,7 @@ class BaselineStore:
         flagged = combined.withColumn("is_new", F.expr(f"double(delivery = {delivery})"))
         rolled = self._roll(flagged, ["electricity", "is_new"])
         changed = materialize(rolled.where("is_new_rmean > 0").select(*_READING, *_BASELINE))
+        release(new, combined)
         self.table.upsert(changed)
         return changed
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwatch.operators.audits import all_zero_runs
+from meterwatch.operators.audits import all_zero_runs, stuck_runs
 from meterwatch.operators.cleaning import (
     CapBounds,
     all_zero_summary,
@@ -137,3 +137,21 @@ SELECT building_id, arg_min(row_id, place) AS first_row_id, min(ts) AS start_ts,
     count(*) AS records
 FROM zeros GROUP BY building_id, run
 """
+
+
+def stuck_meter_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a building's meter repeated one non-zero value 12 times or more."""
+    return stuck_runs(read_table(spark, data_dir, "meter_readings"))
+
+
+STUCK_PERIODS_SQL = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY building_id, meter {POOLED_WINDOW_SQL}) AS place,
+        row_number() OVER (PARTITION BY building_id, meter, value {POOLED_WINDOW_SQL}) AS repeat_no
+    FROM (UNPIVOT ({_KEYED_READINGS_SQL}) ON {", ".join(METERS)} INTO NAME meter VALUE value)
+)
+SELECT building_id, meter, arg_min(row_id, place) AS first_row_id, min(ts) AS start_ts,
+    max(ts) AS end_ts, count(*) AS records, value
+FROM numbered WHERE value != 0
+GROUP BY building_id, meter, value, place - repeat_no HAVING records >= 12
+"""

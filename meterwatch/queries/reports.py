@@ -218,6 +218,25 @@ LEFT JOIN ({CLASSIFIED_ANOMALIES_SQL}) USING (anomaly_type) GROUP BY anomaly_typ
 """
 
 
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's incidents: unbroken runs of anomalous readings."""
+    return anomalies.episodes(_labelled(spark, data_dir))
+
+
+EPISODES_SQL = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER ({BUILDING_WINDOW_SQL}) AS place
+    FROM {LABELLED_SQL} WHERE ts IS NOT NULL AND building_id IS NOT NULL
+), flagged AS (
+    SELECT *, place - row_number() OVER ({BUILDING_WINDOW_SQL}) AS run
+    FROM numbered WHERE is_anomaly = 1
+)
+SELECT building_id, arg_min(row_id, place) AS first_row_id, min(ts) AS start_ts, max(ts) AS end_ts,
+    count(*) AS records, max(forest_score) AS peak_score, sum(electricity) AS electricity_kwh
+FROM flagged GROUP BY building_id, run
+"""
+
+
 def score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose raw isolation score is above 0.6, whatever the other detectors say."""
     alerts = _labelled(spark, data_dir).where(anomalies.is_alert())

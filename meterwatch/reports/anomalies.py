@@ -1,11 +1,12 @@
-"""The anomalies themselves: their kind, and those strong enough to raise an alert."""
+"""The anomalies themselves: their kind, the incidents they form, and which raise an alert."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwatch.operators.audits import unbroken_runs
 from meterwatch.operators.features import add_rolling_baselines
 from meterwatch.operators.series import BY_BUILDING, Series
-from meterwatch.schema import present
+from meterwatch.schema import HAS_KEY, present
 from meterwatch.settings import DEFAULTS, Settings
 
 # The kinds of anomaly, from the lowest electricity deviation to the highest.
@@ -40,3 +41,11 @@ def type_counts(labelled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     counts = ", ".join(f"'{kind}', count_if(anomaly_type = '{kind}')" for kind in ANOMALY_TYPES)
     counted = classify(labelled, settings).selectExpr(f"map({counts}) AS counts")
     return counted.selectExpr("explode(counts) AS (anomaly_type, anomaly_count)")
+
+
+def episodes(labelled: DataFrame) -> DataFrame:
+    """Join each building's consecutive anomalies into one incident, with its peak and energy."""
+    columns = ["row_id", "ts", "building_id", "is_anomaly", "isolation_score", "electricity"]
+    keyed = labelled.where(HAS_KEY).select(columns)
+    figures = ["max(isolation_score) AS peak_score", "sum(electricity) AS electricity_kwh"]
+    return unbroken_runs(keyed, Series.plan(keyed, BY_BUILDING), "is_anomaly = 1", *figures)

@@ -21,7 +21,7 @@ LIMITS = {
     "maxTaskRows": 1_000_000,
     "minTaskRows": 8_192,
     # The most rows of a narrow lookup table that are broadcast.
-    "broadcastRows": 1_000_000,
+    "broadcastRows": 500_000,
     # The most values that one exact-percentile buffer holds.
     "percentileRows": 100_000,
     # The largest text file that one task reads whole.

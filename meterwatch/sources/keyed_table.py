@@ -51,14 +51,20 @@ class KeyedTable:
         With ``resolve``, those stored rows compete instead: it is given them along with the changes
         and returns one row per key.
         """
-        self._publish_staged()
+        self.finish_staged()
         changes = materialize(self._partitioned(changes))
         touched = dict(changes.groupBy(_PART).count().collect())
         if touched:
             self._stage(changes, touched, resolve)
-            self._publish_staged()
+            self.finish_staged()
         release(changes)
 
+    def finish_staged(self) -> None:
+        """Complete a pending upsert. After a stop, a writer calls this before it reads."""
+        if read_text(self.spark, f"{self.folder}/_STATE") == _STAGED:
+            self._write(self._read(_STAGED), "current", "dynamic")
+            self._set_state("published")
+
     def _stage(self, changes: DataFrame, touched: dict[int, int], resolve: Resolve | None) -> None:
         """Write the new content of the ``touched`` partitions, given with their change counts."""
         stored = self._read("current").where(F.col(_PART).isin(list(touched))).drop(_PART)
@@ -70,11 +76,6 @@ class KeyedTable:
         self._write(self._partitioned(merged).hint("rebalance", _PART), _STAGED, "static")
         self._set_state(_STAGED)
 
-    def _publish_staged(self) -> None:
-        if read_text(self.spark, f"{self.folder}/_STATE") == _STAGED:
-            self._write(self._read(_STAGED), "current", "dynamic")
-            self._set_state("published")
-
     def _set_state(self, state: str) -> None:
         write_text(self.spark, f"{self.folder}/_STATE", state)
 

@@ -1,5 +1,7 @@
 import shutil
+from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -29,18 +31,24 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_pat
     assert set((tmp_path / "current/part=202401").iterdir()) == january
 
 
-def test_a_stop_while_a_partition_is_replaced_loses_no_row(spark, table, tmp_path, monkeypatch):
+@contextmanager
+def stopping_halfway(partition):
+    """Make an upsert stop when the old ``partition`` is gone and the new one not yet there."""
     write = KeyedTable._write
 
-    def stop_halfway(self, rows, name, overwrite):
+    def interrupted(self, rows, name, overwrite):
         if name == "current":
-            shutil.rmtree(tmp_path / "current/part=202402")
+            shutil.rmtree(partition)
             raise InterruptedError
         write(self, rows, name, overwrite)
 
+    with patch.object(KeyedTable, "_write", interrupted), pytest.raises(InterruptedError):
+        yield
+
+
+def test_a_stop_while_a_partition_is_replaced_loses_no_row(spark, table, tmp_path):
     changes = small_table(spark, [(FEBRUARY, 20)], SCHEMA)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_write", stop_halfway)
+    with stopping_halfway(tmp_path / "current/part=202402"):
         table.upsert(changes)
     table.upsert(changes)
     assert [row.value for row in sorted(table.read().collect())] == [1, 20, 3]
@@ -60,7 +68,7 @@ def test_merging_a_delivery_twice_changes_nothing(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == keyless.count() > 0
 
 
-def test_refreshed_baselines_equal_a_full_computation(spark, tmp_path):
+def test_refreshed_baselines_equal_a_full_computation_despite_a_stop(spark, tmp_path):
     rows = samples.reading_rows(1_500)
     first, second, third = (
         small_table(spark, part, READINGS_SCHEMA)
@@ -69,6 +77,8 @@ def test_refreshed_baselines_equal_a_full_computation(spark, tmp_path):
     stepwise, at_once = (BaselineStore(spark, f"{tmp_path}/{name}") for name in ("steps", "once"))
     at_once.create(small_table(spark, rows, READINGS_SCHEMA))
     stepwise.create(first)
+    with stopping_halfway(tmp_path / "steps/current/part=202403"):
+        stepwise.refresh(second, 1)
     stepwise.refresh(second, 1)
     changed = stepwise.refresh(third, 2).toArrow()
 
