@@ -58,7 +58,7 @@ def detect(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for name in ("anomaly_totals", "excess_cost", "anomaly_type_breakdown"):
         spark.read.parquet(f"{results}/{name}").show(truncate=False)
     if "building_id" in run.labelled.columns:
-        summary = read_building_summary(spark, f"{results}/building_summary")
+        summary = read_building_summary(spark, results)
         summary.orderBy(summary.anomaly_rate.desc(), "building_id").show(truncate=40)
     spark.read.parquet(f"{results}/recommendations").orderBy("action_no").show(truncate=False)
 

@@ -20,6 +20,7 @@ class Vectors:
 
     frame: DataFrame
     rows: int
+    has_few_splits: bool = False
 
     @classmethod
     def complete(cls, frame: DataFrame, dimensions: int) -> "Vectors":
@@ -28,7 +29,10 @@ class Vectors:
         usable = frame.where(
             f"size(features) = {dimensions} AND forall(features, x -> abs(x) < double('inf'))"
         )
-        return cls(usable, usable.count())
+        rows, spark = usable.count(), frame.sparkSession
+        # A small table in a file or two is read by too few tasks to keep the cores busy.
+        cores = spark.sparkContext.defaultParallelism
+        return cls(usable, rows, len(frame.inputFiles()) < task_count(spark, rows) <= cores)
 
     @property
     def spark(self) -> SparkSession:
@@ -41,10 +45,9 @@ class Vectors:
         return self.frame.select("row_id", "features")
 
     def spread(self) -> DataFrame:
-        """``frame``, repartitioned only if its splits are too few to keep the cores scoring."""
+        """``frame`` for a costly pass over all rows: repartitioned only if it has few splits."""
         tasks = task_count(self.spark, self.rows)
-        too_few = 2 * self.frame.rdd.getNumPartitions() < tasks
-        return self.frame.repartition(tasks, "row_id") if too_few else self.frame
+        return self.frame.repartition(tasks, "row_id") if self.has_few_splits else self.frame
 
 
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -25,9 +25,20 @@ class Groups:
     largest: int
 
     @classmethod
-    def measure(cls, frame: DataFrame, by: Sequence[str], scale: int = 1) -> "Groups":
-        """Count the rows of each group; times ``scale`` if ``frame`` is a sample of the table."""
-        sizes = materialize(frame.groupBy(*by).agg(F.expr(f"{scale} * count(*) AS group_rows")))
+    def measure(
+        cls, frame: DataFrame, by: Sequence[str], scale: int = 1, are_few: bool = False
+    ) -> "Groups":
+        """Count the rows of each group; times ``scale`` if ``frame`` is a sample of the table.
+
+        Where the caller knows that the groups ``are_few``, their sizes are kept in the plan.
+        """
+        sizes = frame.groupBy(*by).agg(F.expr(f"{scale} * count(*) AS group_rows"))
+        if are_few:
+            found = sizes.collect()
+            counts = [group.group_rows for group in found]
+            sizes = small_table(frame.sparkSession, found, sizes.schema)
+            return cls(tuple(by), sizes, len(counts), sum(counts), max(counts, default=0))
+        sizes = materialize(sizes)
         count, rows, largest = sizes.selectExpr(
             "count(*)", "coalesce(sum(group_rows), 0)", "coalesce(max(group_rows), 0)"
         ).first()
@@ -68,7 +79,7 @@ class Groups:
         return (
             sliced.repartition(tasks, *keys)
             .groupBy(*keys)
-            .cogroup(copies.toDF(*copies.columns).repartition(tasks, *keys).groupBy(*keys))
+            .cogroup(copies.repartition(tasks, *keys).groupBy(*keys))
             .applyInArrow(on_slice, schema)
         )
 

@@ -45,8 +45,8 @@ CONTROL_COLUMNS = {
 }
 
 
-def write_predictions(labelled: DataFrame, path: str) -> DataFrame:
-    """Export every reading's verdict as CSV in time order, and return the export as read back.
+def write_predictions(labelled: DataFrame, folder: str) -> DataFrame:
+    """Export ``anomaly_predictions`` as CSV in time order, and return the export as read back.
 
     A single series without building ids gets the short form, which also omits the three votes.
     """
@@ -54,17 +54,17 @@ def write_predictions(labelled: DataFrame, path: str) -> DataFrame:
     reading = ("ts", "building_id", "electricity", "temperature")
     columns = present(labelled, [*reading, *_VERDICT, *votes])
     in_time = labelled.orderBy(labelled.ts.asc_nulls_last(), "row_id")
-    return write_csv(in_time.select(columns), path)
+    return write_csv(in_time.select(columns), f"{folder}/anomaly_predictions")
 
 
-def write_building_summary(labelled: DataFrame, path: str) -> DataFrame:
-    """Export the building summary as CSV, worst first, and return the export as read back."""
-    return write_csv(building_summary(labelled), path)
+def write_building_summary(labelled: DataFrame, folder: str) -> DataFrame:
+    """Export ``building_summary`` as CSV, worst first, and return the export as read back."""
+    return write_csv(building_summary(labelled), f"{folder}/building_summary")
 
 
-def read_building_summary(spark: SparkSession, path: str) -> DataFrame:
+def read_building_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary that an earlier run exported."""
-    return read_csv(spark, path, _SUMMARY_SCHEMA)
+    return read_csv(spark, f"{folder}/building_summary", _SUMMARY_SCHEMA)
 
 
 def write_reports(

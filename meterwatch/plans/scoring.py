@@ -47,10 +47,10 @@ def score_readings(readings: DataFrame, models: FittedModels) -> DataFrame:
     return voted.withColumn("alert", is_alert(models.settings).cast("int"))
 
 
-def run_scoring(readings: DataFrame, model_folder: str, output_path: str) -> DataFrame:
-    """Score ``readings`` with the saved models, write the scored rows and return them."""
+def run_scoring(readings: DataFrame, model_folder: str, output_folder: str) -> DataFrame:
+    """Score ``readings`` with the saved models, write ``scores`` and return that table."""
     models = FittedModels.load(readings.sparkSession, model_folder)
     scored = score_readings(readings, models)
-    written = write_table(scored, output_path)
+    written = write_table(scored, f"{output_folder}/scores")
     release(scored)
     return written

@@ -29,8 +29,8 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All verdicts, exported as CSV in time order and read back."""
-    path = new_work_folder(spark, "predictions")
-    return publishing.write_predictions(_labelled(spark, data_dir), path)
+    folder = new_work_folder(spark, "export")
+    return publishing.write_predictions(_labelled(spark, data_dir), folder)
 
 
 PREDICTIONS_SQL = f"""
@@ -42,8 +42,8 @@ FROM {LABELLED_SQL}
 
 def export_building_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The building summary, exported as CSV with the worst building first and read back."""
-    path = new_work_folder(spark, "building-summary")
-    return publishing.write_building_summary(_labelled(spark, data_dir), path)
+    folder = new_work_folder(spark, "export")
+    return publishing.write_building_summary(_labelled(spark, data_dir), folder)
 
 
 BUILDING_SUMMARY_SQL = f"""

@@ -62,11 +62,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session falls back to a temporary folder when the setting is absent.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="meterwatch-"))
+    if folder := context.getCheckpointDir():
+        return folder
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="meterwatch-"))
     return context.getCheckpointDir()
 
 

@@ -64,7 +64,7 @@ def test_saved_models_reproduce_the_scores_of_their_run(spark, estate_run, tmp_p
     main(["score", f"{estate_run}/readings", f"{estate_run}/models", str(tmp_path)])
     columns = ["line_no", "isolation_score", "robust_distance", "vote_iso", "vote_robust"]
     original = spark.read.parquet(f"{estate_run}/results/labelled").select(columns)
-    assert_same_rows(spark.read.parquet(str(tmp_path)).select(columns), original, error=0)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scores").select(columns), original, error=0)
 
 
 def test_other_features_than_the_saved_ones_are_refused(spark, estate_run):
@@ -86,7 +86,7 @@ def test_a_run_without_ids_leaves_nothing_of_an_earlier_run(spark, tmp_path):
     main(["detect", write_export(tmp_path / "first.csv", rows), str(output), "--drop-bad-times"])
     bad_times = sum(row[1] is None for row in rows)
     assert spark.read.parquet(f"{output}/quarantine/bad_times").count() == bad_times
-    assert read_building_summary(spark, f"{output}/results/building_summary").count() == 5
+    assert read_building_summary(spark, f"{output}/results").count() == 5
 
     plant = write_export(tmp_path / "plant.csv", rows, ["timestamp", "electricity", "temperature"])
     main(["detect", plant, str(output)])
@@ -96,7 +96,7 @@ def test_a_run_without_ids_leaves_nothing_of_an_earlier_run(spark, tmp_path):
     assert predictions.count() == 250
     assert len(FittedModels.load(spark, f"{output}/models").scaler.features) == 9
     assert spark.read.parquet(f"{output}/quarantine/bad_times").count() == 0
-    assert read_building_summary(spark, f"{output}/results/building_summary").count() == 0
+    assert read_building_summary(spark, f"{output}/results").count() == 0
 
 
 def test_verdicts_depend_neither_on_partitioning_nor_on_dropped_rows(spark, set_limits):
