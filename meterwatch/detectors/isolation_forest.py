@@ -171,7 +171,7 @@ def top_features(nodes: DataFrame, dimensions: int, settings: Settings = DEFAULT
         .groupBy("feature")
         .agg(F.expr(f"{total} / {settings.trees} AS importance"))
     )
-    order = [F.desc("importance"), F.asc("feature")]
+    order = ["-importance", "feature"]
     return top_rows(importance, order, settings.top_features, "importance_rank")
 
 

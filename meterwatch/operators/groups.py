@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterwatch.runtime import limit, materialize, task_count
+from meterwatch.runtime import limit, materialize, small_table, task_count
 
 _SLICE = "_slice"
 

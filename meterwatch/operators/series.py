@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -141,7 +141,13 @@ class Series:
 
     @property
     def _hash(self) -> str:
-        return f"xxhash64({_struct(self.by)})"
+        # The pooled series is number 0. As a literal, that would make Spark log its warning about
+        # unpartitioned windows for each of the small per-block tables.
+        return f"xxhash64({_struct(self.by)})" if self.by else f"xxhash64({self.order[-1]}) & 0"
+
+    @property
+    def _identity(self) -> Column:
+        return F.expr(f"struct({self._hash} AS series, {_struct(self.by)} AS ids)")
 
     @property
     def _key(self) -> str:
@@ -171,11 +177,11 @@ class Series:
     def _cut_blocks(self, frame: DataFrame) -> DataFrame:
         """The rows of the series that have more than one block."""
         is_cut = f"{self._hash} IN ({', '.join(f'{number}L' for number in self.cut_series)})"
-        return self._with_block(frame.where(is_cut)).withColumn("_series", F.expr(_struct(self.by)))
+        return self._with_block(frame.where(is_cut)).withColumn("_series", self._identity)
 
     def _with_carried(self, blocks: DataFrame, carried: DataFrame) -> DataFrame:
         """Join a row per block of the cut series, so at most two rows per cut."""
-        keyed = blocks.withColumn("_series", F.expr(_struct(self.by)))
+        keyed = blocks.withColumn("_series", self._identity)
         return keyed.join(F.broadcast(carried), ["_series", "_block"], "left").drop("_series")
 
     def _running(

@@ -1,11 +1,12 @@
 """From loaded readings to the feature table and the detectors' input."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from meterwatch.detectors.vectors import Vectors
-from meterwatch.operators.cleaning import CapBounds, all_zero_summary, clean
+from meterwatch.operators.cleaning import CapBounds, all_zero_summary, fill_gaps, flag_all_zero
 from meterwatch.operators.features import add_all_features, add_model_features, model_feature_names
 from meterwatch.operators.scaling import Scaler
 from meterwatch.operators.selection import select_buildings
@@ -16,6 +17,14 @@ from meterwatch.settings import DEFAULTS, Settings
 from meterwatch.sources.tables import write_table
 
 
+class Cleaned(NamedTuple):
+    """Cleaned readings, the plan of their series (pooled or per building) and the bounds used."""
+
+    rows: DataFrame
+    series: Series
+    bounds: CapBounds
+
+
 @dataclass(frozen=True)
 class ModelInput:
     """The counted rows with their unscaled model ``features``, and what was fitted to make them."""
@@ -32,23 +41,6 @@ class ModelInput:
         return Vectors(self.features.select(*columns, vector), self.rows)
 
 
-def as_series(readings: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, Series]:
-    """The readings with a ``row_id``, and the plan of their series: pooled or one per building.
-
-    Readings from files have no ``row_id``. They get their place in time order, with equal times
-    ordered by file and line or else by building, so ids do not depend on how files are listed.
-    """
-    require_columns(readings.columns, ["ts", "electricity"], "the readings")
-    rows = None
-    if "row_id" not in readings.columns:
-        tie_breakers = present(readings, ["file_path", "line_no"]) or ["building_id"]
-        require_columns(readings.columns, tie_breakers, "readings without a row_id")
-        in_time = Series.plan(readings, POOLED, ["ts", *tie_breakers])
-        readings, rows = materialize(in_time.number(readings, "row_id")), in_time.rows
-    by = POOLED if settings.pooled else present(readings, BY_BUILDING)
-    return readings, Series.plan(readings, by, rows=rows)
-
-
 def keep_for_analysis(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that a run works on. Bad times, if dropped, do not count towards coverage."""
     require_columns(readings.columns, ["ts", "electricity"], "the readings")
@@ -56,21 +48,33 @@ def keep_for_analysis(readings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return select_buildings(timed, settings)
 
 
+def clean_as_series(
+    readings: DataFrame, settings: Settings = DEFAULTS, bounds: CapBounds | None = None
+) -> Cleaned:
+    """Fill gaps, flag all-zero rows, then cap the meters at ``bounds`` or at newly fitted ones."""
+    require_columns(readings.columns, ["ts", "electricity"], "the readings")
+    keyed = readings if "row_id" in readings.columns else _with_row_id(readings)
+    series = Series.plan(keyed, POOLED if settings.pooled else present(keyed, BY_BUILDING))
+    filled = materialize(flag_all_zero(fill_gaps(keyed, series)))
+    if keyed is not readings:
+        release(keyed)
+    bounds = bounds or CapBounds.fit(filled, settings, series.rows)
+    return Cleaned(bounds.cap(filled), series, bounds)
+
+
 def prepare_model_input(readings: DataFrame, settings: Settings = DEFAULTS) -> ModelInput:
     """Select, clean and extend the readings, and fit the scaler. Unknown columns are dropped."""
     known = readings.select(present(readings, [*IDENTITY, *MEASURES]))
-    kept, series = as_series(keep_for_analysis(known, settings), settings)
-    cleaned, bounds = clean(kept, series, settings)
+    cleaned, series, bounds = clean_as_series(keep_for_analysis(known, settings), settings)
     features = materialize(add_model_features(cleaned, series, settings))
     release(cleaned)
-    scaler = Scaler.fit(features, model_feature_names(kept))
+    scaler = Scaler.fit(features, model_feature_names(known))
     return ModelInput(features, series.rows, bounds, scaler)
 
 
 def write_clean_table(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Select and clean the readings into ``cleaned`` in ``folder``, and return that table."""
-    kept, series = as_series(keep_for_analysis(readings, settings), settings)
-    cleaned, _ = clean(kept, series, settings)
+    cleaned = clean_as_series(keep_for_analysis(readings, settings), settings).rows
     written = write_table(cleaned, f"{folder}/cleaned")
     release(cleaned)
     return written
@@ -80,8 +84,7 @@ def write_feature_table(
     readings: DataFrame, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write ``features`` and ``all_zero_summary`` in ``folder``, and return the feature table."""
-    kept, series = as_series(keep_for_analysis(readings, settings), settings)
-    cleaned, _ = clean(kept, series, settings)
+    cleaned, series, _ = clean_as_series(keep_for_analysis(readings, settings), settings)
     features, _ = run_together(
         readings.sparkSession,
         lambda: write_table(add_all_features(cleaned, series, settings), f"{folder}/features"),
@@ -89,3 +92,14 @@ def write_feature_table(
     )
     release(cleaned)
     return features
+
+
+def _with_row_id(readings: DataFrame) -> DataFrame:
+    """Number readings from files in time order, so that ids do not depend on how files are listed.
+
+    Equal times are ordered by file and line, or else by building.
+    """
+    tie_breakers = present(readings, ["file_path", "line_no"]) or ["building_id"]
+    require_columns(readings.columns, tie_breakers, "readings without a row_id")
+    in_time = Series.plan(readings, POOLED, ["ts", *tie_breakers])
+    return materialize(in_time.number(readings, "row_id"))

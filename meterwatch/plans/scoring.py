@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from meterwatch.detectors.ensemble import fit_reusable_detectors
-from meterwatch.operators.cleaning import clean
 from meterwatch.operators.features import add_model_features
 from meterwatch.plans.models import FittedModels
-from meterwatch.plans.preparation import as_series, prepare_model_input
+from meterwatch.plans.preparation import clean_as_series, prepare_model_input
 from meterwatch.reports.anomalies import is_alert
 from meterwatch.runtime import release
 from meterwatch.schema import IDENTITY, MEASURES, present
@@ -34,10 +33,9 @@ def score_readings(readings: DataFrame, models: FittedModels) -> DataFrame:
     """
     models.require_same_features(readings)
     known = readings.select(present(readings, [*IDENTITY, *MEASURES]))
-    known, series = as_series(known, models.settings)
-    cleaned, _ = clean(known, series, models.settings, models.bounds)
+    cleaned, series, _ = clean_as_series(known, models.settings, models.bounds)
     vectors = add_model_features(cleaned, series, models.settings).select(
-        *present(known, IDENTITY),
+        *present(cleaned, IDENTITY),
         "electricity",
         "electricity_dev",
         models.scaler.vector().alias("features"),

@@ -38,14 +38,13 @@ def monthly_rates(rows: DataFrame) -> DataFrame:
 def busiest_hours(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The hours with the most anomalies, by count rather than rate; the earlier hour wins a tie."""
     counts = hourly_rates(rows.where("is_anomaly = 1")).select("hour", "anomaly_count")
-    order = [F.desc("anomaly_count"), F.asc("hour")]
-    return top_rows(counts, order, settings.top_hours, "hour_rank")
+    return top_rows(counts, ["-anomaly_count", "hour"], settings.top_hours, "hour_rank")
 
 
 def anomalies_by_month(rows: DataFrame) -> DataFrame:
     """The months with anomalies, 13 at most. ``is_peak`` marks the first that has the most."""
     counts = monthly_rates(rows.where("is_anomaly = 1"))
-    ranked = top_rows(counts, [F.desc("anomaly_count"), F.asc("month")], 13, "month_rank")
+    ranked = top_rows(counts, ["-anomaly_count", "month"], 13, "month_rank")
     is_peak = "int(month_rank = 1) AS is_peak"
     return ranked.selectExpr("month", "month_label", "anomaly_count", is_peak)
 
@@ -95,6 +94,6 @@ def bad_time_audit(rows: DataFrame) -> DataFrame:
 def timeline(labelled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The first ``timeline_rows`` readings in time order with their marks, numbered from 0."""
     columns = present(labelled, ["row_id", "ts", "building_id", "electricity", "is_anomaly"])
-    in_time = [F.asc_nulls_last("ts"), F.asc("row_id")]
+    in_time = ["ts IS NULL", "ts", "row_id"]
     first = top_rows(labelled.select(columns), in_time, settings.timeline_rows, "row_no")
     return first.withColumn("row_no", F.expr("row_no - 1L"))

@@ -107,6 +107,14 @@ def test_verdicts_depend_neither_on_partitioning_nor_on_dropped_rows(spark, set_
     assert_same_rows(detect(shuffled, settings).labelled, plain, error=0)
 
 
+def test_a_job_leaves_no_intermediate_results_behind(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    export = write_export(tmp_path / "readings.csv", samples.reading_rows(250))
+    main(["detect", export, f"{tmp_path}/out", "--buildings", "hall"])
+    assert set(shared.rglob("part-*")) == before
+
+
 def test_input_without_times_stops_with_a_clear_message(spark, tmp_path):
     export = write_export(tmp_path / "a.csv", samples.reading_rows(3), ["electricity"])
     with pytest.raises(SystemExit, match="missing .*: timestamp"):
