@@ -44,17 +44,19 @@ class Groups:
         ).first()
         return cls(tuple(by), sizes, count, rows, largest)
 
-    def attach(self, frame: DataFrame, figures: DataFrame) -> DataFrame:
-        """Inner-join ``frame`` with ``figures``, a narrow table with a few rows per group.
+    def attach(self, frame: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``frame`` with ``figures``, a narrow table with a few rows per group.
 
-        The figures are broadcast if the groups are few. Otherwise large groups are salted by
+        The figures are broadcast if the groups are few. Otherwise the largest groups are salted by
         ``row_id``, so that the shuffle join sends none of them to a single task.
         """
-        spark = frame.sparkSession
-        if self.count <= limit(spark, "broadcastRows"):
-            return frame.join(F.broadcast(figures), list(self.by))
-        sliced, copies = self._slices(frame, figures, limit(spark, "maxTaskRows"))
-        return sliced.join(copies, [*self.by, _SLICE]).drop(_SLICE)
+        if self.count <= self._broadcast_rows:
+            return frame.join(F.broadcast(figures), list(self.by), how)
+        # So few groups can exceed this share of the rows that their list can be broadcast.
+        share = math.ceil(self.rows / self._broadcast_rows)
+        slice_rows = max(share, limit(frame.sparkSession, "maxTaskRows"))
+        sliced, copies = self._slices(frame, figures, slice_rows)
+        return sliced.join(copies, [*self.by, _SLICE], how).drop(_SLICE)
 
     def apply(
         self,
@@ -83,29 +85,31 @@ class Groups:
             .applyInArrow(on_slice, schema)
         )
 
+    @property
+    def _broadcast_rows(self) -> int:
+        return max(1, limit(self.sizes.sparkSession, "broadcastRows"))
+
     def _slices(
         self, frame: DataFrame, per_group: DataFrame, slice_rows: int
     ) -> tuple[DataFrame, DataFrame]:
         """Deal the rows of large groups into slices, and copy ``per_group`` to each slice."""
-        # Slices grow if need be, so that the sliced groups stay within the broadcast limit.
-        most_sliced = max(1, limit(frame.sparkSession, "broadcastRows"))
-        if self.count > most_sliced:
-            slice_rows = max(slice_rows, math.ceil(self.rows / most_sliced))
         if self.largest <= slice_rows:
             return frame.withColumn(_SLICE, F.lit(0)), per_group.withColumn(_SLICE, F.lit(0))
-        slices = F.broadcast(
-            self.sizes.where(f"group_rows > {slice_rows}").selectExpr(
-                *self.by, f"ceil(group_rows / {slice_rows}) AS _slices"
-            )
-        )
-
-        def with_slice(side: DataFrame, number: str) -> DataFrame:
-            joined = side.join(slices, list(self.by), "left")
-            return joined.select(*side.columns, F.expr(number).alias(_SLICE))
-
+        large = self.sizes.where(f"group_rows > {slice_rows}")
+        slices = large.selectExpr(*self.by, f"ceil(group_rows / {slice_rows}) AS _slices")
+        at_most = min(self.count, self.rows // slice_rows)
+        if at_most <= self._broadcast_rows or large.count() <= self._broadcast_rows:
+            slices = F.broadcast(slices)
+            sliced = frame.join(slices, list(self.by), "left")
+        else:
+            # The salted join has slices of its own, so these travel under another name.
+            joined = self.attach(frame, slices.withColumnRenamed("_slices", "_wanted"), "left")
+            sliced = joined.withColumnRenamed("_wanted", "_slices")
+        own_slice = F.expr("pmod(hash(row_id), coalesce(_slices, 1))").alias(_SLICE)
+        each_slice = F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))").alias(_SLICE)
         return (
-            with_slice(frame, "pmod(hash(row_id), coalesce(_slices, 1))"),
-            with_slice(per_group, "explode(sequence(0L, coalesce(_slices, 1) - 1))"),
+            sliced.select(*frame.columns, own_slice),
+            per_group.join(slices, list(self.by), "left").select(*per_group.columns, each_slice),
         )
 
 

@@ -1,7 +1,7 @@
 """The parameters that decide what a run computes."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 
 @dataclass(frozen=True)
@@ -56,14 +56,19 @@ class Settings:
         for name in sizes:
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1.")
+        if self.seed < 0:
+            raise ValueError("seed must not be negative.")
         if any(lag < 1 for lag in self.lags):
             raise ValueError("lags must be at least 1.")
 
     @classmethod
     def from_json(cls, text: str) -> "Settings":
         """Settings from a JSON object; whatever it leaves out keeps its default."""
-        given = json.loads(text).items()
-        return cls(**{key: tuple(item) if isinstance(item, list) else item for key, item in given})
+        given = json.loads(text)
+        if unknown := given.keys() - {field.name for field in fields(cls)}:
+            raise ValueError(f"Unknown settings: {', '.join(sorted(unknown))}.")
+        lists = {name: tuple(value) for name, value in given.items() if isinstance(value, list)}
+        return cls(**given | lists)
 
     def to_json(self) -> str:
         """The inverse of :meth:`from_json`."""

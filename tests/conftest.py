@@ -34,13 +34,26 @@ def data_dir():
 
 
 @pytest.fixture
-def set_limits(spark):
+def set_option(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def set_limits(set_option):
     """Lower size limits for one test, so that a few rows take the paths meant for billions."""
 
     def lower(**limits):
+        assert limits.keys() <= LIMITS.keys()
         for name, value in limits.items():
-            spark.conf.set(f"spark.meterwatch.{name}", value)
+            set_option(f"spark.meterwatch.{name}", value)
 
-    yield lower
-    for name in LIMITS:
-        spark.conf.unset(f"spark.meterwatch.{name}")
+    return lower

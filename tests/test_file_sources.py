@@ -36,12 +36,10 @@ EXPORTS = {
 
 
 @pytest.fixture(params=["whole files", "files in splits"])
-def any_file_size(request, spark, set_limits):
+def any_file_size(request, set_limits, set_option):
     if request.param == "files in splits":
         set_limits(wholeFileBytes=1)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        set_option("spark.sql.files.maxPartitionBytes", 700)
 
 
 def test_a_drop_folder_is_bound_by_each_files_own_header(spark, tmp_path, any_file_size):

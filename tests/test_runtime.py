@@ -44,6 +44,8 @@ def test_settings_are_checked_and_survive_json():
     assert Settings.from_json(chosen.to_json()) == chosen
     with pytest.raises(ValueError, match="contamination"):
         replace(DEFAULTS, contamination=5)
+    with pytest.raises(ValueError, match="Unknown settings: tarif"):
+        Settings.from_json('{"tarif": 1}')
 
 
 def test_filters_and_projections_reach_the_scan(spark, data_dir, capsys):
