@@ -24,7 +24,7 @@ from meterwatch.sources.drop_folder import load_delivered_columns, validate_drop
 from meterwatch.sources.files import read_text
 from meterwatch.sources.meter_files import load_meter_files
 from meterwatch.sources.tables import write_table
-from meterwatch.streaming.batches import process_available, read_feed
+from meterwatch.streaming.batches import few_listing_tasks, process_available, read_feed
 from meterwatch.streaming.ingest import ingest_drop_folder
 from meterwatch.streaming.live_series import score_feed
 
@@ -86,7 +86,8 @@ def score(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def watch_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load each CSV export that arrives in a drop folder."""
-    _stream(ingest_drop_folder(spark, arguments.input, arguments.output), arguments)
+    with few_listing_tasks(spark):
+        _stream(ingest_drop_folder(spark, arguments.input, arguments.output), arguments)
 
 
 def watch_feed(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,6 +1,7 @@
 """Sources, sinks and triggers shared by the streaming jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -36,6 +37,18 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_if_written(spark, path, schema).drop("batch")
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """While a file stream runs, look a batch's files up with a task per core, not one per file."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def process_available(writer: DataStreamWriter) -> None:
     """Run a job over what has arrived since its last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
