@@ -1,0 +1,41 @@
+"""Intermediate tables of a job with many steps."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterwatch.runtime import new_work_folder
+from meterwatch.sources.tables import read_written
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Workspace:
+    """A new folder under ``spark.checkpoint.dir`` that is removed when the ``with`` block ends.
+
+    Its tables outlive any executor. Whatever is needed after the block must be stored elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = new_work_folder(spark, label)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        context = self._spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once, as Parquet. The shuffle files that led to it are given up."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        settings = self._spark.conf
+        before = settings.get(_DROP_SHUFFLE_FILES)
+        settings.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            frame.write.parquet(path)
+        finally:
+            settings.set(_DROP_SHUFFLE_FILES, before)
+        return read_written(self._spark, path, frame.schema)
