@@ -62,15 +62,14 @@ def learn_templates(
     hosts = counts.where("digest IS NULL").selectExpr("host", "count AS host_pages")
     figures = F.col("count"), F.col("host_pages")
     recurs = F.when(F.col("in_article"), in_article.is_met(*figures))
-    templates = materialize(
+    # Stored before it is grouped by host, which would keep Spark from splitting a large host.
+    recurring = materialize(
         counts.where("digest IS NOT NULL")
         .join(hosts, "host")
         .where(recurs.otherwise(around_article.is_met(*figures)))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_set("digest")).alias("template"))
     )
     release(counts)
-    return templates
+    return recurring.groupBy("host").agg(F.sort_array(F.collect_set("digest")).alias("template"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -93,8 +92,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
             yield pa.array(texts, result)
 
     host, template = unused_name(pages, "host"), unused_name(pages, "template")
-    digests = templates.agg(F.sum(F.size("template"))).first()[0] or 0
-    lookup = broadcast_if_small(templates.select("host", "template").toDF(host, template), digests)
+    stored = materialize(templates.select("host", "template").toDF(host, template))
+    lookup = broadcast_if_small(stored, stored.agg(F.sum(F.size(template))).first()[0] or 0)
     extracted = extract("html", template)
     return (
         pages.withColumn(host, url_host("url"))
