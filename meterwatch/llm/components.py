@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.llm.workspace import Workspace
 from meterwatch.runtime import limit
+from meterwatch.sources.workspace import Workspace
 
 
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:

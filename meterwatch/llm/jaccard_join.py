@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from meterwatch.llm.columns import unused_name
 from meterwatch.llm.components import connected_components
 from meterwatch.llm.shingles import PARITY_WORDS, Similarity
-from meterwatch.llm.workspace import Workspace
 from meterwatch.runtime import broadcast_if_small, materialize, release
+from meterwatch.sources.workspace import Workspace
 
 TILE_SETS = 1024
 

@@ -8,7 +8,7 @@ from meterwatch.llm import queries
 from meterwatch.llm.components import connected_components
 from meterwatch.llm.jaccard_join import similar_pairs, similarity_groups, without_near_duplicates
 from meterwatch.llm.shingles import Similarity
-from meterwatch.llm.workspace import Workspace
+from meterwatch.sources.workspace import Workspace
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.prose import edited, prose, words
 
