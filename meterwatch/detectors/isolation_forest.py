@@ -1,11 +1,12 @@
 """Isolation forest (Liu, Ting and Zhou, 2008): strange rows take few random splits to isolate.
 
-Each tree needs only a small sample, so fitting never shuffles a table. Rows are dealt by a hash of
-their id into pools of a few thousand, a handful of pools are kept, and each grows its share of the
-trees in a task of its own. A uniform sample of a uniformly drawn pool is a uniform sample of the
-table. The same plan fits one forest, or one per building or month.
+Each tree needs only a small sample, so fitting never shuffles a table. A task grows a batch of the
+trees, and a hash filter sends it as many rows as those trees can use between them. At any table
+size, every tree has an independent, uniform sample of all rows. The same plan fits one forest, or
+one per building or month.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,18 +21,17 @@ from meterwatch.detectors.votes import score_cutoff, vote_above
 from meterwatch.operators.groups import Groups
 from meterwatch.operators.percentiles import group_percentiles
 from meterwatch.operators.ranking import top_rows
-from meterwatch.operators.sampling import uniform_draw
+from meterwatch.operators.sampling import uniform_draw, with_margin
 from meterwatch.runtime import materialize, run_together, small_table, task_count
 from meterwatch.settings import DEFAULTS, Settings
 from meterwatch.sources.tables import read_written, write_table
 
-_TREE_SCHEMA = (
+TREE_SCHEMA = (
     "tree_id int, node_id array<int>, depth array<int>, feature array<int>, "
     "threshold array<double>, sample_rows array<int>"
 )
 NODE_SCHEMA = "tree_id int, node_id int, depth int, feature int, threshold double, sample_rows int"
-_MAX_POOLS = 8
-_SAMPLES_PER_POOL = 25
+_BATCHES = 8
 _ROWS_PER_SCORING_SLICE = 20_000
 
 
@@ -46,7 +46,7 @@ class IsolationForest:
     def fit(cls, vectors: Vectors, settings: Settings = DEFAULTS) -> "IsolationForest":
         """Grow the trees. The cut-off needs every row's score; see :meth:`fit_and_score`."""
         sized = vectors.points.withColumn("group_rows", F.lit(vectors.rows))
-        return cls(_grow_trees(sized, (), settings, _MAX_POOLS).toArrow())
+        return cls(_grow_trees(sized, (), settings, _BATCHES, _BATCHES).toArrow())
 
     @classmethod
     def fit_and_score(
@@ -83,7 +83,7 @@ class IsolationForest:
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """One row per node. Leaves have no feature and no threshold."""
-        return node_table(spark.createDataFrame(self.trees, _TREE_SCHEMA))
+        return node_table(spark.createDataFrame(self.trees, TREE_SCHEMA))
 
     def add_score(self, frame: DataFrame) -> DataFrame:
         """Add ``isolation_score`` to rows with ``features``, without a shuffle."""
@@ -129,17 +129,9 @@ class GroupForests:
         groups = Groups.measure(points, by)
         sampled_rows = groups.count * settings.trees * settings.tree_rows
         tasks = task_count(frame.sparkSession, sampled_rows)
-        trees = materialize(_grow_trees(groups.attach(points, groups.sizes), by, settings, tasks))
-
-        def score_slice(rows: pa.Table, own_trees: pa.Table) -> pa.Table:
-            scores = TreeWalker(own_trees).scores(as_matrix(rows["features"])) if len(rows) else []
-            scored = rows.drop_columns("features")
-            return scored.append_column("isolation_score", pa.array(scores, pa.float64()))
-
-        schema = f"{points.drop('features').schema.toDDL()}, isolation_score double"
-        scored = materialize(
-            groups.apply(points, trees, score_slice, schema, _ROWS_PER_SCORING_SLICE)
-        )
+        sized = groups.attach(points, groups.sizes)
+        trees = materialize(_grow_trees(sized, by, settings, batches=1, tasks=tasks))
+        scored = materialize(_score_groups(points, groups, trees))
         cutoffs = materialize(
             group_percentiles(
                 scored, groups, "isolation_score", [settings.cutoff_fraction]
@@ -148,6 +140,14 @@ class GroupForests:
         voted = _with_vote(groups.attach(scored, cutoffs), F.col("cutoff")).drop("cutoff")
         return cls(trees, cutoffs, voted)
 
+    @staticmethod
+    def score(frame: DataFrame, by: Sequence[str], trees: DataFrame) -> DataFrame:
+        """Replace ``features`` with the verdict of each row's group, by ``trees`` with a ``cutoff``."""
+        groups = Groups.measure(frame, by)
+        cutoffs = trees.select(*by, "cutoff").distinct().join(groups.sizes, list(by), "left_semi")
+        scored = groups.attach(_score_groups(frame, groups, trees), cutoffs)
+        return _with_vote(scored, F.col("cutoff")).drop("cutoff")
+
 
 def node_table(trees: DataFrame) -> DataFrame:
     """A row per node, from a row per tree."""
@@ -181,29 +181,41 @@ def _with_vote(scored: DataFrame, cutoff: Column) -> DataFrame:
     return scored.withColumns(verdict)
 
 
-def _grow_trees(sized: DataFrame, by: Sequence[str], settings: Settings, tasks: int) -> DataFrame:
+def _score_groups(frame: DataFrame, groups: Groups, trees: DataFrame) -> DataFrame:
+    def score_slice(rows: pa.Table, own_trees: pa.Table) -> pa.Table:
+        scores = TreeWalker(own_trees).scores(as_matrix(rows["features"])) if len(rows) else []
+        scored = rows.drop_columns("features")
+        return scored.append_column("isolation_score", pa.array(scores, pa.float64()))
+
+    schema = f"{frame.drop('features').schema.toDDL()}, isolation_score double"
+    return groups.apply(frame, trees, score_slice, schema, _ROWS_PER_SCORING_SLICE)
+
+
+def _grow_trees(
+    sized: DataFrame, by: Sequence[str], settings: Settings, batches: int, tasks: int
+) -> DataFrame:
     """A row per group and tree, from points that carry their group's size as ``group_rows``."""
     by = tuple(by)
     trees, tree_rows, seed = settings.trees, settings.tree_rows, settings.seed
-    all_pools = F.expr(f"greatest(1, group_rows DIV {_SAMPLES_PER_POOL * tree_rows})")
-    pools = sized.select(
-        *by,
-        "row_id",
-        "features",
-        F.floor(uniform_draw(seed, "forest") * all_pools).alias("pool"),
-        F.least(all_pools, F.lit(min(_MAX_POOLS, trees))).alias("kept_pools"),
-    ).where("pool < kept_pools")
-
-    def grow_in_pool(rows: pa.Table) -> pa.Table:
-        pool, kept_pools = rows["pool"][0].as_py(), rows["kept_pools"][0].as_py()
-        tree_ids = np.arange(pool, trees, kept_pools, dtype=np.int32)
-        random = np.random.default_rng([seed, pool])
-        nodes = grow(matrix_in_id_order(rows), len(tree_ids), min(tree_rows, len(rows)), random)
+    batches = min(batches, trees)
+    share = with_margin(math.ceil(trees / batches) * tree_rows) / F.greatest("group_rows", F.lit(1))
+    draws = F.array(*(uniform_draw(seed, f"forest {batch}") for batch in range(batches)))
+    pools = (
+        sized.select(*by, "row_id", "features", "group_rows", F.posexplode(draws))
+        .where(F.col("col") < share)
+        .select(*by, "row_id", "features", "group_rows", F.col("pos").alias("batch"))
+    )
+
+    def grow_batch(rows: pa.Table) -> pa.Table:
+        batch, table_rows = rows["batch"][0].as_py(), rows["group_rows"][0].as_py()
+        tree_ids = np.arange(batch, trees, batches, dtype=np.int32)
+        size, random = min(tree_rows, table_rows), np.random.default_rng([seed, batch])
+        nodes = grow(matrix_in_id_order(rows), len(tree_ids), size, random, table_rows)
         return pa.table({**repeat_keys(rows, by, len(tree_ids)), "tree_id": tree_ids, **nodes})
 
     keys = "".join(f"{name} {kind}, " for name, kind in sized.select(*by).dtypes)
     return (
-        pools.repartition(tasks, *by, "pool")
-        .groupBy(*by, "pool")
-        .applyInArrow(grow_in_pool, keys + _TREE_SCHEMA)
+        pools.repartition(tasks, *by, "batch")
+        .groupBy(*by, "batch")
+        .applyInArrow(grow_batch, keys + TREE_SCHEMA)
     )

@@ -16,10 +16,14 @@ _ROWS_PER_WALK = 128
 
 
 def grow(
-    pool: np.ndarray, trees: int, size: int, random: np.random.Generator
+    pool: np.ndarray,
+    trees: int,
+    size: int,
+    random: np.random.Generator,
+    table_rows: int | None = None,
 ) -> dict[str, pa.Array]:
-    """Grow trees on their own samples of ``size`` pool rows. Gives a list per tree and field."""
-    members = np.concatenate([random.choice(len(pool), size, replace=False) for _ in range(trees)])
+    """Grow trees on their own samples of ``size`` rows. Gives a list per tree and field."""
+    members = draw_samples(len(pool), table_rows or len(pool), trees, size, random)
     tree, node, sizes = np.arange(trees), np.ones(trees, int), np.full(trees, size)
     varying = np.flatnonzero(np.ptp(pool, axis=0))
     levels = []
@@ -53,6 +57,18 @@ def grow(
     return {name: as_lists(field, np.bincount(tree)) for name, field in zip(NODE_FIELDS, values)}
 
 
+def draw_samples(
+    pool_rows: int, table_rows: int, trees: int, size: int, random: np.random.Generator
+) -> np.ndarray:
+    """Rows of a pool that serve as independent samples of a whole table, one after the other.
+
+    Each tree draws places in the table, and every distinct place then gets a pool row of its own.
+    If the pool is a uniform sample with enough rows, that is exactly like drawing from the table.
+    """
+    places = np.concatenate([random.choice(table_rows, size, replace=False) for _ in range(trees)])
+    return random.permutation(pool_rows)[np.unique(places, return_inverse=True)[1]]
+
+
 def _draw_splits(
     pool: np.ndarray,
     varying: np.ndarray,

@@ -11,6 +11,11 @@ def uniform_draw(seed: int, purpose: str) -> Column:
     return F.expr(f"shiftrightunsigned(xxhash64('{purpose}', {seed}L, row_id), 11) / {2**53}d")
 
 
+def with_margin(size: int) -> float:
+    """How many rows to expect of a random filter so that it all but surely leaves ``size``."""
+    return size + 10 * math.sqrt(size) + 100
+
+
 def fixed_size_sample(frame: DataFrame, size: int, seed: int, rows: int | None = None) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement.
 
@@ -21,5 +26,4 @@ def fixed_size_sample(frame: DataFrame, size: int, seed: int, rows: int | None =
     if rows <= size:
         return frame
     draw = uniform_draw(seed, "sample")
-    candidates = size + 10 * math.sqrt(size) + 100
-    return frame.where(draw < candidates / rows).orderBy(draw, "row_id").limit(size)
+    return frame.where(draw < with_margin(size) / rows).orderBy(draw, "row_id").limit(size)

@@ -12,7 +12,7 @@ from meterwatch.detectors.isolation_forest import (
     node_table,
     top_features,
 )
-from meterwatch.detectors.isolation_trees import TreeWalker, expected_depth, grow
+from meterwatch.detectors.isolation_trees import TreeWalker, draw_samples, expected_depth, grow
 from meterwatch.detectors.vectors import Vectors
 from meterwatch.runtime import small_table
 from meterwatch.settings import DEFAULTS
@@ -76,6 +76,13 @@ def test_scores_agree_with_trees_grown_by_plain_recursion():
     assert np.abs(TreeWalker(trees).scores(points) - expected).mean() < 0.01
 
 
+@pytest.mark.parametrize("table_rows", [300, 6_400, 50_000, 10**12])
+def test_samples_overlap_as_independent_draws_from_the_table_would(table_rows):
+    drawn = draw_samples(min(table_rows, 6_400), table_rows, 25, 256, np.random.default_rng(0))
+    assert all(len(set(sample)) == 256 for sample in drawn.reshape(25, 256))
+    assert len(set(drawn)) == pytest.approx(table_rows * (1 - (1 - 256 / table_rows) ** 25), 0.02)
+
+
 def test_the_forest_is_the_same_under_any_partitioning(spark):
     points = samples.clouds(5_000)
     one, many = (
