@@ -18,6 +18,8 @@ _SCHEMA = (
     "electricity_rmean double, electricity_rstd double, electricity_dev double"
 )
 _ORDER = ("ts", "delivery", "row_id")
+# A building's day, as a key without nulls. Readings without a time form a last day.
+_DAY = ("struct(building_id) AS series", f"coalesce(unix_date(date(ts)), {2**31 - 1}) AS day")
 
 
 class BaselineStore:
@@ -45,15 +47,16 @@ class BaselineStore:
 
         Afterwards the table equals a full computation. Applying a delivery again changes nothing.
         """
-        self.table.finish_staged()
         new = materialize(without_redeliveries(_delivered(readings, delivery)))
         stored = self.table.read().where(f"delivery != {delivery}").select(*_READING)
-        combined = materialize(self._context(stored, new).unionByName(new))
+        days = materialize(self._days_within_reach(stored, new))
+        context = attach_figures(stored.selectExpr("*", *_DAY), days, ["series", "day"])
+        combined = materialize(context.select(*_READING).unionByName(new))
         # A frame holds a new row exactly if the rolling mean of this flag is positive.
         flagged = combined.withColumn("is_new", F.expr(f"double(delivery = {delivery})"))
         rolled = self._roll(flagged, ["electricity", "is_new"])
         changed = materialize(rolled.where("is_new_rmean > 0").select(*_READING, *_BASELINE))
-        release(new, combined)
+        release(new, days, combined)
         self.table.upsert(changed)
         return changed
 
@@ -61,22 +64,26 @@ class BaselineStore:
         series = Series.plan(rows, BY_BUILDING, _ORDER)
         return add_rolling_baselines(rows, series, self.settings, columns)
 
-    def _context(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        """The stored rows of the delivery's buildings, from a frame before their first new row."""
-        # Wrapped in a struct, a null building id joins like any other.
-        series = F.struct("building_id").alias("series")
-        starts = materialize(new.groupBy(series).agg(F.min("ts").alias("start")))
-        touched = attach_figures(stored.select("*", series), starts, ["series"])
-        is_earlier = "ts IS NOT NULL AND (start IS NULL OR ts < start)"
-        backwards = ", ".join(f"{name} DESC" for name in _ORDER)
-        latest_first = f"PARTITION BY building_id ORDER BY {backwards}"
-        lead_in = (
-            touched.where(is_earlier)
-            .withColumn("back", F.expr(f"row_number() OVER ({latest_first})"))
-            .where(f"back < {self.settings.window_rows}")
+    def _days_within_reach(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """Each building's days with new rows, and those less than a frame of rows from one.
+
+        Counts per day decide this, so the history is neither sorted nor shuffled.
+        """
+        marked = stored.selectExpr(*_DAY, "false AS is_new").union(new.selectExpr(*_DAY, "true"))
+        forwards, backwards = (
+            f"OVER (PARTITION BY series ORDER BY day {direction} ROWS UNBOUNDED PRECEDING)"
+            for direction in ("ASC", "DESC")
+        )
+        since_new = f"up_to - held - max(if(has_new, up_to, NULL)) {forwards}"
+        until_new = f"min(if(has_new, up_to - held, NULL)) {backwards} - up_to"
+        return (
+            marked.groupBy("series", "day")
+            .agg(F.expr("count_if(NOT is_new) AS held"), F.expr("any(is_new) AS has_new"))
+            .selectExpr("*", f"sum(held) {forwards} AS up_to")
+            .selectExpr("series", "day", f"least({since_new}, {until_new}) AS rows_between")
+            .where(f"rows_between < {self.settings.window_rows - 1}")
+            .drop("rows_between")
         )
-        later = touched.where(f"NOT ({is_earlier})")
-        return later.unionByName(lead_in.drop("back")).select(*_READING)
 
 
 def _delivered(readings: DataFrame, delivery: int) -> DataFrame:

@@ -21,7 +21,7 @@ class ReadingStore:
 
     def __init__(self, spark: SparkSession, folder: str, partitioning: str = BY_MONTH):
         schema = f"{READINGS_SCHEMA}, delivery int, first_delivery int"
-        self.table = KeyedTable(spark, folder, schema, _KEY, partitioning)
+        self.table = KeyedTable(spark, folder, schema, _KEY, partitioning, resolve=_winners)
 
     def create(self, readings: DataFrame) -> None:
         """Start afresh with ``readings`` as delivery 0."""
@@ -35,7 +35,7 @@ class ReadingStore:
         """Apply a delivery, or one ``batch`` of it. Rows without a key go to ``quarantine``."""
         run_together(
             readings.sparkSession,
-            lambda: self.table.upsert(_winners(_candidates(readings, delivery)), resolve=_winners),
+            lambda: self.table.upsert(_winners(_candidates(readings, delivery))),
             lambda: self._quarantine(readings, delivery, batch),
         )
 

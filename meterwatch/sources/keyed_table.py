@@ -1,33 +1,45 @@
-"""Upserts into a plain, partitioned Parquet table that holds one row per key."""
+"""A Parquet table with one row per key, whose upserts cost what their changes cost."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterwatch.runtime import broadcast_if_small, materialize, release
+from meterwatch.runtime import small_table
 from meterwatch.sources.files import read_text, write_text
-from meterwatch.sources.tables import read_if_written
+from meterwatch.sources.tables import read_written
 
 # Partitioning schemes. Each is a SQL expression for an int that never changes for a given key.
 BY_DAY = "coalesce(year(ts) * 10000 + month(ts) * 100 + day(ts), 0)"
 BY_MONTH = "coalesce(year(ts) * 100 + month(ts), 0)"
+BY_BUILDING_HASH = "pmod(hash(building_id), 64)"
 
 _PART = "part"
-_STAGED = "staged"
 
-Resolve = Callable[[DataFrame], DataFrame]
+
+class _State(NamedTuple):
+    """Which files make up the table: a base, if ``generation`` is not 0, and changes on top."""
+
+    version: int = 0
+    generation: int = 0
+    changes: int = 0
+    last_batch: int | None = None
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table ``<folder>/current``, which any Parquet reader can use.
+    """A partitioned base and the changes appended since, which :meth:`read` resolves.
+
+    Of several rows with one non-null ``key``, the latest wins. If ``resolve`` is given, it gets
+    the rivals instead and returns one row per key. After ``compact_after`` upserts, or on
+    :meth:`compact`, the changes are folded into a new base beside the old one.
 
-    An upsert rewrites only the partitions that it touches. Replacing them is not atomic, so their
-    new content is first written to ``<folder>/staged``. If a job stops while replacing, the next
-    upsert finishes the step from there, and no stored row is lost. Use one writer at a time.
+    Files count only once a small state file names them, so a job that stops leaves the table as it
+    was. Use one writer at a time.
     """
 
     spark: SparkSession
@@ -35,57 +47,81 @@ class KeyedTable:
     schema: str
     key: tuple[str, ...]
     partitioning: str
-
-    def read(self) -> DataFrame:
-        """The stored rows; none if nothing was written yet."""
-        return self._read("current").drop(_PART)
+    resolve: Callable[[DataFrame], DataFrame] | None = None
+    compact_after: int = 100
+
+    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions; none if nothing was written yet."""
+        state, schema = self._state(), f"{self.schema}, {_PART} int"
+        wanted = F.lit(True) if parts is None else F.col(_PART).isin(list(parts))
+        if state.generation:
+            stored = read_written(self.spark, self._path(state, "base"), schema)
+            base = stored.where(wanted).drop(_PART)
+        else:
+            base = small_table(self.spark, [], self.schema)
+        if not state.changes:
+            return base
+
+        folder = self._path(state, "changes")
+        reader = self.spark.read.schema(f"{schema}, change int").option("basePath", folder)
+        paths = (f"{folder}/change={number}" for number in range(state.changes))
+        changes = reader.parquet(*paths).where(wanted).drop(_PART)
+        if not state.generation:
+            return self._winners(changes)
+        keys = changes.select(*self.key).distinct()
+        rivals = base.join(keys, list(self.key), "left_semi").withColumn("change", F.lit(-1))
+        winners = self._winners(changes.unionByName(rivals) if self.resolve else changes)
+        return winners.unionByName(base.join(keys, list(self.key), "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``."""
-        self._set_state("empty")
-        self._write(self._partitioned(rows).hint("rebalance", _PART), "current", "static")
-
-    def upsert(self, changes: DataFrame, resolve: Resolve | None = None) -> None:
-        """Put ``changes`` in place of the stored rows with the same keys.
-
-        With ``resolve``, those stored rows compete instead: it is given them along with the changes
-        and returns one row per key.
-        """
-        self.finish_staged()
-        changes = materialize(self._partitioned(changes))
-        touched = dict(changes.groupBy(_PART).count().collect())
-        if touched:
-            self._stage(changes, touched, resolve)
-            self.finish_staged()
-        release(changes)
-
-    def finish_staged(self) -> None:
-        """Complete a pending upsert. After a stop, a writer calls this before it reads."""
-        if read_text(self.spark, f"{self.folder}/_STATE") == _STAGED:
-            self._write(self._read(_STAGED), "current", "dynamic")
-            self._set_state("published")
-
-    def _stage(self, changes: DataFrame, touched: dict[int, int], resolve: Resolve | None) -> None:
-        """Write the new content of the ``touched`` partitions, given with their change counts."""
-        stored = self._read("current").where(F.col(_PART).isin(list(touched))).drop(_PART)
-        keys = broadcast_if_small(changes.select(*self.key), sum(touched.values()))
-        winners = changes.drop(_PART)
-        if resolve:
-            winners = resolve(stored.join(keys, list(self.key), "left_semi").unionByName(winners))
-        merged = stored.join(keys, list(self.key), "left_anti").unionByName(winners)
-        self._write(self._partitioned(merged).hint("rebalance", _PART), _STAGED, "static")
-        self._set_state(_STAGED)
-
-    def _set_state(self, state: str) -> None:
-        write_text(self.spark, f"{self.folder}/_STATE", state)
+        before = self._state()
+        state = _State(before.version + 1, before.generation + 1)
+        writer = self._partitioned(rows).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.option("partitionOverwriteMode", "static").parquet(
+            self._path(state, "base"), mode="overwrite"
+        )
+        self._commit(state)
+
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Append ``changes``, a row per key. Name a stream's ``batch`` to allow :meth:`undo`."""
+        if self._state().changes >= self.compact_after:
+            self.compact()
+        state = self._state()
+        path = self._path(state, f"changes/change={state.changes}")
+        self._partitioned(changes).write.parquet(path, mode="overwrite")
+        self._commit(_State(state.version + 1, state.generation, state.changes + 1, batch))
+
+    def undo(self, batch: int) -> None:
+        """Take back the last upsert if it was ``batch``'s, so that a replay starts as it did."""
+        state = self._state()
+        if state.last_batch == batch:
+            self._commit(_State(state.version + 1, state.generation, state.changes - 1))
+
+    def compact(self) -> None:
+        """Fold the changes into the base, so that reading needs no join."""
+        self.replace(self.read())
+
+    def _winners(self, rivals: DataFrame) -> DataFrame:
+        names = StructType.fromDDL(self.schema).names
+        if self.resolve:
+            return self.resolve(rivals.drop("change")).select(names)
+        latest = F.max_by(F.struct(*names), "change").alias("latest")
+        return rivals.groupBy(*self.key).agg(latest).select("latest.*")
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         names = StructType.fromDDL(self.schema).names
         return rows.selectExpr(*names, f"{self.partitioning} AS {_PART}")
 
-    def _read(self, name: str) -> DataFrame:
-        return read_if_written(self.spark, f"{self.folder}/{name}", f"{self.schema}, {_PART} int")
+    def _path(self, state: _State, name: str) -> str:
+        return f"{self.folder}/data-{state.generation % 2}/{name}"
+
+    def _state(self) -> _State:
+        texts = (read_text(self.spark, f"{self.folder}/_STATE-{side}") or "" for side in (0, 1))
+        whole = (_State(**json.loads(text)) for text in texts if text.endswith("}"))
+        return max(whole, default=_State())
 
-    def _write(self, rows: DataFrame, name: str, overwrite: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(_PART).parquet(f"{self.folder}/{name}")
+    def _commit(self, state: _State) -> None:
+        """Two state files take turns, so the one before survives a stop in mid-write."""
+        path = f"{self.folder}/_STATE-{state.version % 2}"
+        write_text(self.spark, path, json.dumps(state._asdict()))

@@ -14,9 +14,12 @@ from meterwatch.plans.reading_store import ReadingStore
 from meterwatch.reports.anomalies import is_alert
 from meterwatch.reports.buildings import building_figures, needs_inspection
 from meterwatch.settings import DEFAULTS, Settings
-from meterwatch.sources.keyed_table import KeyedTable
+from meterwatch.sources.keyed_table import BY_BUILDING_HASH, KeyedTable
 from meterwatch.streaming.batches import for_each_batch
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def maintain_latest_readings(
     feed: DataFrame, store: ReadingStore, delivery: int = 0
@@ -27,18 +30,20 @@ def maintain_latest_readings(
     )
 
 
-def coverage_table(spark: SparkSession, folder: str, buckets: int = 4) -> KeyedTable:
+def coverage_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that :func:`maintain_coverage` keeps."""
     figures = "total_records bigint, coverage bigint, bad_times bigint, last_ts timestamp_ntz"
-    return _building_table(spark, folder, figures, buckets)
+    return _building_table(spark, folder, figures)
 
 
 def maintain_coverage(feed: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Count each building's readings, taking every ``row_id`` once however late it is repeated.
 
-    The ids seen are kept as state, spread evenly by id. For a large feed use Spark's RocksDB state
-    store, which keeps them on disk.
+    The ids seen are kept as state, spread evenly by id. So that they lie on disk, this selects
+    Spark's RocksDB state store for the session, unless another store has been chosen.
     """
+    if feed.sparkSession.conf.get(_STATE_STORE, None) is None:
+        feed.sparkSession.conf.set(_STATE_STORE, _ROCKSDB)
     identified = feed.where("building_id IS NOT NULL")
     narrow = identified.select("row_id", "ts", "building_id", "electricity")
     once = narrow.dropDuplicates(["row_id"])
@@ -48,13 +53,13 @@ def maintain_coverage(feed: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return _upsert_changes(totals, table)
 
 
-def summary_table(spark: SparkSession, folder: str, buckets: int = 4) -> KeyedTable:
+def summary_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that :func:`maintain_building_summary` keeps."""
     figures = (
         "total_records bigint, anomaly_count bigint, avg_electricity double, anomaly_rate double, "
         "needs_inspection int"
     )
-    return _building_table(spark, folder, figures, buckets)
+    return _building_table(spark, folder, figures)
 
 
 def maintain_building_summary(
@@ -94,10 +99,9 @@ def maintain_daily_rates(
     return _upsert_changes(days, table)
 
 
-def _building_table(spark: SparkSession, folder: str, figures: str, buckets: int) -> KeyedTable:
-    partitioning = f"pmod(hash(building_id), {buckets})"
+def _building_table(spark: SparkSession, folder: str, figures: str) -> KeyedTable:
     schema = f"building_id string, {figures}"
-    return KeyedTable(spark, folder, schema, ("building_id",), partitioning)
+    return KeyedTable(spark, folder, schema, ("building_id",), BY_BUILDING_HASH)
 
 
 def _upsert_changes(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:

@@ -1,14 +1,15 @@
-import shutil
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterwatch.plans.baseline_store import BaselineStore
 from meterwatch.plans.reading_store import ReadingStore
 from meterwatch.runtime import small_table
-from meterwatch.schema import HAS_KEY, READINGS_SCHEMA
+from meterwatch.schema import HAS_KEY, MEASURES, READINGS_SCHEMA
 from meterwatch.sources.keyed_table import BY_DAY, BY_MONTH, KeyedTable
 from tests import samples
 from tests.comparing import assert_same_rows
@@ -24,34 +25,74 @@ def table(spark, tmp_path):
     return table
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
-    january = set((tmp_path / "current/part=202401").iterdir())
-    table.upsert(small_table(spark, [(FEBRUARY, 20)], SCHEMA))
-    assert [row.value for row in sorted(table.read().collect())] == [1, 20, 3]
-    assert set((tmp_path / "current/part=202401").iterdir()) == january
+def values(table):
+    return [row.value for row in sorted(table.read().collect())]
+
+
+def rows_written(folder, action):
+    """The rows in the files that ``action`` adds to ``folder``. It must leave the others alone."""
+    before = set(folder.rglob("*.parquet"))
+    action()
+    after = set(folder.rglob("*.parquet"))
+    assert after >= before
+    return sum(pq.read_metadata(file).num_rows for file in after - before)
+
+
+def test_an_upsert_writes_only_its_changes(spark, table, tmp_path):
+    changes = small_table(spark, [(FEBRUARY, 20)], SCHEMA)
+    assert rows_written(tmp_path, lambda: table.upsert(changes)) == 1
+    assert values(table) == [1, 20, 3]
+    assert table.read(parts=[202401]).collect() == [(JANUARY, 1)]
+
+
+def test_compaction_keeps_the_rows_and_the_last_batch_can_still_be_undone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("ts",), BY_MONTH, compact_after=2)
+    for batch, ts in enumerate([JANUARY, FEBRUARY, FEBRUARY, LATER_IN_FEBRUARY, JANUARY]):
+        table.upsert(small_table(spark, [(ts, batch)], SCHEMA), batch)
+    table.undo(5)
+    assert values(table) == [4, 2, 3]
+    table.undo(4)
+    table.undo(4)
+    assert values(table) == [0, 2, 3]
 
 
 @contextmanager
-def stopping_halfway(partition):
-    """Make an upsert stop when the old ``partition`` is gone and the new one not yet there."""
-    write = KeyedTable._write
+def stopping_halfway():
+    """Make a change stop when its data is written and its state file only in part."""
 
-    def interrupted(self, rows, name, overwrite):
-        if name == "current":
-            shutil.rmtree(partition)
-            raise InterruptedError
-        write(self, rows, name, overwrite)
+    def interrupted(self, state):
+        Path(f"{self.folder}/._STATE-{state.version % 2}.crc").unlink(missing_ok=True)
+        Path(f"{self.folder}/_STATE-{state.version % 2}").write_text('{"version": 9')
+        raise InterruptedError
 
-    with patch.object(KeyedTable, "_write", interrupted), pytest.raises(InterruptedError):
+    with patch.object(KeyedTable, "_commit", interrupted), pytest.raises(InterruptedError):
         yield
 
 
-def test_a_stop_while_a_partition_is_replaced_loses_no_row(spark, table, tmp_path):
+def test_a_stop_during_an_upsert_or_a_compaction_loses_no_row(spark, table):
     changes = small_table(spark, [(FEBRUARY, 20)], SCHEMA)
-    with stopping_halfway(tmp_path / "current/part=202402"):
+    with stopping_halfway():
         table.upsert(changes)
+    assert values(table) == [1, 2, 3]
     table.upsert(changes)
-    assert [row.value for row in sorted(table.read().collect())] == [1, 20, 3]
+    with stopping_halfway():
+        table.compact()
+    assert values(table) == [1, 20, 3]
+
+
+def test_a_small_delivery_over_all_months_writes_little(spark, tmp_path):
+    hours = spark.range(8_000).selectExpr(
+        "id AS row_id",
+        "timestampadd(HOUR, id, TIMESTAMP_NTZ '2024-01-01') AS ts",
+        "'hall' AS building_id",
+        *(f"double(id % 7) AS {name}" for name in MEASURES),
+    )
+    delivery = hours.where("row_id % 800 < 8")
+    readings, baselines = ReadingStore(spark, f"{tmp_path}/a"), BaselineStore(spark, f"{tmp_path}/b")
+    readings.create(hours)
+    baselines.create(hours)
+    assert rows_written(tmp_path, lambda: readings.merge(delivery, 1)) == 80
+    assert rows_written(tmp_path, lambda: baselines.refresh(delivery, 1)) == 10 * (8 + 7 + 167)
 
 
 def test_merging_a_delivery_twice_changes_nothing(spark, tmp_path):
@@ -77,7 +118,7 @@ def test_refreshed_baselines_equal_a_full_computation_despite_a_stop(spark, tmp_
     stepwise, at_once = (BaselineStore(spark, f"{tmp_path}/{name}") for name in ("steps", "once"))
     at_once.create(small_table(spark, rows, READINGS_SCHEMA))
     stepwise.create(first)
-    with stopping_halfway(tmp_path / "steps/current/part=202403"):
+    with stopping_halfway():
         stepwise.refresh(second, 1)
     stepwise.refresh(second, 1)
     changed = stepwise.refresh(third, 2).toArrow()
