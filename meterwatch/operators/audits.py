@@ -1,5 +1,7 @@
 """Checks of each building's series: is it hourly and in order, and when was it offline or stuck?"""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,18 @@ def unbroken_runs(frame: DataFrame, series: Series, condition: str, *figures: st
     return _summarise_runs(numbered.where(condition), series, *figures)
 
 
+def timely_runs(
+    frame: DataFrame, series: Series, condition: str, max_gap: timedelta, *figures: str
+) -> DataFrame:
+    """:func:`unbroken_runs` that also end where the next row comes more than ``max_gap`` later."""
+    gap = f"timestampdiff(MICROSECOND, lag(ts) {series.over()}, ts)"
+    is_far = F.expr(f"coalesce({gap} > {max_gap // timedelta(microseconds=1)}, false)")
+    marked = series.without_history(series.with_history(frame, 1).withColumn("_is_far", is_far))
+    breaks = f"if(({condition}) AND NOT _is_far, 0, 1)"
+    numbered = series.running_sum(series.between_steps(marked), "_run", breaks)
+    return _summarise_runs(numbered.where(condition), series, *figures)
+
+
 def all_zero_runs(readings: DataFrame) -> DataFrame:
     """Each building's likely offline periods: runs of readings whose filled meters add up to 0."""
     columns = ["row_id", "ts", "building_id", *present(readings, METERS)]

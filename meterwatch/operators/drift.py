@@ -14,36 +14,49 @@ _LEAST_SHARE = 1e-4
 
 
 def drift_by_measure(trained_on: DataFrame, recent: DataFrame, level: float = 0.25) -> DataFrame:
-    """Per measure with values: its population stability index, and whether it ``has_shifted``.
+    """Per measure with dated values: its population stability index, and if it ``has_shifted``.
 
     The index compares how both tables' values fall into the deciles of ``trained_on``. It is 0 for
     equal shares, and by convention calls for retraining above 0.25.
+
+    A season is no drift, so each month of the year counts as much in the training data as it does
+    in the recent data. Only months that both have are compared and counted; without any, the index
+    and the verdict are null.
     """
     measures = present(trained_on, MEASURES)
-    require_columns(recent.columns, measures, "the recent readings")
+    require_columns(recent.columns, ["ts", *measures], "the recent readings")
     binned = []
     for name, (count, edges) in column_percentiles(trained_on, measures, _DECILES).items():
         number = " + ".join(f"int({name} > {edge!r}d)" for edge in edges) if count else "0"
         binned.append(f"struct('{name}' AS measure, {name} AS value, {number} AS bin)")
 
-    sides = {"trained": trained_on.select(measures), "recent": recent.select(measures)}
+    sides = {"trained": trained_on.select("ts", *measures), "recent": recent.select("ts", *measures)}
+    in_month = "OVER (PARTITION BY measure, month)"
+    weight = f"coalesce(try_divide(sum(recent) {in_month}, sum(trained) {in_month}), 0) AS weight"
     shares = [
         f"greatest(try_divide({side}, sum({side}) OVER (PARTITION BY measure)), {_LEAST_SHARE}d) "
         f"AS {side}_share"
-        for side in sides
+        for side in ("expected", "recent")
     ]
-    index = "sum((recent_share - trained_share) * ln(recent_share / trained_share))"
+    index = "sum((recent_share - expected_share) * ln(recent_share / expected_share))"
     return (
         null_non_finite(stack_by_name(sides, "side"))
-        .selectExpr("side", f"inline(array({', '.join(binned)}))")
-        .where("value IS NOT NULL")
-        .groupBy("measure", "bin")
+        .selectExpr("side", "month(ts) AS month", f"inline(array({', '.join(binned)}))")
+        .where("month IS NOT NULL AND value IS NOT NULL")
+        .groupBy("measure", "month", "bin")
         .agg(*(F.expr(f"count_if(side = '{side}') AS {side}") for side in sides))
+        .repartition("measure")
+        .selectExpr("*", weight)
+        .groupBy("measure", "bin")
+        .agg(
+            *(F.expr(f"sum(if(weight > 0, {side}, 0)) AS {side}") for side in sides),
+            F.expr("sum(weight * trained) AS expected"),
+        )
         .selectExpr("*", *shares)
         .groupBy("measure")
         .agg(
             *(F.expr(f"sum({side}) AS {side}_values") for side in sides),
-            F.expr(f"if(sum(trained) > 0 AND sum(recent) > 0, {index}, NULL) AS stability_index"),
+            F.expr(f"if(sum(recent) > 0, {index}, NULL) AS stability_index"),
         )
-        .selectExpr("*", f"if(stability_index <= {level}d, 0, 1) AS has_shifted")
+        .selectExpr("*", f"int(stability_index > {level}d) AS has_shifted")
     )

@@ -219,19 +219,22 @@ LEFT JOIN ({CLASSIFIED_ANOMALIES_SQL}) USING (anomaly_type) GROUP BY anomaly_typ
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each building's incidents: unbroken runs of anomalous readings."""
+    """Each building's incidents: runs of anomalous readings at most three hours apart."""
     return anomalies.episodes(_labelled(spark, data_dir))
 
 
 EPISODES_SQL = f"""
-WITH numbered AS (
-    SELECT *, row_number() OVER ({BUILDING_WINDOW_SQL}) AS place
+WITH current AS (
     FROM {LABELLED_SQL} WHERE ts IS NOT NULL AND building_id IS NOT NULL
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY building_id, ts)
+), marked AS (
+    SELECT *, lag(is_anomaly) OVER w = 1 AND ts <= lag(ts) OVER w + INTERVAL 3 HOURS AS continues
+    FROM current WINDOW w AS ({BUILDING_WINDOW_SQL})
 ), flagged AS (
-    SELECT *, place - row_number() OVER ({BUILDING_WINDOW_SQL}) AS run
-    FROM numbered WHERE is_anomaly = 1
+    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER ({BUILDING_WINDOW_SQL}) AS run
+    FROM marked WHERE is_anomaly = 1
 )
-SELECT building_id, arg_min(row_id, place) AS first_row_id, min(ts) AS start_ts, max(ts) AS end_ts,
+SELECT building_id, arg_min(row_id, ts) AS first_row_id, min(ts) AS start_ts, max(ts) AS end_ts,
     count(*) AS records, max(forest_score) AS peak_score, sum(electricity) AS electricity_kwh
 FROM flagged GROUP BY building_id, run
 """

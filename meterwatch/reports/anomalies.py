@@ -1,9 +1,11 @@
 """The anomalies themselves: their kind, the incidents they form, and which raise an alert."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.operators.audits import unbroken_runs
+from meterwatch.operators.audits import timely_runs
 from meterwatch.operators.features import add_rolling_baselines
 from meterwatch.operators.series import BY_BUILDING, Series
 from meterwatch.schema import HAS_KEY, present
@@ -43,9 +45,18 @@ def type_counts(labelled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return counted.selectExpr("explode(counts) AS (anomaly_type, anomaly_count)")
 
 
-def episodes(labelled: DataFrame) -> DataFrame:
-    """Join each building's consecutive anomalies into one incident, with its peak and energy."""
-    columns = ["row_id", "ts", "building_id", "is_anomaly", "isolation_score", "electricity"]
-    keyed = labelled.where(HAS_KEY).select(columns)
+def episodes(labelled: DataFrame, max_gap: timedelta = timedelta(hours=3)) -> DataFrame:
+    """Join each building's consecutive anomalies into one incident, with its peak and energy.
+
+    A normal reading ends an incident, and so does a silence longer than ``max_gap``. Of readings
+    that were sent again for one time, only the last counts.
+    """
+    sent = ["row_id", "is_anomaly", "isolation_score", "electricity"]
+    keyed = labelled.where(HAS_KEY).select("ts", "building_id", *sent)
+    current = (
+        keyed.groupBy("ts", "building_id")
+        .agg(F.max(F.struct(*sent)).alias("last"))
+        .select("ts", "building_id", "last.*")
+    )
     figures = ["max(isolation_score) AS peak_score", "sum(electricity) AS electricity_kwh"]
-    return unbroken_runs(keyed, Series.plan(keyed, BY_BUILDING), "is_anomaly = 1", *figures)
+    return timely_runs(current, Series.plan(keyed, BY_BUILDING), "is_anomaly = 1", max_gap, *figures)
