@@ -3,19 +3,46 @@
 import json
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwatch.detectors.isolation_forest import GroupForests, IsolationForest
+from meterwatch.detectors.isolation_forest import TREE_SCHEMA, GroupForests, IsolationForest
 from meterwatch.detectors.isolation_trees import NODE_FIELDS
 from meterwatch.functions.times import month_start
 from meterwatch.operators.cleaning import CapBounds
 from meterwatch.operators.scaling import Scaler
 from meterwatch.plans.models import UnusableModelsError
 from meterwatch.plans.preparation import prepare_model_input
-from meterwatch.runtime import release
+from meterwatch.plans.scoring import vectors_to_score
+from meterwatch.reports.anomalies import is_alert
+from meterwatch.runtime import materialize, release
 from meterwatch.settings import WHOLE_ESTATE, Settings
+from meterwatch.sources.files import read_text, write_text
+from meterwatch.sources.tables import read_if_written, write_table
+
+_LAST_PREPARATION = "_preparation.json"
+_VERDICT_TYPES = {"isolation_score": "double", "anomaly_score": "double", "vote_iso": "int"}
+
+
+class _Preparation(NamedTuple):
+    """How the features of a refit were derived, capped and scaled."""
+
+    settings: Settings
+    bounds: CapBounds
+    scaler: Scaler
+
+    @classmethod
+    def from_json(cls, text: str) -> "_Preparation":
+        saved = json.loads(text)
+        settings = Settings.from_json(saved.get("settings", WHOLE_ESTATE.to_json()))
+        return cls(settings, CapBounds(saved["bounds"]), Scaler(saved["scaler"]))
+
+    def to_json(self) -> str:
+        figures = {"bounds": self.bounds.meters, "scaler": self.scaler.ranges}
+        return json.dumps({"settings": self.settings.to_json(), **figures})
 
 
 def refit_monthly(
@@ -29,22 +56,23 @@ def refit_monthly(
     Returns those months' rows, each scored by its own month's forest. A month's model is one
     partition, complete with its cut-off, bounds and scaler, and a refit leaves the others alone.
     """
-    prepared = prepare_model_input(readings, settings)
+    spark, prepared = readings.sparkSession, prepare_model_input(readings, settings)
     dated = prepared.vectors("ts").frame.where("ts IS NOT NULL")
     dated = dated.withColumn("month_start", month_start())
     if months is not None:
         dated = dated.where(F.col("month_start").isin(list(months)))
     forests = GroupForests.fit_and_score(dated, ["month_start"], settings)
-    figures = json.dumps({"bounds": prepared.bounds.meters, "scaler": prepared.scaler.ranges})
+    preparation = _Preparation(settings, prepared.bounds, prepared.scaler).to_json()
     (
         forests.trees.join(forests.cutoffs, "month_start")
-        .repartition(readings.sparkSession.sparkContext.defaultParallelism, "month_start")
-        .withColumn("preparation", F.lit(figures))
+        .repartition(spark.sparkContext.defaultParallelism, "month_start")
+        .withColumn("preparation", F.lit(preparation))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_start")
         .parquet(model_path)
     )
+    write_text(spark, f"{model_path}/{_LAST_PREPARATION}", preparation)
     release(prepared.features, forests.trees)
     return forests.scored
 
@@ -53,12 +81,51 @@ def load_month(
     spark: SparkSession, model_path: str, month: date
 ) -> tuple[CapBounds, Scaler, IsolationForest]:
     """What :func:`refit_monthly` saved for the month that starts on ``month``."""
-    trees = spark.read.parquet(model_path).where(F.col("month_start") == month).toArrow()
+    trees = _saved_trees(spark, model_path).where(F.col("month_start") == month).toArrow()
     if not len(trees):
         raise UnusableModelsError(f"There is no forest for {month:%Y-%m} in {model_path}.")
-    figures = json.loads(trees["preparation"][0].as_py())
+    _, bounds, scaler = _Preparation.from_json(trees["preparation"][0].as_py())
     forest = IsolationForest(trees.select(["tree_id", *NODE_FIELDS]), trees["cutoff"][0].as_py())
-    return CapBounds(figures["bounds"]), Scaler(figures["scaler"]), forest
+    return bounds, scaler, forest
+
+
+def run_monthly_scoring(readings: DataFrame, model_path: str, output_folder: str) -> DataFrame:
+    """Score ``readings`` with the saved monthly forests, write ``scores`` and return that table.
+
+    A reading's ``model_month`` is its own month if that has a forest, and otherwise the latest one
+    that has. Its features follow that month's bounds and scaler. Without any forest, the month and
+    the verdicts are null.
+    """
+    spark = readings.sparkSession
+    last_preparation = read_text(spark, f"{model_path}/{_LAST_PREPARATION}")
+    if not last_preparation:
+        raise UnusableModelsError(f"There are no monthly models in {model_path}.")
+    saved = _saved_trees(spark, model_path).withColumnRenamed("month_start", "model_month")
+    # Months that were fitted together share their preparation, and so one pass over the readings.
+    refits = dict(saved.groupBy("preparation").agg(F.collect_set("model_month")).collect())
+    months = [month for fitted in refits.values() for month in fitted]
+    latest = F.lit(max(months, default=None)).cast("date")
+    model_month = F.when(month_start().isin(months), month_start()).otherwise(latest)
+
+    def scored_by(preparation: _Preparation, fitted: list[date]) -> DataFrame:
+        vectors = vectors_to_score(readings, *preparation).withColumn("model_month", model_month)
+        if fitted:
+            own = materialize(vectors.where(F.col("model_month").isin(fitted)))
+            release(vectors)
+            rows = GroupForests.score(own, ["model_month"], saved.drop("preparation"))
+        else:
+            nulls = {name: F.lit(None).cast(kind) for name, kind in _VERDICT_TYPES.items()}
+            rows = vectors.drop("features").withColumns(nulls)
+        return rows.withColumn("alert", is_alert(preparation.settings).cast("int"))
+
+    parts = (
+        scored_by(_Preparation.from_json(text), fitted)
+        for text, fitted in (refits or {last_preparation: []}).items()
+    )
+    scored = reduce(DataFrame.unionByName, parts)
+    written = write_table(scored, f"{output_folder}/scores")
+    release(scored)
+    return written
 
 
 def score_per_building(readings: DataFrame, settings: Settings = WHOLE_ESTATE) -> DataFrame:
@@ -68,3 +135,8 @@ def score_per_building(readings: DataFrame, settings: Settings = WHOLE_ESTATE) -
     forests = GroupForests.fit_and_score(identified, ["building_id"], settings)
     release(prepared.features, forests.trees)
     return forests.scored
+
+
+def _saved_trees(spark: SparkSession, model_path: str) -> DataFrame:
+    schema = f"{TREE_SCHEMA}, cutoff double, preparation string, month_start date"
+    return read_if_written(spark, model_path, schema)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from meterwatch.detectors.ensemble import fit_reusable_detectors
+from meterwatch.operators.cleaning import CapBounds
 from meterwatch.operators.features import add_model_features
-from meterwatch.plans.models import FittedModels
+from meterwatch.operators.scaling import Scaler
+from meterwatch.plans.models import FittedModels, require_same_features
 from meterwatch.plans.preparation import clean_as_series, prepare_model_input
 from meterwatch.reports.anomalies import is_alert
 from meterwatch.runtime import release
@@ -26,20 +28,27 @@ def train_models(
     return models
 
 
-def score_readings(readings: DataFrame, models: FittedModels) -> DataFrame:
-    """Score every reading, of known buildings or new ones, with nothing refitted.
-
-    Gaps and baselines come from ``readings`` alone; caps, scaling and cut-offs from the models.
-    """
-    models.require_same_features(readings)
+def vectors_to_score(
+    readings: DataFrame, settings: Settings, bounds: CapBounds, scaler: Scaler
+) -> DataFrame:
+    """Each reading's identity, electricity and deviation, and its ``features`` by saved figures."""
+    require_same_features(scaler, readings)
     known = readings.select(present(readings, [*IDENTITY, *MEASURES]))
-    cleaned, series, _ = clean_as_series(known, models.settings, models.bounds)
-    vectors = add_model_features(cleaned, series, models.settings).select(
+    cleaned, series, _ = clean_as_series(known, settings, bounds)
+    return add_model_features(cleaned, series, settings).select(
         *present(cleaned, IDENTITY),
         "electricity",
         "electricity_dev",
-        models.scaler.vector().alias("features"),
+        scaler.vector().alias("features"),
     )
+
+
+def score_readings(readings: DataFrame, models: FittedModels) -> DataFrame:
+    """Score every reading, of known buildings or new ones, with nothing refitted.
+
+    Gaps and baselines come from ``readings`` alone; caps, scaling and cut-offs from the models.
+    """
+    vectors = vectors_to_score(readings, models.settings, models.bounds, models.scaler)
     scored = models.covariance.add_distance(models.forest.add_score(vectors)).drop("features")
     voted = models.covariance.add_vote(models.forest.add_vote(scored))
     return voted.withColumn("alert", is_alert(models.settings).cast("int"))

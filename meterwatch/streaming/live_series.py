@@ -1,30 +1,29 @@
-"""Rolling baselines and anomaly scores on a live feed that arrives in ``row_id`` order.
+"""Rolling baselines and anomaly scores on a feed that brings each building in ``row_id`` order.
 
 A stateful per-key operator would send all of a busy building's rows to one task. Instead, the last
 rows of each building are kept in a table, put in front of the next batch, and the batch operators
 do the rest. So a busy building is split like any long series, and the live features come from the
-very code that the models were trained with.
+very code that the models were trained with. A batch reads and writes only its own buildings.
 """
 
-import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from meterwatch.operators.audits import flag_late
 from meterwatch.operators.cleaning import fill_gaps
 from meterwatch.operators.features import add_model_features, add_rolling_baselines
+from meterwatch.operators.groups import attach_figures
 from meterwatch.operators.series import ARRIVAL_ORDER, BY_BUILDING, Series
-from meterwatch.plans.models import FittedModels
+from meterwatch.plans.models import FittedModels, require_same_features
 from meterwatch.reports.anomalies import is_alert
 from meterwatch.runtime import materialize, release, run_together
 from meterwatch.schema import HAS_KEY, MEASURES, present
 from meterwatch.settings import DEFAULTS, Settings
-from meterwatch.sources.files import read_text, write_text
-from meterwatch.sources.tables import read_if_written, without_redeliveries, write_table
+from meterwatch.sources.keyed_table import BY_BUILDING_HASH, KeyedTable
+from meterwatch.sources.tables import without_redeliveries
 from meterwatch.streaming.batches import append_batch, for_each_batch, read_appended
 
 _READING = "row_id bigint, ts timestamp_ntz, building_id string, electricity double"
@@ -57,7 +56,7 @@ def read_deviations(spark: SparkSession, folder: str) -> DataFrame:
 def score_feed(feed: DataFrame, model_folder: str, folder: str) -> DataStreamWriter:
     """Score each accepted reading with the saved forest, into ``scores`` and ``alerts``."""
     models = FittedModels.load(feed.sparkSession, model_folder)
-    models.require_same_features(feed)
+    require_same_features(models.scaler, feed)
     settings = models.settings
 
     def emit(filled: DataFrame, series: Series, batch: int) -> None:
@@ -83,64 +82,63 @@ def _follow_buildings(
     """Per batch: set aside what cannot extend a series, fill gaps forward, and call ``emit``.
 
     Rows go to ``quarantine`` if they have no key, are earlier than a reading of their building that
-    came before, or have a ``row_id`` that the feed has already passed.
+    came before, or have a ``row_id`` that their building has already passed.
     """
+    readings = feed.select("row_id", "ts", "building_id", *measures)
+    recent = readings.drop("building_id")
+    state = f"building_id string, last_id bigint, recent array<{recent.schema.simpleString()}>"
 
     def process(arrived: DataFrame, batch: int) -> None:
-        carried = _CarriedState(arrived.sparkSession, f"{folder}/carried", batch)
-        passed = carried.last_row_id()
-        new = without_redeliveries(arrived).withColumns(
-            {"is_new": F.lit(True), "problem": _problem(passed)}
+        spark = arrived.sparkSession
+        carried = KeyedTable(spark, f"{folder}/carried", state, BY_BUILDING, BY_BUILDING_HASH)
+        carried.undo(batch)
+        new = materialize(without_redeliveries(arrived))
+        buildings = materialize(_carried_for(new, carried))
+        judged = attach_figures(new.where(HAS_KEY), buildings.drop("recent"), BY_BUILDING).selectExpr(
+            *new.columns, "true AS is_new", "if(row_id <= last_id, 'already_passed', NULL) AS problem"
         )
-        kept = carried.rows(arrived.schema).withColumn("is_new", F.lit(False))
-        rows = materialize(new.unionByName(kept, allowMissingColumns=True))
-        count, last_id = rows.agg(F.count("*"), F.greatest(F.max("row_id"), F.lit(passed))).first()
+        keyless = new.where(f"NOT ({HAS_KEY})").selectExpr("*", "true", "'no_key'")
+        kept = buildings.selectExpr("building_id", "inline(recent)", "false AS is_new")
+        rows = materialize(judged.union(keyless).unionByName(kept, allowMissingColumns=True))
 
         candidates = rows.where("problem IS NULL").drop("problem")
-        series = Series.plan(candidates, BY_BUILDING, ARRIVAL_ORDER, count)
+        series = Series.plan(candidates, BY_BUILDING, ARRIVAL_ORDER)
         checked = series.between_steps(flag_late(candidates, series))
         accepted = checked.where("NOT is_late").drop("is_late")
         filled = materialize(fill_gaps(accepted, series, measures, backward=False))
         late = checked.where("is_late").drop("is_late").withColumn("problem", F.lit("late"))
         set_aside = rows.where("problem IS NOT NULL").unionByName(late).drop("is_new")
+        to_carry = (
+            _last_rows(filled, series, settings)
+            .groupBy("building_id")
+            .agg(F.max("row_id"), F.collect_list(F.struct(*recent.columns)))
+            .toDF("building_id", "last_id", "recent")
+        )
         run_together(
-            arrived.sparkSession,
+            spark,
             lambda: emit(filled, series, batch),
             lambda: append_batch(set_aside.hint("rebalance"), f"{folder}/quarantine", batch),
-            lambda: carried.save(_last_rows(filled.drop("is_new"), settings), last_id),
+            lambda: carried.upsert(to_carry, batch),
         )
-        release(rows, checked, filled)
-
-    return for_each_batch(feed.select("row_id", "ts", "building_id", *measures), folder, process)
-
-
-class _CarriedState:
-    """What one batch leaves for the next: each building's last rows, and the feed's last id.
-
-    It alternates between two folders: a batch never overwrites what it reads, and can be replayed.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, batch: int):
-        self.spark = spark
-        self.before, self.after = (f"{folder}/{number % 2}" for number in (batch - 1, batch))
+        release(new, buildings, rows, checked, filled)
 
-    def rows(self, schema: StructType) -> DataFrame:
-        return read_if_written(self.spark, f"{self.before}/rows", schema)
+    return for_each_batch(readings, folder, process)
 
-    def last_row_id(self) -> int | None:
-        return json.loads(read_text(self.spark, f"{self.before}/last_row_id.json") or "null")
 
-    def save(self, rows: DataFrame, last_row_id: int | None) -> None:
-        write_table(rows, f"{self.after}/rows")
-        write_text(self.spark, f"{self.after}/last_row_id.json", json.dumps(last_row_id))
+def _carried_for(new: DataFrame, carried: KeyedTable) -> DataFrame:
+    """Each building of a batch, with what earlier batches left for it, if anything."""
+    buildings = new.where(HAS_KEY).select("building_id").distinct()
+    buckets = buildings.selectExpr(f"collect_set({BY_BUILDING_HASH})").first()[0]
+    return buildings.join(carried.read(buckets), "building_id", "left")
 
 
-def _problem(passed: int | None) -> Column:
-    is_passed = F.col("row_id") <= F.lit(passed)
-    return F.when(is_passed, "already_passed").when(~F.expr(HAS_KEY), "no_key")
+def _last_rows(filled: DataFrame, series: Series, settings: Settings) -> DataFrame:
+    """A frame's worth of each building's latest rows. A busy building is first thinned in slices."""
 
+    def latest(rows: DataFrame, group: str) -> DataFrame:
+        back = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY row_id DESC)")
+        return rows.withColumn("back", back).where(f"back <= {settings.window_rows}").drop("back")
 
-def _last_rows(filled: DataFrame, settings: Settings) -> DataFrame:
-    """A frame's worth of each building's latest rows, picked in each task before the shuffle."""
-    back = F.expr("row_number() OVER (PARTITION BY building_id ORDER BY row_id DESC)")
-    return filled.withColumn("back", back).where(f"back <= {settings.window_rows}").drop("back")
+    if series.cuts:
+        filled = latest(filled, f"building_id, pmod(xxhash64(row_id), {series.tasks})")
+    return latest(filled, "building_id")
