@@ -4,12 +4,15 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterwatch.reports.advice import action_list
 from meterwatch.reports.agreement import flag_correlations, vote_counts
-from meterwatch.reports.anomalies import type_counts
-from meterwatch.reports.buildings import building_summary
-from meterwatch.reports.costs import normal_baseline, total_cost
+from meterwatch.reports.anomalies import anomaly_type, is_alert, type_counts
+from meterwatch.reports.buildings import building_summary, buildings_to_inspect
+from meterwatch.reports.costs import normal_baseline, priced_anomalies, total_cost
+from meterwatch.reports.diagnosis import diagnose_buildings
+from meterwatch.reports.fitness import assess_run
 from meterwatch.reports.patterns import (
     anomalies_by_month,
     busiest_hours,
@@ -19,7 +22,7 @@ from meterwatch.reports.patterns import (
 )
 from meterwatch.reports.tally import tally
 from meterwatch.runtime import run_together
-from meterwatch.schema import VOTES, present
+from meterwatch.schema import IDENTITY, VOTES, present
 from meterwatch.settings import DEFAULTS, Settings
 from meterwatch.sources.csv_export import read_csv, write_csv
 from meterwatch.sources.tables import write_table
@@ -92,6 +95,35 @@ def write_reports(
     return dict(zip(reports, written))
 
 
+def write_findings(labelled: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
+    """Write the work lists: ``inspection_list``, ``alerts``, and ``anomalies`` with type and cost."""
+    shown = [*present(labelled, IDENTITY), "electricity", "electricity_dev", "isolation_score"]
+    alerts = labelled.where(is_alert(settings)).select(*shown, "is_anomaly")
+
+    def write_anomalies() -> None:
+        priced = priced_anomalies(labelled, normal_baseline(labelled), settings, shown)
+        kind = anomaly_type(F.col("electricity_dev"), settings)
+        write_table(priced.withColumn("anomaly_type", kind), f"{folder}/anomalies")
+
+    run_together(
+        labelled.sparkSession,
+        write_anomalies,
+        lambda: write_table(alerts, f"{folder}/alerts"),
+        lambda: write_table(buildings_to_inspect(labelled, settings), f"{folder}/inspection_list"),
+    )
+
+
+def write_assessment(
+    labelled: DataFrame, folder: str, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """Write and return ``fitness`` and ``diagnosis``; the latter is empty without building ids."""
+    fitness = assess_run(labelled, tally(labelled, settings), settings)
+    if "building_id" not in labelled.columns:
+        labelled = labelled.withColumn("building_id", F.lit(None).cast("string"))
+    diagnosis = write_table(diagnose_buildings(labelled), f"{folder}/diagnosis")
+    return write_table(fitness, f"{folder}/fitness"), diagnosis
+
+
 def control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
     """A row count and a sum per report, against which a copy of the results can be checked."""
     totals = [
