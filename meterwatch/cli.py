@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -10,21 +11,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterwatch.plans.detection import Loader, run_detection
+from meterwatch.plans.fault_trial import run_fault_trial
 from meterwatch.plans.models import UnusableModelsError
-from meterwatch.plans.publishing import read_building_summary
+from meterwatch.plans.publishing import read_building_summary, write_assessment
+from meterwatch.plans.refitting import refit_monthly, run_monthly_scoring
 from meterwatch.plans.scoring import run_scoring, train_models
-from meterwatch.reports.diagnosis import diagnose_buildings
-from meterwatch.reports.fitness import assess_run
-from meterwatch.reports.tally import tally
-from meterwatch.runtime import build_session
+from meterwatch.runtime import build_session, release
 from meterwatch.schema import READINGS_SCHEMA, MissingColumnError
 from meterwatch.settings import Settings
-from meterwatch.sources.csv_export import load_keyed_export
+from meterwatch.sources.csv_export import RowIdError, load_keyed_export
 from meterwatch.sources.drop_folder import load_delivered_columns, validate_drop_folder
+from meterwatch.sources.extra_columns import load_with_extra_columns
 from meterwatch.sources.files import read_text
 from meterwatch.sources.meter_files import load_meter_files
-from meterwatch.sources.tables import write_table
-from meterwatch.streaming.batches import few_listing_tasks, process_available, read_feed
+from meterwatch.streaming.batches import process_available, read_feed
 from meterwatch.streaming.ingest import ingest_drop_folder
 from meterwatch.streaming.live_series import score_feed
 
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.run(build_session(f"meterwatch {arguments.job}"), arguments)
-    except (FileNotFoundError, MissingColumnError, UnusableModelsError) as error:
+    except (FileNotFoundError, MissingColumnError, RowIdError, UnusableModelsError) as error:
         raise SystemExit(f"meterwatch: {error}") from None
 
 
@@ -49,6 +49,11 @@ def load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _loader(arguments)(spark, arguments.input, arguments.output)
 
 
+def load_extras(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load CSV exports, and type and fill their further numeric columns too."""
+    load_with_extra_columns(spark, arguments.input, arguments.output, arguments.time_formats)
+
+
 def detect(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Find anomalies in CSV readings; write predictions, reports and models."""
     results = f"{arguments.output}/results"
@@ -68,10 +73,9 @@ def assess(spark: SparkSession, arguments: argparse.Namespace) -> None:
     results = f"{arguments.output}/results"
     labelled = spark.read.parquet(f"{results}/labelled")
     settings = Settings.from_json(read_text(spark, f"{arguments.output}/models/settings.json"))
-    verdicts = assess_run(labelled, tally(labelled, settings), settings)
-    write_table(verdicts, f"{results}/fitness").drop("measure").show(truncate=False)
-    if "building_id" in labelled.columns:
-        write_table(diagnose_buildings(labelled), f"{results}/diagnosis").show(truncate=40)
+    fitness, diagnosis = write_assessment(labelled, results, settings)
+    fitness.drop("measure").show(truncate=False)
+    diagnosis.show(truncate=40)
 
 
 def train(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -84,10 +88,27 @@ def score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_scoring(spark.read.parquet(arguments.input), arguments.models, arguments.output)
 
 
+def refit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Fit and save a forest per month of a Parquet readings table."""
+    readings = spark.read.parquet(arguments.input)
+    release(refit_monthly(readings, arguments.models, _settings(arguments), arguments.months))
+
+
+def score_monthly(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Score a Parquet readings table with saved monthly forests."""
+    run_monthly_scoring(spark.read.parquet(arguments.input), arguments.models, arguments.output)
+
+
+def trial(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Plant faults in a copy of a Parquet readings table, and report how many are found."""
+    readings = spark.read.parquet(arguments.input)
+    run_fault_trial(readings, arguments.output, _settings(arguments)).show()
+
+
 def watch_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load each CSV export that arrives in a drop folder."""
-    with few_listing_tasks(spark):
-        _stream(ingest_drop_folder(spark, arguments.input, arguments.output), arguments)
+    writer = ingest_drop_folder(spark, arguments.input, arguments.output, arguments.time_formats)
+    _stream(writer, arguments)
 
 
 def watch_feed(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -104,11 +125,12 @@ def _stream(writer: DataStreamWriter, arguments: argparse.Namespace) -> None:
 
 
 def _loader(arguments: argparse.Namespace) -> Loader:
-    return {
+    loader = {
         "exports": load_delivered_columns,
-        "keyed": partial(load_keyed_export, time_format=arguments.time_format),
+        "keyed": load_keyed_export,
         "meter-files": load_meter_files,
     }[arguments.layout]
+    return partial(loader, time_formats=arguments.time_formats)
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
@@ -121,14 +143,28 @@ def _settings(arguments: argparse.Namespace) -> Settings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    csv, analysis, trigger = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    csv, times, analysis, months, trigger = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     csv.add_argument(
         "--layout",
         choices=["exports", "keyed", "meter-files"],
         default="exports",
         help="a header per file (default); one header with a row_id; or a wide file per meter",
     )
-    csv.add_argument("--time-format", help="Spark datetime pattern of a keyed export's times")
+    times.add_argument(
+        "--time-format",
+        dest="time_formats",
+        action="append",
+        default=[],
+        help="also read times that are 'fractional', 'month_first' or of a Spark datetime pattern",
+    )
+    months.add_argument(
+        "--months",
+        nargs="+",
+        type=lambda month: date.fromisoformat(f"{month}-01"),
+        help="only these, such as 2025-03",
+    )
     analysis.add_argument("--settings", type=Path, help="JSON file with analysis settings")
     analysis.add_argument("--buildings", nargs="+", help="these instead of the five best covered")
     analysis.add_argument(
@@ -143,12 +179,16 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
     for run, paths, options in [
         (validate, "input output", []),
-        (load, "input output", [csv]),
-        (detect, "input output", [csv, analysis]),
+        (load, "input output", [csv, times]),
+        (load_extras, "input output", [times]),
+        (detect, "input output", [csv, times, analysis]),
         (assess, "output", []),
         (train, "input models", [analysis]),
         (score, "input models output", []),
-        (watch_folder, "input output", [trigger]),
+        (refit, "input models", [analysis, months]),
+        (score_monthly, "input models output", []),
+        (trial, "input output", [analysis]),
+        (watch_folder, "input output", [times, trigger]),
         (watch_feed, "input models output", [trigger]),
     ]:
         name = run.__name__.replace("_", "-")

@@ -25,6 +25,27 @@ def parse_logged_time(text: Column) -> Column:
     return F.when(trimmed.rlike(_LOGGED_TIME), year_first.try_cast("timestamp_ntz"))
 
 
+def parse_further_time(text: Column, time_format: str) -> Column:
+    """``text`` as a time in a format that a caller vouches for, else null.
+
+    The format is ``fractional`` (a logged time with up to six decimals on its seconds),
+    ``month_first`` (``04/27/2024 9:00``), or any Spark datetime pattern.
+    """
+    trimmed = F.trim(text)
+    if time_format == "fractional":
+        pattern = r"\A([^:]*:[0-9]{2}:[0-9]{2})\.([0-9]{1,6})\z"
+        micros = F.rpad(F.regexp_extract(trimmed, pattern, 2), 6, "0").cast("int")
+        whole = parse_logged_time(F.regexp_extract(trimmed, pattern, 1))
+        return F.timestamp_add("MICROSECOND", micros, whole)
+    if time_format == "month_first":
+        pattern = r"\A([0-9]{1,2})/([0-9]{1,2})/"
+        day_first = F.regexp_replace(trimmed, pattern, "$2/$1/")
+        return F.when(trimmed.rlike(pattern), parse_logged_time(day_first))
+    # Of Spark's pattern parsers, only this one neither fails on junk nor consults a time zone.
+    options = {"timestampNTZFormat": time_format, "sep": "\x01"}
+    return F.from_csv(trimmed, "ts timestamp_ntz", options)["ts"]
+
+
 def hour_of_day() -> Column:
     """The hour of ``ts``, or 0 for a null time."""
     return F.expr("coalesce(hour(ts), 0)")

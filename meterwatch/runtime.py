@@ -1,6 +1,8 @@
 """How jobs use the cluster: shared storage, task counts, size limits and concurrent actions."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -59,7 +61,7 @@ def task_count(spark: SparkSession, rows: int, weight: int = 1) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session falls back to a temporary folder when the setting is absent.
+    Without the setting, only a local session goes on, in a temporary folder that ends with it.
     """
     context = spark.sparkContext
     if folder := context.getCheckpointDir():
@@ -67,7 +69,10 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="meterwatch-"))
+    if not configured:
+        configured = temporary = tempfile.mkdtemp(prefix="meterwatch-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 

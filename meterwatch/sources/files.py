@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -41,12 +40,10 @@ def folder_prefix(spark: SparkSession, path: str) -> str:
     return folder.toString().rstrip("/") + "/"
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """All files at or below ``path``, relative to its folder; unlike a scan, empty ones too."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    _, folder = _locate(spark, folder_prefix(spark, path))
-    start = len(folder.toUri().getPath().rstrip("/")) + 1
-    return [unquote(urlsplit(uri).path)[start:] for uri in reader.load(path).inputFiles()]
+def name_and_length(spark: SparkSession, path: str) -> tuple[str, int]:
+    """The name of the file at ``path``, and its size in bytes."""
+    status = _status(spark, path)
+    return status.getPath().getName(), status.getLen()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

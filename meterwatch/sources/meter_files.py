@@ -1,74 +1,84 @@
 """Wide exports: a file per meter, with a line per hour and a column per building."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch.functions.numbers import parse_number
-from meterwatch.functions.times import parse_logged_time
-from meterwatch.runtime import release, run_together
+from meterwatch.runtime import release
 from meterwatch.schema import METERS
 from meterwatch.sources.files import folder_prefix
-from meterwatch.sources.tables import write_table
-from meterwatch.sources.text_lines import numbered_lines, read_files
+from meterwatch.sources.intake import with_times, write_intake
+from meterwatch.sources.listing import list_files
+from meterwatch.sources.text_lines import numbered_lines
+from meterwatch.sources.workspace import Workspace
 
 METER_FROM_FILE_NAME = r"([^/]+)\.csv\z"
 
 
 def read_meter_lines(
-    spark: SparkSession, folder: str, meter_pattern: str = METER_FROM_FILE_NAME
+    spark: SparkSession,
+    folder: str,
+    meter_pattern: str = METER_FROM_FILE_NAME,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """The data lines of the six meters' files at any depth, with ``ts`` and ``buildings``.
+    """The data lines of the six meters' files at any depth, with their times and ``buildings``.
 
     The first group of ``meter_pattern`` finds the meter in a file's path within the folder.
     """
-    prefix = folder_prefix(spark, folder)
-    meter = F.regexp_extract(F.expr(f"substring(path, {len(prefix) + 1})"), meter_pattern, 1)
-    files = read_files(spark, folder, recursiveFileLookup="true").where(meter.isin(*METERS))
+    meter = F.regexp_extract("file_path", meter_pattern, 1)
+    files = list_files(spark, folder).where(meter.isin(*METERS))
 
     def describe(per_file: DataFrame) -> DataFrame:
         return per_file.withColumns({"meter": meter, "buildings": F.split("header", ",")})
 
-    lines = numbered_lines(files, prefix, describe).where("NOT is_header")
-    return lines.withColumn("ts", parse_logged_time(F.substring_index("line", ",", 1)))
+    lines = numbered_lines(files, folder_prefix(spark, folder), describe).where("NOT is_header")
+    return with_times(lines, F.substring_index("line", ",", 1), time_formats)
 
 
-def pivot_meters(lines: DataFrame) -> DataFrame:
-    """A row per building and time, with a column per meter.
+def load_meter_files(
+    spark: SparkSession,
+    folder: str,
+    output_folder: str,
+    meter_pattern: str = METER_FROM_FILE_NAME,
+    time_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Write and return ``readings``: a row per building and time, with a column per meter.
 
     Of several values for one cell, the last delivered wins: by file path, then line, then column.
+    Lines whose time cannot be read go to ``quarantine``.
     """
+    lines = read_meter_lines(spark, folder, meter_pattern, time_formats)
+    with Workspace(spark, "meter-files") as workspace:
+        parsed = workspace.table(_pivot_with_notes(lines))
+        release(lines)
+        readings = parsed.where("time_format IS NULL").select("building_id", "ts", *METERS)
+        return write_intake(parsed, readings, output_folder)
+
+
+def _pivot_with_notes(lines: DataFrame) -> DataFrame:
+    """The readings and, so that one pass suffices, a row for each line with an odd time."""
+    note = (
+        "struct(file_path, line_no, line, time_text, time_format, "
+        "if(ts IS NULL, 'unreadable_time', NULL) AS problem)"
+    )
     cells = (
-        lines.where("ts IS NOT NULL")
-        .selectExpr("*", "posexplode(split(line, ',')) AS (place, cell)")
-        .where("place > 0 AND place < size(buildings)")
+        lines.selectExpr("*", "posexplode(split(line, ',')) AS (place, cell)")
+        .where("if(place = 0, time_format IS NOT NULL, ts IS NOT NULL AND place < size(buildings))")
         .select(
             "ts",
             "meter",
             F.expr("buildings[place] AS building_id"),
             F.expr("struct(file_path, line_no, place) AS delivered"),
+            F.expr(f"if(place = 0, {note}, NULL) AS note"),
             parse_number(F.col("cell")).alias("value"),
         )
-        .where("value IS NOT NULL")
+        .where("note IS NOT NULL OR value IS NOT NULL")
     )
     latest = [
         F.expr(f"max_by(value, delivered) FILTER (WHERE meter = '{meter}') AS {meter}")
         for meter in METERS
     ]
-    return cells.groupBy("ts", "building_id").agg(*latest).select("building_id", "ts", *METERS)
-
-
-def load_meter_files(
-    spark: SparkSession, folder: str, output_folder: str, meter_pattern: str = METER_FROM_FILE_NAME
-) -> DataFrame:
-    """Write ``readings`` and ``quarantine/lines`` in ``output_folder``, and return the readings."""
-    lines = read_meter_lines(spark, folder, meter_pattern)
-    unreadable = lines.where("ts IS NULL").selectExpr(
-        "file_path", "line_no", "'unreadable_time' AS problem", "line"
-    )
-    readings, _ = run_together(
-        spark,
-        lambda: write_table(pivot_meters(lines), f"{output_folder}/readings"),
-        lambda: write_table(unreadable.hint("rebalance"), f"{output_folder}/quarantine/lines"),
-    )
-    release(lines)
-    return readings
+    pivoted = cells.groupBy("ts", "building_id", "note").agg(*latest)
+    return pivoted.select("building_id", "ts", *METERS, "note.*")

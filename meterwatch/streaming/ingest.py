@@ -1,51 +1,50 @@
-"""Watch a drop folder and load each CSV export that arrives, exactly once."""
+"""Watch a drop folder and load each CSV export that arrives, exactly once.
+
+Spark's file stream passes over some names, and remembers all paths in one process. So each
+micro-batch lists the folder itself, and takes the files that the table ``loaded_files`` lacks.
+"""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterwatch.runtime import release, run_together
+from meterwatch.runtime import materialize, release
 from meterwatch.schema import MEASURES
-from meterwatch.sources.drop_folder import (
-    LISTING_OPTIONS,
-    rejected_lines,
-    split_lines,
-    typed_readings,
-)
+from meterwatch.sources.drop_folder import list_exports, load_lines, split_lines
 from meterwatch.sources.files import folder_prefix
-from meterwatch.sources.text_lines import FILE_SCHEMA, with_small_contents
+from meterwatch.sources.tables import read_if_written
 from meterwatch.streaming.batches import append_batch, for_each_batch, read_appended
 
 _LOADED_SCHEMA = (
     "file_path string, line_no bigint, ts timestamp_ntz, building_id string, "
     f"{', '.join(f'{name} double' for name in MEASURES)}, extras map<string, string>"
 )
-# By default Spark ignores a file that is a week older than the newest one that it has seen.
-_ANY_AGE = "36500d"
 
 
 def ingest_drop_folder(
-    spark: SparkSession, drop_folder: str, output_folder: str, files_per_batch: int = 1_000
+    spark: SparkSession, drop_folder: str, output_folder: str, time_formats: Sequence[str] = ()
 ) -> DataStreamWriter:
-    """Append to ``readings`` and ``quarantine/lines``, by the rules of the batch loader."""
-    prefix = folder_prefix(spark, drop_folder)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(FILE_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, **LISTING_OPTIONS)
-        .load(drop_folder)
-    )
-
-    def load(arrived: DataFrame, batch: int) -> None:
-        lines = split_lines(arrived, prefix)
-        rejects = rejected_lines(lines).hint("rebalance")
-        run_together(
-            arrived.sparkSession,
-            lambda: append_batch(typed_readings(lines), f"{output_folder}/readings", batch),
-            lambda: append_batch(rejects, f"{output_folder}/quarantine/lines", batch),
-        )
-        release(lines)
-
-    return for_each_batch(with_small_contents(files), output_folder, load)
+    """Append to ``readings`` and ``quarantine``, by the rules of the batch loader.
+
+    The folder is looked at once a minute, unless the returned writer is given another trigger.
+    """
+    prefix, register = folder_prefix(spark, drop_folder), f"{output_folder}/loaded_files"
+
+    def load(tick: DataFrame, batch: int) -> None:
+        listed = list_exports(tick.sparkSession, drop_folder)
+        known = read_if_written(tick.sparkSession, register, "file_path string, batch bigint")
+        # A replayed batch takes its own files again, and replaces what it wrote.
+        arrived = materialize(listed.join(known.where(f"batch < {batch}"), "file_path", "left_anti"))
+        if not arrived.isEmpty():
+            append = partial(append_batch, batch=batch)
+            append(arrived.select("file_path"), register)
+            load_lines(split_lines(arrived, prefix), output_folder, time_formats, append)
+        release(listed, arrived)
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks.load(), output_folder, load).trigger(processingTime="1 minute")
 
 
 def read_ingested(spark: SparkSession, output_folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import csv
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from meterwatch.cli import main
 from meterwatch.operators.selection import select_buildings
+from meterwatch.plans import detection
 from meterwatch.plans.detection import detect
 from meterwatch.plans.models import FittedModels, UnusableModelsError
 from meterwatch.plans.preparation import prepare_model_input
 from meterwatch.plans.publishing import CONTROL_COLUMNS, read_building_summary
-from meterwatch.plans.refitting import load_month, refit_monthly
+from meterwatch.plans.refitting import load_month, refit_monthly, run_monthly_scoring
 from meterwatch.plans.scoring import score_readings
 from meterwatch.schema import MEASURES, VOTES, MissingColumnError
 from meterwatch.settings import DEFAULTS, WHOLE_ESTATE
@@ -60,6 +62,31 @@ def test_a_run_writes_all_its_results(spark, estate_run, capsys):
     assert is_complete(spark, f"{estate_run}/results")
 
 
+def test_the_work_lists_agree_with_the_verdicts_and_the_reports(spark, estate_run):
+    def result(name):
+        return spark.read.parquet(f"{estate_run}/results/{name}").toArrow().to_pandas()
+
+    rows, anomalies = result("labelled"), result("anomalies")
+    assert set(anomalies["row_id"]) == set(rows["row_id"][rows["is_anomaly"] == 1])
+    assert set(result("alerts")["row_id"]) == set(rows["row_id"][rows["isolation_score"] > 0.6])
+    rates = rows.groupby("building_id")["is_anomaly"].mean()
+    assert set(result("inspection_list")["building_id"]) == set(rates.index[rates > 0.1])
+    assert anomalies["cost"].sum() == pytest.approx(result("excess_cost")["cost"][0])
+    kinds = result("anomaly_type_breakdown").query("anomaly_count > 0")
+    assert anomalies["anomaly_type"].value_counts().to_dict() == dict(kinds.to_numpy())
+
+
+def test_a_run_that_fails_midway_ends_the_same_after_a_restart(spark, estate_run, tmp_path):
+    command = ["detect", f"{estate_run.parent}/readings.csv", str(tmp_path), "--all-buildings"]
+    with patch.object(detection, "write_reports", side_effect=OSError), pytest.raises(OSError):
+        main(command)
+    assert not is_complete(spark, f"{tmp_path}/results")
+    main(command)
+    assert is_complete(spark, f"{tmp_path}/results")
+    for table in ("results/labelled", "results/excess_cost", "models/forest/nodes"):
+        assert_same_rows(*(spark.read.parquet(f"{run}/{table}") for run in (tmp_path, estate_run)))
+
+
 def test_saved_models_reproduce_the_scores_of_their_run(spark, estate_run, tmp_path):
     main(["score", f"{estate_run}/readings", f"{estate_run}/models", str(tmp_path)])
     columns = ["line_no", "isolation_score", "robust_distance", "vote_iso", "vote_robust"]
@@ -87,6 +114,8 @@ def test_a_run_without_ids_leaves_nothing_of_an_earlier_run(spark, tmp_path):
     bad_times = sum(row[1] is None for row in rows)
     assert spark.read.parquet(f"{output}/quarantine/bad_times").count() == bad_times
     assert read_building_summary(spark, f"{output}/results").count() == 5
+    main(["assess", str(output)])
+    first_files = set(output.rglob("part-*"))
 
     plant = write_export(tmp_path / "plant.csv", rows, ["timestamp", "electricity", "temperature"])
     main(["detect", plant, str(output)])
@@ -97,6 +126,7 @@ def test_a_run_without_ids_leaves_nothing_of_an_earlier_run(spark, tmp_path):
     assert len(FittedModels.load(spark, f"{output}/models").scaler.features) == 9
     assert spark.read.parquet(f"{output}/quarantine/bad_times").count() == 0
     assert read_building_summary(spark, f"{output}/results").count() == 0
+    assert not first_files & set(output.rglob("part-*"))
 
 
 def test_verdicts_depend_neither_on_partitioning_nor_on_dropped_rows(spark, set_limits):
@@ -131,12 +161,12 @@ def test_a_given_list_of_buildings_replaces_the_best_covered(spark):
 
 
 def test_refitting_one_month_leaves_the_others_alone(spark, tmp_path):
-    march, april, path = date(2024, 3, 1), date(2024, 4, 1), str(tmp_path)
+    march, april, path = date(2024, 3, 1), date(2024, 4, 1), f"{tmp_path}/models"
     later = F.expr("if(humidity > 50, ts + INTERVAL 30 DAYS, ts)")
     readings = samples.readings(spark, 400).withColumn("ts", later)
     first = by_row_id(refit_monthly(readings, path))
     april_cutoff = load_month(spark, path, april)[2].cutoff
-    refit_monthly(readings, path, replace(WHOLE_ESTATE, seed=1), months=[april])
+    second = by_row_id(refit_monthly(readings, path, replace(WHOLE_ESTATE, seed=1), months=[april]))
 
     assert load_month(spark, path, april)[2].cutoff != april_cutoff
     _, scaler, forest = load_month(spark, path, march)
@@ -144,3 +174,23 @@ def test_refitting_one_month_leaves_the_others_alone(spark, tmp_path):
     rescored = forest.add_vote(forest.add_score(features.withColumn("features", scaler.vector())))
     expected = first["anomaly_score"][first["month_start"] == march]
     np.testing.assert_array_equal(by_row_id(rescored)["anomaly_score"], expected)
+
+    readings.write.parquet(f"{tmp_path}/readings")
+    main(["score-monthly", f"{tmp_path}/readings", path, str(tmp_path)])
+    deployed = by_row_id(spark.read.parquet(f"{tmp_path}/scores"))
+    assert set(deployed["model_month"][deployed["ts"].isna()]) == {april}
+    for month, at_fitting in ((3, expected), (4, second["anomaly_score"])):
+        own = deployed["anomaly_score"][deployed["ts"].dt.month == month]
+        np.testing.assert_array_equal(own, at_fitting)
+
+
+def test_without_any_monthly_forest_the_verdicts_are_null(spark, tmp_path):
+    readings, models = samples.readings(spark, 60), f"{tmp_path}/models"
+    with pytest.raises(UnusableModelsError, match="no monthly models"):
+        run_monthly_scoring(readings, models, str(tmp_path))
+    readings.where("ts IS NULL").write.parquet(f"{tmp_path}/undated")
+    main(["refit", f"{tmp_path}/undated", models, "--all-buildings"])
+    scores = run_monthly_scoring(readings, models, str(tmp_path))
+    assert scores.select("model_month", "vote_iso", "alert").collect() == [(None,) * 3] * 60
+    with pytest.raises(UnusableModelsError, match="gas"):
+        run_monthly_scoring(readings.drop("gas"), models, str(tmp_path))

@@ -6,7 +6,8 @@ import pytest
 from meterwatch.runtime import small_table
 from meterwatch.schema import MissingColumnError
 from meterwatch.sources import drop_folder
-from meterwatch.sources.csv_export import read_keyed_export, write_csv
+from meterwatch.sources.csv_export import RowIdError, load_keyed_export, write_csv
+from meterwatch.sources.extra_columns import load_with_extra_columns
 from meterwatch.sources.meter_files import load_meter_files
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -27,6 +28,10 @@ EXPORTS = {
     "long.csv": "electricity,timestamp\n" + "".join(f"{n},2024-02-03\n\n" for n in range(300)),
     "repeats.csv": "timestamp,electricity\ntimestamp,electricity\n \n2024-02-03,1",
     "header only.csv": "\ufefftimestamp,electricity\n",
+    "_b.csv": "timestamp,electricity\n2024-02-03,1\n",
+    ".c.csv": "timestamp,electricity\n2024-02-03,2\n",
+    "_old/d.csv": "timestamp,electricity\n2024-02-03,3\n",
+    "at 05:00.csv": "timestamp,electricity\n2024-02-03,4\n",
     "blank.csv": "\n\n",
     "empty.csv": "",
     "upper.CSV": "timestamp,electricity\n2024-02-03,1\n",
@@ -36,10 +41,9 @@ EXPORTS = {
 
 
 @pytest.fixture(params=["whole files", "files in splits"])
-def any_file_size(request, set_limits, set_option):
+def any_file_size(request, set_limits):
     if request.param == "files in splits":
         set_limits(wholeFileBytes=1)
-        set_option("spark.sql.files.maxPartitionBytes", 700)
 
 
 def test_a_drop_folder_is_bound_by_each_files_own_header(spark, tmp_path, any_file_size):
@@ -73,6 +77,10 @@ def test_validation_accounts_for_every_file(spark, tmp_path):
     folder = write_files(tmp_path / "drop box", EXPORTS)
     report = drop_folder.validate_drop_folder(spark, folder, f"{tmp_path}/report")
     assert sorted(report.collect()) == [
+        (".c.csv", "ok", 1, 0, 0, 0),
+        ("_b.csv", "ok", 1, 0, 0, 0),
+        ("_old/d.csv", "skipped", 0, 0, 0, 0),
+        ("at 05:00.csv", "ok", 1, 0, 0, 0),
         ("blank.csv", "empty", 0, 0, 0, 0),
         ("copy [1] 50%+.csv", "missing_required", 1, 0, 0, 0),
         ("empty.csv", "empty", 0, 0, 0, 0),
@@ -86,6 +94,65 @@ def test_validation_accounts_for_every_file(spark, tmp_path):
     ]
 
 
+def test_a_file_that_cannot_be_read_does_not_stop_validation(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path / "in", {"_b.csv": EXPORTS["_b.csv"]})
+    listed = small_table(spark, [("_b.csv", 35), ("gone.csv", 9)], "file_path string, length long")
+    monkeypatch.setattr(drop_folder, "list_files", lambda *_: listed)
+    report = drop_folder.validate_drop_folder(spark, folder, f"{tmp_path}/report")
+    assert sorted(report.collect()) == [
+        ("_b.csv", "ok", 1, 0, 0, 0),
+        ("gone.csv", "unreadable", 0, 0, 0, 0),
+    ]
+
+
+def test_only_paths_are_shuffled(spark, tmp_path, capsys):
+    drop_folder.parse_lines(drop_folder.read_lines(spark, write_files(tmp_path, EXPORTS))).explain()
+    after_reading, reader, _ = capsys.readouterr().out.partition("MapInArrow")
+    assert reader and "Exchange" not in after_reading
+
+
+def test_further_numeric_columns_are_typed_and_filled(spark, tmp_path):
+    files = {
+        "a.csv": "timestamp,wind.speed,note\n2024-01-01,,1\n2024-01-02, 3 ,calm\nx,wind.speed\n",
+        "b.csv": "timestamp,Electricity\n2024-01-03,7\n",
+        "c.csv": "timestamp,,unused\n",
+    }
+    loaded = load_with_extra_columns(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out")
+    assert list(loaded.columns.values()) == ["Electricity_2", "unused", "wind.speed"]
+    assert loaded.readings.where("line_no = 3").first().extras == {"note": "calm"}
+    given = {"Electricity": (7, ("b.csv", 2)), "unused": (0, None), "wind.speed": (3, ("a.csv", 3))}
+    assert sorted(loaded.extra_values().collect()) == [
+        (*line, name, value, int(line != source))
+        for line in [("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 2)]
+        for name, (value, source) in given.items()
+    ]
+    plain = write_files(tmp_path / "plain", {"p.csv": "timestamp,note\n2024-01-01,x\n"})
+    without = load_with_extra_columns(spark, f"{plain}/p.csv", f"{tmp_path}/out")
+    assert without.readings.count() == 1 and without.extra_values().collect() == []
+
+
+@pytest.mark.parametrize("load", [drop_folder.load_drop_folder, load_keyed_export, load_meter_files])
+def test_further_time_formats_are_offered_in_every_layout(spark, tmp_path, load):
+    odd = {
+        " 04/27/2024 9:00": ("month_first", datetime(2024, 4, 27, 9)),
+        "2024-03-10T02:30:00.25": ("fractional", datetime(2024, 3, 10, 2, 30, 0, 250_000)),
+        "10.03.2024 02": ("dd.MM.yyyy HH", datetime(2024, 3, 10, 2)),
+        "04-27-2024": ("unreadable", None),
+        "2024-03-10 02:30.5": ("unreadable", None),
+        "": ("unreadable", None),
+    }
+    lines = "".join(f"{text},{n},1\n" for n, text in enumerate([*odd, "3/2/2024"], 2))
+    folder = write_files(tmp_path / "in", {"gas.csv": f"timestamp,row_id,electricity\n{lines}"})
+    formats = ["fractional", "month_first", "dd.MM.yyyy HH"]
+    readings = load(spark, folder, f"{tmp_path}/out", time_formats=formats)
+
+    times = {datetime(2024, 2, 3), *(ts for _, ts in odd.values())}
+    assert {row.ts for row in readings.collect()} | {None} == times
+    assert sorted(spark.read.parquet(f"{tmp_path}/out/quarantine/times").collect()) == [
+        ("gas.csv", n, text or None, *odd[text]) for n, text in enumerate(odd, 2)
+    ]
+
+
 def test_column_types_are_inferred_per_file(spark, tmp_path):
     files = {name: EXPORTS[name] for name in ("plain.csv", "copy [1] 50%+.csv", "header only.csv")}
     lines = drop_folder.read_lines(spark, write_files(tmp_path, files))
@@ -109,7 +176,7 @@ def test_the_last_delivered_cell_of_wide_files_wins(spark, tmp_path, any_file_si
     files = {
         "d1/gas.csv": "timestamp,A,B\n01-01-2025 00:00,1,2\n01-01-2025 01:00,3,\njunk,4,5\n",
         "d2/gas.csv": "timestamp,B,A,A\n2025-01-01,6,7,8\n2025-01-01,ERR,9,10,11\n",
-        "d2/water.csv": "timestamp,A\n2025-01-01 01:00, 12 \n",
+        "_c/.d/water.csv": "timestamp,A\n2025-01-01 01:00, 12 \n",
         "d2/compressed_air.csv": "timestamp,C\n2025-01-01,13\n",
     }
     loaded = load_meter_files(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out")
@@ -139,7 +206,24 @@ def test_a_keyed_export_is_typed_and_must_have_its_key(spark, tmp_path):
         "bad.csv": "electricity,timestamp\n1,03/02/2024\n",
     }
     folder = write_files(tmp_path, files)
-    rows = read_keyed_export(spark, f"{folder}/good.csv").collect()
+    rows = load_keyed_export(spark, f"{folder}/good.csv", f"{tmp_path}/out").collect()
     assert rows == [(None, 1, datetime(2024, 2, 3)), (2.5, 2, None)]
     with pytest.raises(MissingColumnError, match="row_id"):
-        read_keyed_export(spark, f"{folder}/bad.csv")
+        load_keyed_export(spark, f"{folder}/bad.csv", f"{tmp_path}/out")
+
+
+def test_broken_keyed_lines_are_quarantined_and_bad_ids_refused(spark, tmp_path):
+    header, broken = "row_id,timestamp,electricity\n", ['2,"2024-02-03,1', "3,2024-02-03,1,surplus"]
+    files = {
+        "broken.csv": header + "\n".join(["1,2024-02-03,1f", *broken]),
+        "repeated.csv": f"{header}7,2024-02-03,1\n7,2024-02-04,2\n",
+        "missing.csv": f"{header},2024-02-03,1\n",
+    }
+    folder, output = write_files(tmp_path, files), f"{tmp_path}/out"
+    loaded = load_keyed_export(spark, f"{folder}/broken.csv", output)
+    assert loaded.collect() == [(1, datetime(2024, 2, 3), None)]
+    set_aside = spark.read.parquet(f"{output}/quarantine/lines").collect()
+    assert sorted(row.line for row in set_aside) == broken
+    for fault in ("repeated", "missing"):
+        with pytest.raises(RowIdError, match=f"is {fault}"):
+            load_keyed_export(spark, f"{folder}/{fault}.csv", output)

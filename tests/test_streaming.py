@@ -86,6 +86,7 @@ def test_coverage_counts_a_repeated_row_once(spark, tmp_path):
     feed_in_turn(spark, tmp_path, [READINGS[:890], READINGS[880:] * 2], READINGS_SCHEMA, job)
     expected = coverage_by_building(small_table(spark, READINGS, READINGS_SCHEMA))
     assert_same_rows(table.read().select(expected.columns), expected)
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
 
 
 def test_the_live_summary_equals_the_batch_summary(spark, tmp_path):
@@ -135,6 +136,21 @@ def test_live_baselines_equal_those_of_the_accepted_rows(spark, tmp_path, set_li
     assert {row.problem for row in set_aside} == {"late", "no_key"}
 
 
+def test_a_building_with_lower_ids_is_scored_without_touching_the_others(spark, tmp_path):
+    def reading(row_id, building):
+        return (row_id, samples.START, building, *[1.0] * len(MEASURES))
+
+    def job(feed):
+        return live_series.track_deviation(feed, f"{tmp_path}/out")
+
+    deliveries = [[reading(100, "a")], [reading(row_id, "b") for row_id in range(10)]]
+    feed_in_turn(spark, tmp_path, deliveries, READINGS_SCHEMA, job)
+    live = live_series.read_deviations(spark, f"{tmp_path}/out")
+    assert sorted(row.row_id for row in live.collect()) == [*range(10), 100]
+    carried_last = spark.read.parquet(f"{tmp_path}/out/carried/data-0/changes/change=1")
+    assert [row.building_id for row in carried_last.collect()] == ["b"]
+
+
 def test_live_scores_equal_batch_scores_and_alert_once(spark, tmp_path):
     output, model_folder = f"{tmp_path}/out", f"{tmp_path}/models"
     calm = {name: F.expr(f"if(hash(row_id) > 2e9, {name}, 40)") for name in MEASURES}
