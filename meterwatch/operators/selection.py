@@ -29,10 +29,10 @@ def rank_by_coverage(readings: DataFrame) -> DataFrame:
     return ranking.number(coverage, "coverage_rank", start=1).drop("_negated")
 
 
-def best_covered(readings: DataFrame, count: int) -> list[str]:
-    """The ids of the ``count`` best-covered buildings; ties go to the smaller id."""
+def best_covered(readings: DataFrame, count: int) -> dict[str, int]:
+    """The ``count`` best-covered buildings with their numbers of rows; ties go to the smaller id."""
     best = coverage_by_building(readings).orderBy(F.desc("coverage"), "building_id").limit(count)
-    return [row.building_id for row in best.collect()]
+    return {row.building_id: row.total_records for row in best.collect()}
 
 
 def select_buildings(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,10 +40,16 @@ def select_buildings(readings: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     The choice becomes a filter rather than a join, so it reaches the scan of every later pass.
     """
+    return select_and_count(readings, settings)[0]
+
+
+def select_and_count(readings: DataFrame, settings: Settings) -> tuple[DataFrame, int | None]:
+    """:func:`select_buildings`, and the number of its rows if choosing them has revealed it."""
     if "building_id" not in readings.columns:
-        return readings
+        return readings, None
     if settings.buildings is not None:
-        return readings.where(F.col("building_id").isin(list(settings.buildings)))
+        return readings.where(F.col("building_id").isin(list(settings.buildings))), None
     if settings.top_buildings is None:
-        return readings
-    return readings.where(F.col("building_id").isin(best_covered(readings, settings.top_buildings)))
+        return readings, None
+    best = best_covered(readings, settings.top_buildings)
+    return readings.where(F.col("building_id").isin(list(best))), sum(best.values())

@@ -12,14 +12,15 @@ balance the work: any cuts give the same result, so one plan also serves any sub
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from meterwatch.runtime import materialize, task_count
+from meterwatch.runtime import limit, materialize, new_work_folder, small_table, task_count
 from meterwatch.schema import quoted
+from meterwatch.sources.tables import write_table
 
 BY_BUILDING = ("building_id",)
 POOLED = ()
@@ -28,7 +29,9 @@ ARRIVAL_ORDER = ("row_id",)
 
 # About this many cuts at most, which bounds every per-block table that is collected or broadcast.
 MAX_CUTS = 100_000
+# Keys sampled per block. With many blocks there are fewer, as one task sorts a series' sample.
 _SAMPLES_PER_BLOCK = 100
+_MAX_SAMPLES = 1_000_000
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -42,7 +45,8 @@ class Series:
     ``by`` names the columns that identify a series; null is an id like any other. ``order`` names
     the columns to sort by, ascending with nulls last; together they are unique within a series.
     ``cuts`` holds the first key of each further block as JSON, in ascending order, and
-    ``cut_series`` the hashes of the series that they fall in.
+    ``cut_series`` the hashes of the series that they fall in. Many cuts would slow down planning, so
+    they are then read from ``stored_cuts`` instead of being written into the plan.
     """
 
     by: tuple[str, ...]
@@ -51,6 +55,7 @@ class Series:
     tasks: int
     cuts: tuple[str, ...] = ()
     cut_series: tuple[int, ...] = ()
+    stored_cuts: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
     def plan(
@@ -67,7 +72,7 @@ class Series:
         if tasks == 1:
             return series
         block_rows = math.ceil(rows / tasks)
-        stride = min(_SAMPLES_PER_BLOCK, block_rows)
+        stride = min(_SAMPLES_PER_BLOCK, block_rows, _MAX_SAMPLES // tasks)
         place = f"row_number() {_over(['key.series'], ['key'])} - 1"
         cuts = sorted(
             frame.select(*by, *order)
@@ -79,7 +84,12 @@ class Series:
             .collect()
         )
         cut_series = tuple({cut.series for cut in cuts})
-        return replace(series, cuts=tuple(cut.key for cut in cuts), cut_series=cut_series)
+        series = replace(series, cuts=tuple(cut.key for cut in cuts), cut_series=cut_series)
+        spark = frame.sparkSession
+        if len(cuts) <= limit(spark, "inlineCuts"):
+            return series
+        levels = small_table(spark, [(series._search_levels,)], "levels array<string>")
+        return replace(series, stored_cuts=write_table(levels, new_work_folder(spark, "cuts")))
 
     def number(self, frame: DataFrame, name: str, start: int = 0) -> DataFrame:
         """Add each row's place in its series, counted from ``start``."""
@@ -153,6 +163,12 @@ class Series:
     def _key(self) -> str:
         return f"struct({self._hash} AS series, {_struct(self.order)} AS place)"
 
+    @property
+    def _search_levels(self) -> list[str]:
+        """Per step of a binary search, the cuts that it may compare with, as a JSON array."""
+        bits = reversed(range(len(self.cuts).bit_length()))
+        return [f"[{','.join(self.cuts[(1 << bit) - 1 :: 2 << bit])}]" for bit in bits]
+
     def _with_block(self, frame: DataFrame) -> DataFrame:
         """Number the blocks consecutively within a series, from an offset that spreads the series.
 
@@ -160,13 +176,20 @@ class Series:
         that it is compiled along with the scan.
         """
         searched = frame.selectExpr("*", f"{self._key} AS _key", "0 AS _block")
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            midpoints = ",".join(self.cuts[(1 << bit) - 1 :: 2 << bit])
-            keys = F.from_json(F.lit(f"[{midpoints}]"), ArrayType(searched.schema["_key"].dataType))
+        for step, level in enumerate(self._search_levels):
+            key_array = ArrayType(searched.schema["_key"].dataType)
+            if self.stored_cuts is None:
+                keys = F.from_json(F.lit(level), key_array)
+            else:
+                keys = self.stored_cuts.select(F.from_json(F.get("levels", step), key_array)).scalar()
             is_beyond = F.when(F.get(keys, "_block") <= F.col("_key"), 1).otherwise(0)
             searched = searched.withColumn("_block", F.expr("2 * _block") + is_beyond)
-        offset = f"int(shiftrightunsigned({self._hash}, 34))"
-        return searched.withColumn("_block", F.expr(f"_block + {offset}")).drop("_key")
+        block = F.expr(f"_block + int(shiftrightunsigned({self._hash}, 34))")
+        if self.cuts:
+            # The optimizer traces a join key back through projections, and its expression doubles
+            # at each step of the search. A generator ends the trace.
+            block = F.explode(F.array(block))
+        return searched.withColumn("_block", block).drop("_key")
 
     def _distribute(self, blocks: DataFrame) -> DataFrame:
         """Deal blocks to tasks in turn. Uncut series are hashed, which later steps can reuse."""
@@ -232,22 +255,47 @@ class Series:
     def _history(self, frame: DataFrame, depth: int) -> DataFrame:
         """The last ``depth`` rows of each block, copied to every later block that can see them.
 
-        That is the next block alone, unless a block holds fewer than ``depth`` rows.
+        That is the next block alone, unless a block holds fewer than ``depth`` rows. If these rows
+        are too many for one task to line up, they are routed by the sizes of the blocks.
         """
         from_end = _over(["_block", *self.by], self.order, direction="DESC NULLS FIRST")
+        blocks = self._cut_blocks(frame)
+        numbered = blocks.selectExpr("*", f"row_number() {from_end} AS _from_end")
+        tails = numbered.where(f"_from_end <= {depth}")
+        if len(self.cuts) * depth > limit(frame.sparkSession, "maxTaskRows"):
+            reached = "explode(filter(_viewers, viewer -> viewer.rows >= _from_end).block)"
+            return (
+                self._with_carried(tails, _viewers(blocks, depth))
+                .withColumn("_block", F.expr(reached))
+                .withColumn("_is_history", F.lit(True))
+                .drop("_from_end", "_viewers")
+            )
         ahead = f"lead(_block, {depth}) {_over(['_series'], self.order)}"
         last = f"max(_block) {_over(['_series'], self.order, _WHOLE)}"
         return (
-            self._cut_blocks(frame)
-            .selectExpr("*", f"row_number() {from_end} AS _from_end")
-            .where(f"_from_end <= {depth}")
-            .selectExpr("*", f"coalesce({ahead}, {last}) AS _reach", "true AS _is_history")
+            tails.selectExpr("*", f"coalesce({ahead}, {last}) AS _reach", "true AS _is_history")
             .where("_reach > _block")
             .withColumn("_block", F.expr("explode(sequence(_block + 1, _reach))"))
             .drop("_series", "_from_end", "_reach")
         )
 
 
+def _viewers(blocks: DataFrame, depth: int) -> DataFrame:
+    """Per block, each later ``block`` that looks back into it, and how many ``rows`` far."""
+    up_to = f"sum(count) {_over(['_series'], ['_block'], _SO_FAR)} AS up_to"
+    following = _over(["_series"], ["_block"], f"ROWS BETWEEN 1 FOLLOWING AND {depth} FOLLOWING")
+    viewer = f"other -> struct(other._block AS block, {depth} - (other.start - up_to) AS rows)"
+    return (
+        blocks.groupBy("_block", "_series")
+        .count()
+        .selectExpr("*", up_to)
+        .selectExpr("*", f"collect_list(struct(_block, up_to - count AS start)) {following} AS later")
+        .selectExpr(
+            "_series", "_block", f"filter(transform(later, {viewer}), v -> v.rows > 0) AS _viewers"
+        )
+    )
+
+
 def _over(
     by: Sequence[str], order: Sequence[str], frame: str = "", direction: str = "ASC NULLS LAST"
 ) -> str:

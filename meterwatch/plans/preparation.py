@@ -9,7 +9,7 @@ from meterwatch.detectors.vectors import Vectors
 from meterwatch.operators.cleaning import CapBounds, all_zero_summary, fill_gaps, flag_all_zero
 from meterwatch.operators.features import add_all_features, add_model_features, model_feature_names
 from meterwatch.operators.scaling import Scaler
-from meterwatch.operators.selection import select_buildings
+from meterwatch.operators.selection import select_and_count
 from meterwatch.operators.series import BY_BUILDING, POOLED, Series
 from meterwatch.runtime import materialize, release, run_together
 from meterwatch.schema import IDENTITY, MEASURES, present, require_columns
@@ -41,20 +41,25 @@ class ModelInput:
         return Vectors(self.features.select(*columns, vector), self.rows)
 
 
-def keep_for_analysis(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows that a run works on. Bad times, if dropped, do not count towards coverage."""
+def select_and_clean(readings: DataFrame, settings: Settings = DEFAULTS) -> Cleaned:
+    """Clean the rows that a run works on. Bad times, if dropped, do not count towards coverage."""
     require_columns(readings.columns, ["ts", "electricity"], "the readings")
     timed = readings.where("ts IS NOT NULL") if settings.drop_bad_times else readings
-    return select_buildings(timed, settings)
+    kept, rows = select_and_count(timed, settings)
+    return clean_as_series(kept, settings, rows=rows)
 
 
 def clean_as_series(
-    readings: DataFrame, settings: Settings = DEFAULTS, bounds: CapBounds | None = None
+    readings: DataFrame,
+    settings: Settings = DEFAULTS,
+    bounds: CapBounds | None = None,
+    rows: int | None = None,
 ) -> Cleaned:
     """Fill gaps, flag all-zero rows, then cap the meters at ``bounds`` or at newly fitted ones."""
     require_columns(readings.columns, ["ts", "electricity"], "the readings")
     keyed = readings if "row_id" in readings.columns else _with_row_id(readings)
-    series = Series.plan(keyed, POOLED if settings.pooled else present(keyed, BY_BUILDING))
+    by = POOLED if settings.pooled else present(keyed, BY_BUILDING)
+    series = Series.plan(keyed, by, rows=rows)
     filled = materialize(flag_all_zero(fill_gaps(keyed, series)))
     if keyed is not readings:
         release(keyed)
@@ -65,7 +70,7 @@ def clean_as_series(
 def prepare_model_input(readings: DataFrame, settings: Settings = DEFAULTS) -> ModelInput:
     """Select, clean and extend the readings, and fit the scaler. Unknown columns are dropped."""
     known = readings.select(present(readings, [*IDENTITY, *MEASURES]))
-    cleaned, series, bounds = clean_as_series(keep_for_analysis(known, settings), settings)
+    cleaned, series, bounds = select_and_clean(known, settings)
     features = materialize(add_model_features(cleaned, series, settings))
     release(cleaned)
     scaler = Scaler.fit(features, model_feature_names(known))
@@ -74,7 +79,7 @@ def prepare_model_input(readings: DataFrame, settings: Settings = DEFAULTS) -> M
 
 def write_clean_table(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Select and clean the readings into ``cleaned`` in ``folder``, and return that table."""
-    cleaned = clean_as_series(keep_for_analysis(readings, settings), settings).rows
+    cleaned = select_and_clean(readings, settings).rows
     written = write_table(cleaned, f"{folder}/cleaned")
     release(cleaned)
     return written
@@ -84,7 +89,7 @@ def write_feature_table(
     readings: DataFrame, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write ``features`` and ``all_zero_summary`` in ``folder``, and return the feature table."""
-    cleaned, series, _ = clean_as_series(keep_for_analysis(readings, settings), settings)
+    cleaned, series, _ = select_and_clean(readings, settings)
     features, _ = run_together(
         readings.sparkSession,
         lambda: write_table(add_all_features(cleaned, series, settings), f"{folder}/features"),

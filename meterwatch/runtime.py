@@ -26,10 +26,20 @@ LIMITS = {
     "broadcastRows": 500_000,
     # The most values that one exact-percentile buffer holds.
     "percentileRows": 100_000,
+    # The most cuts of long series that are written into a query plan.
+    "inlineCuts": 1_000,
     # The largest text file that one task reads whole.
     "wholeFileBytes": 16 * 1024 * 1024,
 }
 
+# Settings that lower the fixed cost of a job with many short steps: keep generated code, load it
+# without a class loader per session, and do not record the Python call site of every expression.
+SESSION_TUNING = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _own_checkpoints: set[str] = set()
 
 
@@ -39,6 +49,7 @@ def build_session(app_name: str, master: str | None = None) -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config(map=SESSION_TUNING)
     )
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from meterwatch.runtime import LIMITS
+from meterwatch.runtime import LIMITS, SESSION_TUNING
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("meterwatch-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(map=SESSION_TUNING)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -32,6 +32,18 @@ def test_blocks_far_shorter_than_a_frame_change_no_bit(spark, set_limits, by):
         assert_same_rows(operator(subset, cut), operator(subset, whole), error=0)
 
 
+def test_cuts_that_are_stored_stay_out_of_the_plan_and_change_no_bit(spark, set_limits, capsys):
+    readings = samples.readings(spark, 300).select("row_id", "ts", "electricity")
+    whole = Series.plan(readings, POOLED)
+    set_limits(minTaskRows=50, inlineCuts=0)
+    cut = Series.plan(readings, POOLED)
+    rolled = add_rolling_baselines(readings, cut)
+    rolled.explain(extended=True)
+    assert cut.cuts[0] not in capsys.readouterr().out
+    assert_same_rows(rolled, add_rolling_baselines(readings, whole), error=0)
+    assert_same_rows(fill_gaps(readings, cut), fill_gaps(readings, whole), error=0)
+
+
 @pytest.mark.parametrize("ts", ["NULL", "'2024-01-01'"])
 def test_a_building_with_a_third_of_the_rows_at_one_time_is_spread(spark, set_limits, ts):
     set_limits(maxTaskRows=1_000)
