@@ -1,4 +1,4 @@
-"""Column expressions that several corpus operators share."""
+"""Column expressions and small helpers that several corpus operators share."""
 
 import string
 from collections.abc import Callable, Iterator
@@ -48,6 +48,15 @@ def map_texts(text: Column | str, function: Callable[[bytes], Any], result_type:
     return on_texts(text)
 
 
+def figures_per_key(frame: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """``frame`` aggregated by ``key``, for joining back to rows among which one key may be hot.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle. Grouping by
+    the key's hash as well keeps the join from taking over the aggregate's partitions.
+    """
+    return frame.groupBy(key, F.hash(key).alias("_hash")).agg(*figures).drop("_hash")
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``frame`` has it."""
     taken = {column.lower() for column in frame.columns}

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterwatch.llm.columns import figures_per_key
 from meterwatch.runtime import limit
 from meterwatch.sources.workspace import Workspace
 
@@ -52,7 +53,7 @@ def _are_disjoint(stars: DataFrame) -> bool:
 
 
 def _least_roots(stars: DataFrame) -> DataFrame:
-    return stars.groupBy("node").agg(F.min("root").alias("least"))
+    return figures_per_key(stars, "node", F.min("root").alias("least"))
 
 
 def _large_star(stars: DataFrame) -> DataFrame:

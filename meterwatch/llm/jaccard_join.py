@@ -27,7 +27,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwatch.llm.columns import unused_name
+from meterwatch.llm.columns import figures_per_key, unused_name
 from meterwatch.llm.components import connected_components
 from meterwatch.llm.shingles import PARITY_WORDS, Similarity
 from meterwatch.runtime import broadcast_if_small, materialize, release
@@ -128,7 +128,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_sets: int) -> Da
         roots = connected_components(roots.union(others.drop("jaccard")), workspace)
 
         sets = _with_group(join.sets, roots)
-        groups = sets.groupBy("group").agg(F.min("first").alias("group_first"))
+        groups = figures_per_key(sets, "group", F.min("first").alias("group_first"))
         firsts = sets.join(groups, "group").select("digest", "first", "group_first")
         or_own = (F.coalesce(name, "key").alias(name) for name in ("first", "group_first"))
         return materialize(join.rows.join(firsts, "digest", "left").select("key", "size", *or_own))
@@ -169,7 +169,7 @@ class _Join:
         one text it is the nearest to the original.
         """
         postings = self.postings.select("token", F.struct("position", "set_id", "size").alias("a"))
-        leaders = postings.groupBy("token").agg(F.min("a").alias("b"))
+        leaders = figures_per_key(postings, "token", F.min("a").alias("b"))
         chosen = F.array(F.min_by("b.set_id", "a.position"), F.max_by("b.set_id", "a.position"))
         return (
             postings.join(leaders, "token")
@@ -185,14 +185,13 @@ class _Join:
         The largest group of a bucket is never compared with itself. The other members, the
         outsiders, meet all members in tiles of bounded size.
         """
-        buckets = (
-            postings.groupBy("token", "group")
-            .count()
-            .groupBy("token")
-            .agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("members"))
-            .selectExpr("token", "main.group AS main", "members", "members - main.count AS outsiders")
-            .where("outsiders > 0")
-        )
+        buckets = figures_per_key(
+            postings.groupBy("token", "group").count(),
+            "token",
+            F.expr("max(struct(count, group)).group AS main"),
+            F.expr("sum(count) AS members"),
+            F.expr("sum(count) - max(count) AS outsiders"),
+        ).where("outsiders > 0")
         members = self._workspace.table(
             postings.join(buckets, "token")
             .join(self._profiles.select("set_id", "parity"), "set_id")
@@ -268,7 +267,7 @@ class _Join:
         Tokens that only one set has come first. They take up positions but need no entry.
         """
         tokens = self._profiles.select("set_id", "size", F.explode("tokens").alias("token"))
-        shared = tokens.groupBy("token").count().where("count > 1")
+        shared = figures_per_key(tokens, "token", F.count("*").alias("count")).where("count > 1")
         from_the_end = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("token"))
         position = F.col("size") - F.row_number().over(from_the_end)
         return (
