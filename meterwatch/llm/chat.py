@@ -2,13 +2,13 @@
 
 A chat service that logs the whole history with each request stores a conversation many times, each
 time a few turns longer. A rolling hash over the turns gives every prefix of every conversation a
-128-bit fingerprint. An anti-join then drops each conversation whose fingerprint is that of another's
-proper prefix. Only fingerprints are shuffled for this; texts move once, to be rendered.
+128-bit fingerprint. An anti-join then drops each conversation whose fingerprint is that of
+another's proper prefix. Only fingerprints are shuffled for this; texts move once, to be rendered.
 
 The input has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``.
 
 - Rows without ``conv_id`` belong to no conversation and are left out. Repeated rows count once.
-- A null role is ``unknown``, and a null text is empty.
+- A null role is ``unknown``, and a null text is empty. Texts of any length are rendered whole.
 - Turns go by ``turn``, with nulls last and ties in the order of their contents' digests. Only the
   order counts, so numbers may start anywhere and have gaps.
 - Other columns are ignored, and an empty table gives no rows.

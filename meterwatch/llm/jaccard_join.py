@@ -5,8 +5,8 @@ order lets different false candidates through, so a pair is verified only if it
 longest shingle first, rarest shingle first, and a scrambled order.
 
 1. Texts with equal sets become one set, so copies cost nothing further.
-2. Under the longest-first order, which needs no counts, sets are dropped whose prefix has too little
-   in common with all other prefixes together. Most of a corpus ends here.
+2. Under the longest-first order, which needs no counts, sets are dropped whose prefix has too
+   little in common with all other prefixes together. Most of a corpus ends here.
 3. The remaining sets are indexed by their rarest-first prefixes. This keeps boilerplate out of the
    index, and the sets that share a prefix token form a *bucket*.
 4. Pairs from a bucket must also share prefix tokens under the other two orders, and are then
@@ -17,8 +17,9 @@ joins a crowd of near copies in linear work. Then all remaining pairs of differe
 large buckets in tiles. Nothing is capped, so the groups are those of the full join. Shingles are
 compared as 64-bit hashes.
 
-The input has ``doc_id`` and ``text``. A null or wordless text links with nothing. Each row is judged
-by its own text, even if its id is null or repeats. An empty table gives no rows.
+The input has ``doc_id`` and ``text``. A null or wordless text links with nothing. Each row is
+judged by its own whole text, even if its id is null or repeats. Other columns play no part, and an
+empty table gives no rows.
 """
 
 from collections.abc import Callable
@@ -55,7 +56,8 @@ def similar_pairs(
     """
     with Workspace(docs.sparkSession, "jaccard") as workspace:
         join = _Join(docs, similarity, workspace, tile_sets)
-        links = join.verified(join.across_groups(join.postings.withColumn("group", F.col("set_id"))))
+        each_alone = join.postings.withColumn("group", F.col("set_id"))
+        links = join.verified(join.across_groups(each_alone))
         classes = join.sets.select("set_id", "digest", F.col("first.doc_id").alias("class_id"))
         ends = F.col("a.class_id"), F.col("b.class_id")
         pairs = _with_both_sides(links, classes, "class_id").select(
@@ -283,7 +285,7 @@ class _Join:
 
     def _has_close_parity(self) -> Column:
         differing = sum(
-            F.expr(f"bit_count(a.parity[{word}] ^ b.parity[{word}])") for word in range(PARITY_WORDS)
+            F.expr(f"bit_count(a.parity[{n}] ^ b.parity[{n}])") for n in range(PARITY_WORDS)
         )
         sizes = F.col("a.size") + F.col("b.size")
         return self._similarity.is_reached(sizes - differing, 2 * sizes)

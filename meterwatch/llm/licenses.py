@@ -67,7 +67,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = COMMON_NOTICES) -
     match of the same notice with fewer edits, or with as many further left.
 
     A null text is empty: no words and no matches. Every row is scanned whole, repeated ones too,
-    and nothing is shuffled. Other columns are kept unless a new one takes their name.
+    and an empty table gives no rows. Other columns are kept unless a new one takes their name.
     """
     scan = map_texts("text", NoticeFinder(notices).scan, _SCAN)
     return docs.withColumns({"n_words": scan["n_words"], "matches": scan["matches"]})
@@ -97,9 +97,8 @@ class NoticeFinder:
             if not 0 <= notice.max_edits < len(phrase):
                 raise ValueError(f"{notice} must have more characters than it allows edits.")
             pieces = notice.max_edits + 1
-            self._patterns[notice] = [
-                regex.compile(f"(?:{regex.escape(phrase)}){{e<={edits}}}") for edits in range(pieces)
-            ]
+            fuzzy = (f"(?:{regex.escape(phrase)}){{e<={edits}}}" for edits in range(pieces))
+            self._patterns[notice] = list(map(regex.compile, fuzzy))
             for start, end in pairwise(len(phrase) * cut // pieces for cut in range(pieces + 1)):
                 seeds[phrase[start:end]].append((notice, end, len(phrase) - end))
         self._seeds = ahocorasick.Automaton()

@@ -4,6 +4,9 @@ Sizes are summed per source, and a source's target over its size is its *rate*.
 taken floor(rate) times, and once more if a hash of it falls below the rate's fraction. Documents
 decide for themselves, so they are not shuffled, a huge source is no burden, and reruns agree.
 Everything here is a built-in Spark expression.
+
+Documents are taken whole, however long, so a source meets its target in expectation and the more
+closely the more documents it has. Repeated rows each count, and an empty table gives no rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -38,7 +41,8 @@ def source_rates(
     if not values or min(values) < 0 or budget_share < 0 or max_repeats < 1:
         raise ValueError("Give weights and a budget that are not negative, and max_repeats >= 1.")
     sizes = docs.groupBy("source").agg(F.coalesce(F.sum(size), F.lit(0)).alias("source_size"))
-    weighted = _by_name(sizes, weights) if isinstance(weights, Mapping) else _by_turn(sizes, weights)
+    weigh = _by_name if isinstance(weights, Mapping) else _by_turn
+    weighted = weigh(sizes, weights)
     ceiling = F.col("source_size").cast("double") * max_repeats
     target = F.least(ceiling, F.col("weight") * _size_per_weight(weighted, ceiling, budget_share))
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))

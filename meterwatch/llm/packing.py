@@ -85,7 +85,7 @@ def pack_documents(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``token_ids``, and ``doc_ids`` and ``offsets`` for attention masks."""
+    """Per ``sequence_id``: its ``token_ids``, and the ``doc_ids`` and ``offsets`` within."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         placed.groupBy("sequence_id")

@@ -5,9 +5,9 @@ preferred to another is the logistic function of the difference in strength, so
 logistic regression on feature differences. They are fitted on a bounded sample of the judgements.
 The threshold is a quantile of the strengths of all documents.
 
-Only the text enters a score. A null text scores as the empty one, equal texts score alike, and rows
-with a null or repeated ``doc_id`` are scored like any other. If no document is preferred to
-another, nothing can be learned: every score is 0.5 and nothing is rejected.
+Only the whole text enters a score. A null text scores as the empty one, equal texts score alike, and
+rows with a null or repeated ``doc_id`` are scored like any other. If no document is preferred to
+another, as in an empty table, nothing can be learned: every score is 0.5 and nothing is rejected.
 """
 
 import math

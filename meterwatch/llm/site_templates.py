@@ -78,7 +78,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     The text has a line per block in page order, with character references decoded and white space
     collapsed; nothing is capped. Null or textless ``html`` gives the empty text. A page whose
     ``url`` is null or has no template is cleaned by its markup alone. Every row is extracted,
-    repeated ones too. Other columns are kept unless a new one takes their name.
+    repeated ones too, and an empty table gives no rows. Other columns are kept unless a new one
+    takes their name.
     """
 
     @F.arrow_udf("text string, template_blocks long")

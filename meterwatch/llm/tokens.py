@@ -17,7 +17,7 @@ _LONGEST_CACHED = 64
 # special tokens are not among them.
 _MARKS = b".,;:!?\")#$%&*"
 # Uses every shortcut of the word cache, to see whether a tokenizer permits them.
-_PROBE = "The  METER'S reading,\n\tat 10:45... (Déjà vu?!) \"It's\" 100% fine; e.g.: A1# b$ c& d*\r\n"
+_PROBE = "The  METER'S dial,\n\tat 10:45... (Déjà vu?!) \"It's\" 100% fine; e.g.: A1# b$ c& d*\r\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

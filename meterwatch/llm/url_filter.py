@@ -134,8 +134,9 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     is blocked if a mined rule matches. ``mined_rule`` is the most confident match, ties going to
     the better supported and then the alphabetically first.
 
-    A null URL, or one without ``://``, has an empty host and path. Every row is judged, repeated
-    ones too. Other columns are kept unless a new one takes their name.
+    A null URL, or one without ``://``, has an empty host and path. Every row is judged on its
+    whole URL, repeated ones too, and an empty table gives no rows. Other columns are kept unless a
+    new one takes their name.
     """
     key, best = unused_name(pages, "pattern"), unused_name(pages, "best_match")
     preference = F.struct(-F.col("confidence"), -F.col("support"), "antecedent")

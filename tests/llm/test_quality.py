@@ -58,4 +58,5 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, larger_dir, tmp_
     (tmp_path / "documents.parquet").symlink_to(f"{larger_dir}/documents.parquet")
     flipped = labels.quality.bitwiseXOR(queries.is_held_out().cast("int"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == sorted(scores.collect())
+    again = queries.quality_scores(spark, str(tmp_path))
+    assert sorted(again.collect()) == sorted(scores.collect())

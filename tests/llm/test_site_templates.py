@@ -46,7 +46,8 @@ def test_unmarked_templates_go_and_content_stays(table, set_limits, broadcast_ro
 
     whole = "Welcome\nto us\n{}\nSince 1999".format
     expected = [(None, page(0, "no host"), whole("no host")), ("http://a.org/none", None, "")]
-    expected += [("http://lone.org/", page(0, "alone " * 50_000), whole("alone " * 49_999 + "alone"))]
+    long_text = " ".join(["alone"] * 50_000)
+    expected += [("http://lone.org/", page(0, long_text), whole(long_text))]
     expected += [("http://copies.org/", page(0, "same"), whole("same"))] * 9
     for n in range(10):
         said = [f"story {n}", "a saying"][: 1 + (n < 3)]
