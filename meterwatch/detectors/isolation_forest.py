@@ -142,7 +142,7 @@ class GroupForests:
 
     @staticmethod
     def score(frame: DataFrame, by: Sequence[str], trees: DataFrame) -> DataFrame:
-        """Replace ``features`` with the verdict of each row's group, by ``trees`` with a ``cutoff``."""
+        """Replace ``features`` with the verdict of the group's ``trees``, which carry a cutoff."""
         groups = Groups.measure(frame, by)
         cutoffs = trees.select(*by, "cutoff").distinct().join(groups.sizes, list(by), "left_semi")
         scored = groups.attach(_score_groups(frame, groups, trees), cutoffs)

@@ -30,7 +30,8 @@ def drift_by_measure(trained_on: DataFrame, recent: DataFrame, level: float = 0.
         number = " + ".join(f"int({name} > {edge!r}d)" for edge in edges) if count else "0"
         binned.append(f"struct('{name}' AS measure, {name} AS value, {number} AS bin)")
 
-    sides = {"trained": trained_on.select("ts", *measures), "recent": recent.select("ts", *measures)}
+    columns = ["ts", *measures]
+    sides = {"trained": trained_on.select(columns), "recent": recent.select(columns)}
     in_month = "OVER (PARTITION BY measure, month)"
     weight = f"coalesce(try_divide(sum(recent) {in_month}, sum(trained) {in_month}), 0) AS weight"
     shares = [

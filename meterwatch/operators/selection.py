@@ -30,7 +30,7 @@ def rank_by_coverage(readings: DataFrame) -> DataFrame:
 
 
 def best_covered(readings: DataFrame, count: int) -> dict[str, int]:
-    """The ``count`` best-covered buildings with their numbers of rows; ties go to the smaller id."""
+    """The ``count`` best-covered buildings with their row counts; ties go to the smaller id."""
     best = coverage_by_building(readings).orderBy(F.desc("coverage"), "building_id").limit(count)
     return {row.building_id: row.total_records for row in best.collect()}
 

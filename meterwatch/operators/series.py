@@ -45,8 +45,8 @@ class Series:
     ``by`` names the columns that identify a series; null is an id like any other. ``order`` names
     the columns to sort by, ascending with nulls last; together they are unique within a series.
     ``cuts`` holds the first key of each further block as JSON, in ascending order, and
-    ``cut_series`` the hashes of the series that they fall in. Many cuts would slow down planning, so
-    they are then read from ``stored_cuts`` instead of being written into the plan.
+    ``cut_series`` the hashes of the series that they fall in. Many cuts would slow down planning,
+    so they are then read from ``stored_cuts`` instead of being written into the plan.
     """
 
     by: tuple[str, ...]
@@ -181,7 +181,8 @@ class Series:
             if self.stored_cuts is None:
                 keys = F.from_json(F.lit(level), key_array)
             else:
-                keys = self.stored_cuts.select(F.from_json(F.get("levels", step), key_array)).scalar()
+                stored = F.from_json(F.get("levels", step), key_array)
+                keys = self.stored_cuts.select(stored).scalar()
             is_beyond = F.when(F.get(keys, "_block") <= F.col("_key"), 1).otherwise(0)
             searched = searched.withColumn("_block", F.expr("2 * _block") + is_beyond)
         block = F.expr(f"_block + int(shiftrightunsigned({self._hash}, 34))")
@@ -284,12 +285,13 @@ def _viewers(blocks: DataFrame, depth: int) -> DataFrame:
     """Per block, each later ``block`` that looks back into it, and how many ``rows`` far."""
     up_to = f"sum(count) {_over(['_series'], ['_block'], _SO_FAR)} AS up_to"
     following = _over(["_series"], ["_block"], f"ROWS BETWEEN 1 FOLLOWING AND {depth} FOLLOWING")
+    later = f"collect_list(struct(_block, up_to - count AS start)) {following} AS later"
     viewer = f"other -> struct(other._block AS block, {depth} - (other.start - up_to) AS rows)"
     return (
         blocks.groupBy("_block", "_series")
         .count()
         .selectExpr("*", up_to)
-        .selectExpr("*", f"collect_list(struct(_block, up_to - count AS start)) {following} AS later")
+        .selectExpr("*", later)
         .selectExpr(
             "_series", "_block", f"filter(transform(later, {viewer}), v -> v.rows > 0) AS _viewers"
         )

@@ -96,7 +96,7 @@ def write_reports(
 
 
 def write_findings(labelled: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
-    """Write the work lists: ``inspection_list``, ``alerts``, and ``anomalies`` with type and cost."""
+    """Write the work lists: ``inspection_list``, ``alerts``, and typed, priced ``anomalies``."""
     shown = [*present(labelled, IDENTITY), "electricity", "electricity_dev", "isolation_score"]
     alerts = labelled.where(is_alert(settings)).select(*shown, "is_anomaly")
 

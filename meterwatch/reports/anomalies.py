@@ -59,4 +59,5 @@ def episodes(labelled: DataFrame, max_gap: timedelta = timedelta(hours=3)) -> Da
         .select("ts", "building_id", "last.*")
     )
     figures = ["max(isolation_score) AS peak_score", "sum(electricity) AS electricity_kwh"]
-    return timely_runs(current, Series.plan(keyed, BY_BUILDING), "is_anomaly = 1", max_gap, *figures)
+    series = Series.plan(keyed, BY_BUILDING)
+    return timely_runs(current, series, "is_anomaly = 1", max_gap, *figures)

@@ -28,7 +28,7 @@ LIMITS = {
     "percentileRows": 100_000,
     # The most cuts of long series that are written into a query plan.
     "inlineCuts": 1_000,
-    # The largest text file that one task reads whole.
+    # The largest text file that one task reads whole; larger ones are read in ranges this long.
     "wholeFileBytes": 16 * 1024 * 1024,
 }
 

@@ -36,7 +36,8 @@ def ingest_drop_folder(
         listed = list_exports(tick.sparkSession, drop_folder)
         known = read_if_written(tick.sparkSession, register, "file_path string, batch bigint")
         # A replayed batch takes its own files again, and replaces what it wrote.
-        arrived = materialize(listed.join(known.where(f"batch < {batch}"), "file_path", "left_anti"))
+        earlier = known.where(f"batch < {batch}")
+        arrived = materialize(listed.join(earlier, "file_path", "left_anti"))
         if not arrived.isEmpty():
             append = partial(append_batch, batch=batch)
             append(arrived.select("file_path"), register)

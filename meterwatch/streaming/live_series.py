@@ -94,9 +94,9 @@ def _follow_buildings(
         carried.undo(batch)
         new = materialize(without_redeliveries(arrived))
         buildings = materialize(_carried_for(new, carried))
-        judged = attach_figures(new.where(HAS_KEY), buildings.drop("recent"), BY_BUILDING).selectExpr(
-            *new.columns, "true AS is_new", "if(row_id <= last_id, 'already_passed', NULL) AS problem"
-        )
+        marked = attach_figures(new.where(HAS_KEY), buildings.drop("recent"), BY_BUILDING)
+        problem = "if(row_id <= last_id, 'already_passed', NULL) AS problem"
+        judged = marked.selectExpr(*new.columns, "true AS is_new", problem)
         keyless = new.where(f"NOT ({HAS_KEY})").selectExpr("*", "true", "'no_key'")
         kept = buildings.selectExpr("building_id", "inline(recent)", "false AS is_new")
         rows = materialize(judged.union(keyless).unionByName(kept, allowMissingColumns=True))
@@ -133,7 +133,7 @@ def _carried_for(new: DataFrame, carried: KeyedTable) -> DataFrame:
 
 
 def _last_rows(filled: DataFrame, series: Series, settings: Settings) -> DataFrame:
-    """A frame's worth of each building's latest rows. A busy building is first thinned in slices."""
+    """A frame's worth of each building's latest rows. A busy one is first thinned in slices."""
 
     def latest(rows: DataFrame, group: str) -> DataFrame:
         back = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY row_id DESC)")

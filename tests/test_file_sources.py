@@ -131,7 +131,9 @@ def test_further_numeric_columns_are_typed_and_filled(spark, tmp_path):
     assert without.readings.count() == 1 and without.extra_values().collect() == []
 
 
-@pytest.mark.parametrize("load", [drop_folder.load_drop_folder, load_keyed_export, load_meter_files])
+@pytest.mark.parametrize(
+    "load", [drop_folder.load_drop_folder, load_keyed_export, load_meter_files]
+)
 def test_further_time_formats_are_offered_in_every_layout(spark, tmp_path, load):
     odd = {
         " 04/27/2024 9:00": ("month_first", datetime(2024, 4, 27, 9)),

@@ -88,7 +88,8 @@ def test_a_small_delivery_over_all_months_writes_little(spark, tmp_path):
         *(f"double(id % 7) AS {name}" for name in MEASURES),
     )
     delivery = hours.where("row_id % 800 < 8")
-    readings, baselines = ReadingStore(spark, f"{tmp_path}/a"), BaselineStore(spark, f"{tmp_path}/b")
+    readings = ReadingStore(spark, f"{tmp_path}/a")
+    baselines = BaselineStore(spark, f"{tmp_path}/b")
     readings.create(hours)
     baselines.create(hours)
     assert rows_written(tmp_path, lambda: readings.merge(delivery, 1)) == 80

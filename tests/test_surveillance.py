@@ -43,8 +43,8 @@ def test_a_season_is_no_drift_but_a_shift_is(year):
 
 
 def test_a_gap_or_a_normal_reading_ends_an_incident_and_a_resent_one_counts_once(spark):
-    hours_and_flags = [(0, 1), (1, 1), (4, 1), (148, 1), (149, 1), (150, 1), (1, 1), (149, 0)]
-    rows = [(n, at(h), "hall", 10.0**n, flag, n / 10) for n, (h, flag) in enumerate(hours_and_flags)]
+    hour_flags = [(0, 1), (1, 1), (4, 1), (148, 1), (149, 1), (150, 1), (1, 1), (149, 0)]
+    rows = [(n, at(h), "hall", 10.0**n, flag, n / 10) for n, (h, flag) in enumerate(hour_flags)]
     labelled = small_table(spark, rows, f"{READING}, is_anomaly int, isolation_score double")
     assert sorted(episodes(labelled).collect()) == [
         ("hall", 0, at(0), at(4), 3, 0.6, 1_000_101),
