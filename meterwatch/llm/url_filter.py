@@ -21,6 +21,8 @@ from meterwatch.runtime import broadcast_if_small, materialize, release, small_t
 
 RULE_SCHEMA = "antecedent array<string>, filed_under string, support long, confidence double"
 
+_SLICE_TOKENS = 3
+
 
 class ListedRule(NamedTuple):
     """A curated verdict for a host and its subdomains, where the path starts with ``path``."""
@@ -76,7 +78,6 @@ def mine_block_rules(
     min_patterns: int = 2,
     min_confidence: float = 0.95,
     max_rule_tokens: int = 3,
-    basket_tokens: int = 8,
 ) -> DataFrame:
     """Rules (:data:`RULE_SCHEMA`) that predict the boolean ``blocked`` from the tokens of ``url``.
 
@@ -85,8 +86,7 @@ def mine_block_rules(
     patterns. ``confidence`` is the blocked share of all patterns that hold the tokens. A rule that
     merely adds tokens to another is left out.
 
-    A pattern offers FP-growth its ``basket_tokens`` most telling tokens, because combinations
-    double with each further token. Support and confidence are counted on all tokens.
+    Every such rule of up to ``max_rule_tokens`` tokens is found, however long the URLs are.
 
     Rows with a null label are ignored, and a pattern with mixed labels is blocked if most are.
     A null URL has no tokens. Without blocked rows there are no rules.
@@ -107,14 +107,15 @@ def mine_block_rules(
             F.col("support") >= needed
         )
     )
-    # Half a pattern less keeps rounding from raising the count that FP-growth derives.
-    growth = FPGrowth(itemsCol="basket", minSupport=(needed - 0.5) / blocked)
-    baskets = materialize(_baskets(patterns.where("blocked"), tokens, basket_tokens))
+    whole_baskets = _baskets(patterns.where("blocked"), tokens, min_confidence)
+    baskets = materialize(_in_short_baskets(whole_baskets, max_rule_tokens))
+    # Half a basket less keeps rounding from raising the count that FP-growth derives.
+    growth = FPGrowth(itemsCol="basket", minSupport=(needed - 0.5) / baskets.count())
     itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens)
     candidates = materialize(_filed_under_rarest_token(itemsets, tokens))
     confident = materialize(
         _rated(_matches(patterns, candidates), "antecedent", "filed_under").where(
-            F.col("confidence") >= min_confidence
+            (F.col("support") >= needed) & (F.col("confidence") >= min_confidence)
         )
     )
     redundant = (
@@ -175,20 +176,37 @@ def _rated(patterns: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _baskets(patterns: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
-    """Per pattern, up to ``size`` of its frequent tokens: those most confident on their own."""
-    entry = F.when(F.col("support").isNotNull(), F.struct("confidence", "token"))
-    ranked = F.sort_array(F.collect_list(entry), asc=False)
+def _baskets(patterns: DataFrame, tokens: DataFrame, min_confidence: float) -> DataFrame:
+    """Each pattern's frequent tokens. One that is a rule by itself gets a basket of its own."""
+    is_rule = F.col("confidence") >= min_confidence
+    frequent = F.collect_list(F.when(F.col("support").isNotNull(), F.col("token")))
     return (
         patterns.select(
             _digest(F.col("tokens")).alias("pattern"), F.explode_outer("tokens").alias("token")
         )
         .join(tokens, "token", "left")
-        .groupBy("pattern")
-        .agg(F.slice(ranked["token"], 1, size).alias("basket"))
+        .groupBy("pattern", F.when(is_rule, F.col("token")))
+        .agg(F.sort_array(frequent).alias("tokens"))
     )
 
 
+def _in_short_baskets(baskets: DataFrame, together: int) -> DataFrame:
+    """Short baskets among which any ``together`` tokens of a long one meet at least once.
+
+    FP-growth lists combinations of every length, and they double with each token of a basket. So a
+    long basket is cut into slices, and each choice of ``together`` slices takes its place. That can
+    only overcount a combination, which the exact count afterwards puts right.
+    """
+    slices = f"greatest(int(ceil(size(tokens) / {_SLICE_TOKENS})), {together})"
+    chosen_slice = f"slice(tokens, chosen * {_SLICE_TOKENS} + 1, {_SLICE_TOKENS})"
+    growing = baskets.selectExpr("tokens", "-1 AS previous", "slice(tokens, 1, 0) AS basket")
+    for remaining in range(together, 0, -1):
+        growing = growing.selectExpr(
+            "*", f"explode(sequence(previous + 1, {slices} - {remaining})) AS chosen"
+        ).selectExpr("tokens", "chosen AS previous", f"concat(basket, {chosen_slice}) AS basket")
+    return growing.select("basket")
+
+
 def _filed_under_rarest_token(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
     frequency = F.struct(F.col("support") / F.col("confidence"), "token")
     return (

@@ -24,6 +24,16 @@ LISTED = {
 }
 
 
+def minimal_rules(patterns, support: int, confidence: float) -> dict:
+    seen, bad = Counter(), Counter()
+    for tokens, is_bad in set(patterns):
+        subsets = [frozenset(c) for size in (1, 2, 3) for c in combinations(tokens, size)]
+        seen.update(subsets)
+        bad.update(subsets * is_bad)
+    good = {c for c in bad if bad[c] >= support and bad[c] / seen[c] >= confidence}
+    return {c: bad[c] for c in good if not any(other < c for other in good)}
+
+
 def test_the_longest_listed_rule_decides_and_other_columns_survive(table):
     rows = [(url, "mine", 7, 1) for url in [*LISTED, None]]
     pages = table(rows, "url string, pattern string, HOST int, `a.b` int")
@@ -44,13 +54,7 @@ def test_mined_rules_equal_brute_force_and_block_unseen_urls(table):
         is_bad = host == "casino" or (host == "free" and "prize" in (first, second))
         tokens = frozenset({f"host:{host}", "host:org", f"path:{first}", f"path:{second}"})
         labelled[f"http://{host}.org/{first}/{second}/{rng.randrange(99)}"] = tokens, is_bad
-    seen, bad = Counter(), Counter()
-    for tokens, is_bad in set(labelled.values()):
-        subsets = [frozenset(c) for size in (1, 2, 3) for c in combinations(tokens, size)]
-        seen.update(subsets)
-        bad.update(subsets * is_bad)
-    good = {c for c in bad if bad[c] >= 3 and bad[c] / seen[c] >= 0.95}
-    expected = {c: bad[c] for c in good if not any(other < c for other in good)}
+    expected = minimal_rules(labelled.values(), support=3, confidence=0.95)
 
     rows = [(url, is_bad) for url, (_, is_bad) in labelled.items()]
     odd = [(None, False), ("http://wiki.org/", None), *rows[:1] * 300]
@@ -70,7 +74,25 @@ def test_mined_rules_equal_brute_force_and_block_unseen_urls(table):
 def test_very_long_urls_do_not_multiply_the_combinations(table):
     path = "/".join(a + b for a in "abcdefghij" for b in "abcdefghij")
     rows = [(f"http://{host}.org/{path}", True) for host in "uvw"] + [("http://x.org/", False)]
-    assert mine_block_rules(table(rows, "url string, blocked boolean")).count() == 8
+    assert mine_block_rules(table(rows, "url string, blocked boolean")).count() == 100
+
+
+def test_rules_among_the_least_telling_tokens_of_long_urls_are_found(table):
+    rng = random.Random(5)
+    paths = [rng.sample("abcdefghijklmnopqrstuv", 14) for _ in range(250)]
+    labelled = {
+        f"http://x/{'/'.join(path)}": (
+            frozenset({"host:x", *(f"path:{word}" for word in path)}),
+            {"a", "k", "v"} <= set(path) or rng.random() < 0.6,
+        )
+        for path in paths
+    }
+    expected = minimal_rules(labelled.values(), support=20, confidence=0.85)
+    assert frozenset({"path:a", "path:k", "path:v"}) in minimal_rules(labelled.values(), 20, 1)
+
+    rows = table([(url, bad) for url, (_, bad) in labelled.items()], "url string, blocked boolean")
+    rules = mine_block_rules(rows, min_patterns=20, min_confidence=0.85).collect()
+    assert {frozenset(rule.antecedent): rule.support for rule in rules} == expected
 
 
 def test_an_empty_table_gives_no_rules_and_no_rows(table):
