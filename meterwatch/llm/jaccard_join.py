@@ -51,19 +51,20 @@ def similar_pairs(
 ) -> SimilarPairs:
     """All links, as ``class_id``, ``other_class_id`` (the larger) and ``jaccard``.
 
-    ``members`` has ``doc_id`` and ``class_id``, the least id with the same set, for each row with
-    words.
+    ``members`` has, for each row with words, ``doc_id``, ``class_id`` (the least id with the same
+    set) and ``n_links``, the number of other rows that it links with, its copies included.
     """
     with Workspace(docs.sparkSession, "jaccard") as workspace:
         join = _Join(docs, similarity, workspace, tile_sets)
         each_alone = join.postings.withColumn("group", F.col("set_id"))
-        links = join.verified(join.across_groups(each_alone))
+        links = workspace.table(join.verified(join.across_groups(each_alone)))
         classes = join.sets.select("set_id", "digest", F.col("first.doc_id").alias("class_id"))
         ends = F.col("a.class_id"), F.col("b.class_id")
         pairs = _with_both_sides(links, classes, "class_id").select(
             F.least(*ends).alias("class_id"), F.greatest(*ends).alias("other_class_id"), "jaccard"
         )
-        members = join.rows.join(classes, "digest").select("key.doc_id", "class_id")
+        counted = classes.join(_link_counts(links, join.sets), "set_id")
+        members = join.rows.join(counted, "digest").select("key.doc_id", "class_id", "n_links")
         return SimilarPairs(materialize(pairs), materialize(members))
 
 
@@ -136,6 +137,18 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_sets: int) -> Da
         return materialize(join.rows.join(firsts, "digest", "left").select("key", "size", *or_own))
 
 
+def _link_counts(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per ``set_id``, the ``n_links`` of each of its rows. Copies are counted, never paired."""
+    both_ways = _with_both_sides(links, sets, "n_rows").selectExpr(
+        "stack(2, a_id, b.n_rows, b_id, a.n_rows) AS (set_id, partners)"
+    )
+    return (
+        both_ways.union(sets.selectExpr("set_id", "n_rows - 1"))
+        .groupBy("set_id")
+        .agg(F.sum("partners").alias("n_links"))
+    )
+
+
 def _with_group(sets: DataFrame, roots: DataFrame) -> DataFrame:
     joined = sets.join(roots.toDF("set_id", "group"), "set_id", "left")
     return joined.withColumn("group", F.coalesce("group", "set_id"))
@@ -235,7 +248,7 @@ class _Join:
         )
 
     def _screened_sets(self) -> DataFrame:
-        """Per distinct set: ``set_id``, ``digest``, its ``first`` row and if it ``may_link``."""
+        """Per distinct set: ``set_id``, ``digest``, ``first`` row, ``n_rows``, ``may_link``."""
         copies = self.rows.where("size > 0").groupBy("digest", "may_lack")
         set_id = F.min("row_no").alias("set_id")
         unshared = (
@@ -248,9 +261,10 @@ class _Join:
             .count()
         )
         return (
-            copies.agg(set_id, F.min("key").alias("first"))
+            copies.agg(set_id, F.min("key").alias("first"), F.count("*").alias("n_rows"))
             .join(unshared, "set_id", "left")
-            .selectExpr("set_id", "digest", "first", "coalesce(count, 0) <= may_lack AS may_link")
+            .withColumn("may_link", F.expr("coalesce(count, 0) <= may_lack"))
+            .select("set_id", "digest", "first", "n_rows", "may_link")
         )
 
     def _profiles_of_screened(self, texts: DataFrame) -> DataFrame:

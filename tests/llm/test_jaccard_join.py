@@ -67,7 +67,10 @@ def test_pairs_equal_brute_force(table, texts):
     sets = {key: shingles(text, 5) for key, text in texts.items()}
     classes = {tokens: key for key, tokens in reversed(sets.items()) if tokens}
     pairs, members = similar_pairs(table(texts.items(), DOCS), tile_sets=7)
-    assert dict(members.collect()) == {key: classes[sets[key]] for key in sets if sets[key]}
+    degrees = Counter(key for pair in links(sets, 80) for key in pair)
+    assert sorted(members.collect()) == [
+        (key, classes[sets[key]], degrees[key]) for key in sets if sets[key]
+    ]
     expected = links({key: tokens for tokens, key in classes.items()}, 80)
     assert sorted(map(tuple, pairs.collect())) == [(*pair, j) for pair, j in expected.items()]
 
