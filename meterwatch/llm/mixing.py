@@ -6,7 +6,8 @@ decide for themselves, so they are not shuffled, a huge source is no burden, and
 Everything here is a built-in Spark expression.
 
 Documents are taken whole, however long, so a source meets its target in expectation and the more
-closely the more documents it has. Repeated rows each count, and an empty table gives no rows.
+closely the more documents it has. :func:`with_closest_seeds` brings small sources near theirs too.
+Repeated rows each count, and an empty table gives no rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwatch.llm.columns import unused_name
+from meterwatch.llm.columns import unused_name, word_count
 from meterwatch.runtime import broadcast_if_small, materialize, release
 
 # How ``monotonically_increasing_id`` lays out its result: the partition, then the row within it.
@@ -27,8 +28,9 @@ def source_rates(
     weights: Mapping[str | None, float] | Sequence[float],
     budget_share: float = 1.0,
     max_repeats: int = 3,
+    seed: int = 42,
 ) -> DataFrame:
-    """Per ``source``: its ``source_size``, ``weight``, ``target`` size and repetition ``rate``.
+    """Per ``source``: ``source_size``, ``weight``, ``target``, repetition ``rate`` and ``seed``.
 
     ``weights`` either names the sources, and others weigh nothing, or is a cycle that is dealt to
     the sources in code point order, null last. The sources share ``budget_share`` times the sum of
@@ -46,25 +48,62 @@ def source_rates(
     ceiling = F.col("source_size").cast("double") * max_repeats
     target = F.least(ceiling, F.col("weight") * _size_per_weight(weighted, ceiling, budget_share))
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-    return weighted.withColumns({"target": target, "rate": rate})
+    return weighted.withColumns({"target": target, "rate": rate, "seed": F.lit(seed)})
 
 
-def with_copies(docs: DataFrame, rates: DataFrame, key: Column, seed: int = 42) -> DataFrame:
+def with_closest_seeds(
+    docs: DataFrame, rates: DataFrame, size: Column, key: Column, trials: int = 32
+) -> DataFrame:
+    """``rates`` with, for each source, that of ``trials`` seeds which best meets its target.
+
+    A few long documents can throw one draw far off. All trials are summed in a single pass, and
+    the best of n misses by about an n-th as much. Of equally good seeds the smallest is taken.
+    """
+    drawn = docs.select("source", size.cast("long").alias("size"), key.alias("key"))
+    joined, figures = _with_figures(drawn, rates)
+    taken = (
+        F.sum(F.coalesce("size", F.lit(0)) * _copies(F.col(figures), F.col("key"), trial))
+        for trial in range(trials)
+    )
+    outcomes = joined.groupBy(F.col("source").alias("tried")).agg(F.array(*taken).alias("taken"))
+    misses = F.transform("taken", lambda words: F.abs(words - F.col("target")))
+    best = F.coalesce(F.array_position(misses, F.array_min(misses)) - 1, F.lit(0)).cast("int")
+    return materialize(
+        rates.join(outcomes, F.col("source").eqNullSafe(F.col("tried")), "left")
+        .withColumn("seed", F.col("seed") + best)
+        .select(rates.columns)
+    )
+
+
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` in words and ``key``, stored so that texts are read once."""
+    size, key = word_count("text").alias("size"), document_key().alias("key")
+    return materialize(docs.select("doc_id", "source", size, key))
+
+
+def plan_mix(
+    measured: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
+) -> DataFrame:
+    """The :func:`source_rates` of :func:`measure_documents`, each with its closest seed."""
+    size = F.col("size")
+    return with_closest_seeds(measured, source_rates(measured, size, weights), size, F.col("key"))
+
+
+def with_copies(docs: DataFrame, rates: DataFrame, key: Column) -> DataFrame:
     """``docs`` with the ``source_size`` and ``target`` of their source, and their ``copies``.
 
-    The draw follows from ``key`` and ``seed`` alone, so rows with equal keys draw alike. A source
+    The draw follows from ``key`` and the source's ``seed``, so equal keys draw alike. A source
     that ``rates`` lacks gets no copies. Other columns are kept unless a new one takes their name.
     """
     joined, figures = _with_figures(docs, rates)
     added = {name: F.col(figures)[name] for name in ("source_size", "target")}
-    copies = _copies(F.col(figures)["rate"], key, seed)
-    return joined.withColumns(added | {"copies": copies}).drop(figures)
+    return joined.withColumns(added | {"copies": _copies(F.col(figures), key)}).drop(figures)
 
 
-def mix(docs: DataFrame, rates: DataFrame, key: Column, seed: int = 42) -> DataFrame:
+def mix(docs: DataFrame, rates: DataFrame, key: Column) -> DataFrame:
     """Each row of ``docs``, with all its columns, as many times as :func:`with_copies` says."""
     joined, figures = _with_figures(docs, rates)
-    each_copy = F.explode(F.array_repeat(F.lit(0), _copies(F.col(figures)["rate"], key, seed)))
+    each_copy = F.explode(F.array_repeat(F.lit(0), _copies(F.col(figures), key)))
     return joined.withColumn(figures, each_copy).drop(figures)
 
 
@@ -73,8 +112,9 @@ def document_key() -> Column:
     return F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
 
 
-def _copies(rate: Column, key: Column, seed: int) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / float(2**53)
+def _copies(figures: Column, key: Column, trial: int = 0) -> Column:
+    rate = figures["rate"]
+    draw = F.shiftrightunsigned(F.xxhash64(key, figures["seed"] + trial), 11) / float(2**53)
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
     return F.coalesce(copies, F.lit(0)).cast("int")
 
@@ -82,7 +122,8 @@ def _copies(rate: Column, key: Column, seed: int) -> Column:
 def _with_figures(docs: DataFrame, rates: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with one more column, a struct of their source's figures, and that column's name."""
     source, figures = unused_name(docs, "rated_source"), unused_name(docs, "figures")
-    lookup = rates.select("source", F.struct("source_size", "target", "rate")).toDF(source, figures)
+    own_figures = F.struct("source_size", "target", "rate", "seed")
+    lookup = rates.select("source", own_figures).toDF(source, figures)
     is_own = F.col("source").eqNullSafe(F.col(source))
     joined = docs.join(broadcast_if_small(lookup, rates.count()), is_own, "left")
     return joined.drop(source), figures

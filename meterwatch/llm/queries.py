@@ -4,14 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch.llm import chat, licenses, mixing, packing, quality, site_templates, url_filter
-from meterwatch.llm.columns import word_count
 from meterwatch.llm.hamming_search import HammingIndex
 from meterwatch.llm.jaccard_join import similarity_groups
 from meterwatch.llm.shingles import Similarity
 from meterwatch.llm.tokens import tokenizer_file
 from meterwatch.llm.top_k import top_k_by_histograms
 from meterwatch.llm.url_filter import ListedRule
-from meterwatch.runtime import materialize
 from meterwatch.sources.tables import read_table
 
 LISTED_URL_RULES = (
@@ -137,13 +135,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix with the weights 5, 2, 1, 5, ... takes from each document."""
-    sized = materialize(
-        read_table(spark, data_dir, "documents").select(
-            "doc_id", "source", word_count("text").alias("size"), mixing.document_key().alias("key")
-        )
-    )
-    rates = mixing.source_rates(sized, F.col("size"), SOURCE_WEIGHT_CYCLE)
-    return mixing.with_copies(sized, rates, F.col("key")).selectExpr(
+    measured = mixing.measure_documents(read_table(spark, data_dir, "documents"))
+    rates = mixing.plan_mix(measured, SOURCE_WEIGHT_CYCLE)
+    return mixing.with_copies(measured, rates, F.col("key")).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
 

@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -49,6 +50,25 @@ def test_targets_are_reshared_and_met(table, set_option, set_limits):
     assert dict(taken) == pytest.approx(reshared(sizes), rel=0.08)
 
 
+def test_the_closest_seed_brings_small_uneven_sources_near_their_targets(table):
+    rng = random.Random(2)
+    sources = [*"abcdefg", None] * 30
+    rows = [(n, "w " * rng.randint(1, 30) ** 2, source, 1, 2) for n, source in enumerate(sources)]
+    rows += [rows[0], (None, "w", "a", 1, 2), (-1, None, "void", 1, 2)]
+    measured = mixing.measure_documents(table(rows, DOCS))
+
+    def misses(rates) -> dict:
+        per_source = mixing.with_copies(measured, rates, F.col("key")).groupBy("source")
+        miss = "abs(sum(size * copies) - max(target)) / greatest(max(target), 1)"
+        return dict(per_source.agg(F.expr(miss)).collect())
+
+    single = misses(mixing.source_rates(measured, F.col("size"), (5, 2, 1)))
+    closest = misses(mixing.plan_mix(measured, (5, 2, 1)))
+    assert all(closest[source] <= single[source] for source in single)
+    assert max(closest.values()) < 0.04 and max(single.values()) > 0.1
+    assert misses(mixing.plan_mix(measured.repartition(5), (5, 2, 1))) == closest
+
+
 def test_named_weights_and_a_very_long_text(table):
     rows = [(1, "w " * 200_000, "a", 0, 0), (2, "w", None, 0, 0), (3, "w", "b", 0, 0)]
     rates = mixing.source_rates(table(rows, DOCS), word_count("text"), {"a": 1, None: 1}, 0.5)
@@ -59,6 +79,7 @@ def test_an_empty_table_gives_no_rows(table):
     nothing = table([], DOCS)
     rates = mixing.source_rates(nothing, word_count("text"), (5, 2, 1))
     assert mixing.with_copies(nothing, rates, F.col("doc_id")).collect() == []
+    assert mixing.plan_mix(mixing.measure_documents(nothing), (5, 2, 1)).collect() == []
 
 
 def test_the_sample_mix_runs_no_python(spark, data_dir, capsys):
