@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch.llm import mixing, packing, quality
-from meterwatch.llm.columns import word_count
 from meterwatch.llm.jaccard_join import without_near_duplicates
 from meterwatch.llm.queries import SOURCE_WEIGHT_CYCLE, TOKENIZER, training_grades
 from meterwatch.llm.shingles import Similarity
@@ -37,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Copies keep their ``doc_id``. Null is a source of its own.
     """
-    rates = mixing.source_rates(docs, word_count("text"), SOURCE_WEIGHT_CYCLE)
+    rates = mixing.plan_mix(mixing.measure_documents(docs), SOURCE_WEIGHT_CYCLE)
     return mixing.mix(docs, rates, mixing.document_key())
 
 
