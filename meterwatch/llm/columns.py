@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,6 +14,21 @@ from pyspark.sql.types import DataType
 SLICE_ROWS = 256
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_SMALL_BUFFERS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
+
+def use_small_buffers(spark: SparkSession) -> None:
+    """Have the session move texts in small buffers from now on, unless it was set up otherwise.
+
+    By default a task sends Python up to 64 MB at once, and reads a row group's whole text column
+    in one request. Executors keep those buffers outside the heap long after the task has ended.
+    """
+    for name, value in _SMALL_BUFFERS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def word_count(text: Column | str) -> Column:

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from meterwatch.llm.columns import use_small_buffers
 from meterwatch.sources.tables import write_table
 from tests.llm.prose import edited, junk, prose
 
@@ -33,6 +34,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, table, tmp_path):
     assert packed == Counter(row.doc_id for row in outputs[2].collect())
 
 
+def test_small_buffers_give_way_to_the_session_s_own_setting(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(name, "9m")
+    for session in (plain, tuned):
+        use_small_buffers(session)
+    assert (plain.conf.get(name), tuned.conf.get(name)) == ("2m", "9m")
+
+
 def test_a_run_on_empty_tables_gives_no_rows(spark, table, tmp_path):
     table([], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
     table([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
