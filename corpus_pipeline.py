@@ -2,13 +2,15 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of ``docs``. The
-stages treat nulls, empty texts, repeated rows and empty tables as their operators do.
+stages treat nulls, empty texts, repeated rows and empty tables as their operators do. Any of them
+may be run alone, so each asks the session for small buffers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch.llm import mixing, packing, quality
+from meterwatch.llm.columns import use_small_buffers
 from meterwatch.llm.jaccard_join import without_near_duplicates
 from meterwatch.llm.queries import SOURCE_WEIGHT_CYCLE, TOKENIZER, training_grades
 from meterwatch.llm.shingles import Similarity
@@ -19,6 +21,7 @@ from meterwatch.sources.tables import read_table, write_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality model rejects. Without labels of both kinds, all documents stay."""
+    use_small_buffers(spark)
     model = quality.fit_to_grades(quality.measure_documents(docs), training_grades(spark, sf_dir))
     return model.accepted(docs)
 
@@ -28,6 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A repeated row stays once. Rows without words belong to no group, and stay.
     """
+    use_small_buffers(spark)
     return without_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
@@ -36,6 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Copies keep their ``doc_id``. Null is a source of its own.
     """
+    use_small_buffers(spark)
     rates = mixing.plan_mix(mixing.measure_documents(docs), SOURCE_WEIGHT_CYCLE)
     return mixing.mix(docs, rates, mixing.document_key())
 
@@ -45,6 +50,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one end-of-document token.
     """
+    use_small_buffers(spark)
     placed = packing.pack_documents(docs, tokenizer_file(TOKENIZER))
     return placed.withColumn("ids_crc32", F.crc32("token_ids"))
 
