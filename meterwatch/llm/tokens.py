@@ -11,7 +11,7 @@ from meterwatch.llm.columns import map_texts
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 300_000
 _LONGEST_CACHED = 64
 # Closing marks that are tokenized apart from the word before them. Those that end the strings of
 # special tokens are not among them.
@@ -55,6 +55,9 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._model = self._tokenizer.model
+        self._has_added_words = any(token.content.isalpha() for token in added)
         self.goes_by_word = self._by_word(_PROBE.encode()) == self._tokenized(_PROBE.encode())
 
     def encode(self, text: bytes) -> bytes:
@@ -62,10 +65,13 @@ class Encoder(dict):
         return self._by_word(text) if self.goes_by_word else self._tokenized(text)
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_MARKS)
         # Variants are cheap to derive, so they leave half of the room to the words themselves.
         room = _CACHED_WORDS // 2
-        if stem != word and stem[-1:].isalnum():
+        if word.isalpha() and word.islower() and not self._has_added_words:
+            # There is nothing to normalise or split, which is most of the cost of tokenizing.
+            parts = self._model.tokenize(word.decode())
+            ids, room = _packed([part.id for part in parts]), _CACHED_WORDS
+        elif (stem := word.rstrip(_MARKS)) != word and stem[-1:].isalnum():
             ids = self[stem] + self[word[len(stem) :]]
         elif word.isalnum() and word != word.lower():
             ids = self[word.lower()]

@@ -42,6 +42,18 @@ def test_the_word_cache_never_changes_the_ids(name):
         assert encoder.encode(text.encode()) == as_bytes(expected), text
 
 
+def test_a_full_cache_and_added_words_never_change_the_ids(monkeypatch):
+    monkeypatch.setattr("meterwatch.llm.tokens._CACHED_WORDS", 50)
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
+    text = f"{prose(random.Random(1), 2000)} submeterings"
+    for added in ([], ["submetering"]):
+        tokenizer.add_tokens(added)
+        encoder = Encoder(tokenizer.to_str())
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text.encode()) == as_bytes(expected)
+        assert encoder.goes_by_word and len(encoder) <= 50
+
+
 @settings(deadline=None, database=None)
 @given(st.integers(1, 40), st.lists(st.integers(0, 999), max_size=80))
 def test_the_tree_finds_the_tightest_sequence(capacity, draws):
