@@ -15,6 +15,7 @@ from meterwatch.plans.scoring import score_readings, train_models
 from meterwatch.reports.buildings import building_figures
 from meterwatch.runtime import small_table
 from meterwatch.schema import HAS_KEY, MEASURES, PREDICTIONS_SCHEMA, READINGS_SCHEMA
+from meterwatch.settings import Settings
 from meterwatch.streaming import ingest, live_series, monitors
 from meterwatch.streaming.batches import process_available, read_feed
 from tests import brute_force, samples
@@ -136,6 +137,22 @@ def test_live_baselines_equal_those_of_the_accepted_rows(spark, tmp_path, set_li
     assert {row.problem for row in set_aside} == {"late", "no_key"}
 
 
+def test_a_week_of_five_minute_readings_is_carried_for_a_split_building(
+    spark, tmp_path, set_limits
+):
+    set_limits(maxTaskRows=1_000)
+    week = 2016
+    rows = [(n, samples.START, "hall", *[float(n)] * len(MEASURES)) for n in range(3_000)]
+
+    def job(feed):
+        return live_series.track_deviation(feed, f"{tmp_path}/out", Settings(window_rows=week))
+
+    feed_in_turn(spark, tmp_path, [rows[:2_900], rows[2_900:]], READINGS_SCHEMA, job)
+    live = live_series.read_deviations(spark, f"{tmp_path}/out")
+    expected = {n: (max(0, n - week + 1) + n) / 2 for n in range(3_000)}
+    assert dict(live.select("row_id", "electricity_rmean").collect()) == pytest.approx(expected)
+
+
 def test_a_building_with_lower_ids_is_scored_without_touching_the_others(spark, tmp_path):
     def reading(row_id, building):
         return (row_id, samples.START, building, *[1.0] * len(MEASURES))
