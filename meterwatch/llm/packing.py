@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterwatch.llm.tokens import ID_BYTES, token_ids
+from meterwatch.llm.tokens import CACHED_WORDS, ID_BYTES, token_ids
 
 SEQUENCE_TOKENS = 2048
 SHARD_DOCUMENTS = 32_768
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = 0,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``token_ids`` of each piece of each row.
 
@@ -30,7 +34,7 @@ def cut_into_pieces(
     full pieces and a rest. A null or empty text is one piece of one token. Rows with a null or
     repeated id are cut like any other, and other columns are ignored.
     """
-    ids = token_ids(docs.sparkSession, "text", tokenizer_path, end_id)
+    ids = token_ids(docs.sparkSession, "text", tokenizer_path, end_id, cached_words)
     piece_bytes = capacity * ID_BYTES
     return (
         docs.select("doc_id", ids.alias("ids"))
@@ -77,10 +81,14 @@ def pack_pieces(
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = 0,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """:func:`cut_into_pieces` and then :func:`pack_pieces`."""
-    pieces = cut_into_pieces(docs, tokenizer_path, capacity, end_id)
+    pieces = cut_into_pieces(docs, tokenizer_path, capacity, end_id, cached_words)
     return pack_pieces(pieces, docs.count(), capacity)
 
 

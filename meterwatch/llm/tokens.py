@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 from meterwatch.llm.columns import map_texts
 
 ID_BYTES = 4
+CACHED_WORDS = 800_000
 
-_CACHED_WORDS = 800_000
 _LONGEST_CACHED = 64
 # Closing marks that are tokenized apart from the word before them. Those that end the strings of
 # special tokens are not among them.
@@ -25,11 +25,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str, end_id: int) -> Column:
+def token_ids(
+    spark: SparkSession,
+    text: Column | str,
+    tokenizer_path: str,
+    end_id: int,
+    cached_words: int = CACHED_WORDS,
+) -> Column:
     """The ids of a whole text, without added special tokens, and then ``end_id``, as binary.
 
     Null counts as the empty text. The tokenizer file is read here and sent to the executors, where
-    each Python worker keeps its encoder from task to task.
+    each Python worker keeps its encoder from task to task, with the ids of up to ``cached_words``
+    words. That number trades memory for speed and never changes the ids.
     """
     shared = spark.sparkContext.broadcast({"json": Path(tokenizer_path).read_text("utf-8")})
     ending = _packed([end_id])
@@ -37,7 +44,7 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str, end_
     def encode(data: bytes) -> bytes:
         state = shared.value
         if "encoder" not in state:
-            state["encoder"] = Encoder(state["json"])
+            state["encoder"] = Encoder(state["json"], cached_words)
         return state["encoder"].encode(data) + ending
 
     return map_texts(text, encode, "binary")
@@ -50,8 +57,9 @@ class Encoder(dict):
     words up is then many times faster than tokenizing. Other tokenizers get the whole text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, cached_words: int = CACHED_WORDS):
         super().__init__()
+        self._cached_words = cached_words
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -66,18 +74,18 @@ class Encoder(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         # Variants are cheap to derive, so they leave half of the room to the words themselves.
-        room = _CACHED_WORDS // 2
+        room = self._cached_words // 2
         if word.isalpha() and word.islower() and not self._has_added_words:
             # There is nothing to normalise or split, which is most of the cost of tokenizing.
             parts = self._model.tokenize(word.decode())
-            ids, room = _packed([part.id for part in parts]), _CACHED_WORDS
+            ids, room = _packed([part.id for part in parts]), self._cached_words
         elif (stem := word.rstrip(_MARKS)) != word and stem[-1:].isalnum():
             ids = self[stem] + self[word[len(stem) :]]
         elif word.isalnum() and word != word.lower():
             ids = self[word.lower()]
         else:
-            ids, room = self._tokenized(word), _CACHED_WORDS
-        if len(self) >= _CACHED_WORDS:
+            ids, room = self._tokenized(word), self._cached_words
+        if len(self) >= self._cached_words:
             self.clear()
         if len(self) < room and len(word) <= _LONGEST_CACHED:
             self[word] = ids

@@ -42,18 +42,28 @@ def test_the_word_cache_never_changes_the_ids(name):
         assert encoder.encode(text.encode()) == as_bytes(expected), text
 
 
-def test_a_full_cache_and_added_words_never_change_the_ids(monkeypatch):
-    monkeypatch.setattr("meterwatch.llm.tokens._CACHED_WORDS", 50)
+def test_a_full_cache_and_added_words_never_change_the_ids():
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
     text = f"{prose(random.Random(1), 2000)} submeterings"
     for added in ([], ["submetering"]):
         tokenizer.add_tokens(added)
-        encoder = Encoder(tokenizer.to_str())
+        encoder = Encoder(tokenizer.to_str(), cached_words=50)
         expected = tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text.encode()) == as_bytes(expected)
         assert encoder.goes_by_word and len(encoder) <= 50
 
 
+@pytest.mark.parametrize("cached_words", [0, 20])
+def test_packing_gives_the_same_ids_with_any_cache(table, ids_of, cached_words):
+    texts = [None, "", prose(random.Random(2), 3000)]
+    docs = table(enumerate(texts), "doc_id long, text string")
+    tokenizer = tokenizer_file(queries.TOKENIZER)
+    pieces = sorted(packing.pack_documents(docs, tokenizer, cached_words=cached_words).collect())
+    for doc_id, text in enumerate(texts):
+        own = (piece.token_ids for piece in pieces if piece.doc_id == doc_id)
+        assert b"".join(own) == as_bytes(ids_of(text))
+
+
 @settings(deadline=None, database=None)
 @given(st.integers(1, 40), st.lists(st.integers(0, 999), max_size=80))
 def test_the_tree_finds_the_tightest_sequence(capacity, draws):
