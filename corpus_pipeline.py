@@ -18,6 +18,9 @@ from meterwatch.llm.tokens import tokenizer_file
 from meterwatch.runtime import new_work_folder
 from meterwatch.sources.tables import read_table, write_table
 
+# Executors still hold memory from the earlier stages when packing starts, so it caches fewer words.
+CACHED_WORDS = 300_000
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality model rejects. Without labels of both kinds, all documents stay."""
@@ -51,7 +54,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is one end-of-document token.
     """
     use_small_buffers(spark)
-    placed = packing.pack_documents(docs, tokenizer_file(TOKENIZER))
+    placed = packing.pack_documents(docs, tokenizer_file(TOKENIZER), cached_words=CACHED_WORDS)
     return placed.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
