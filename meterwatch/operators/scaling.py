@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterwatch.functions.numbers import finite
 from meterwatch.operators.cleaning import null_non_finite
-from meterwatch.runtime import small_table
+from meterwatch.runtime import materialize, small_table
 from meterwatch.schema import quoted, require_columns
 
 SCALER_SCHEMA = "position int, feature string, minimum double, maximum double"
@@ -26,10 +27,23 @@ class Scaler:
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> "Scaler":
         """Find the range of each feature's finite values, in one pass."""
-        require_columns(frame.columns, features, "the rows to fit a scaler on")
-        extremes = [f"double({end}({quoted(name)}))" for name in features for end in ("min", "max")]
-        found = null_non_finite(frame, features).selectExpr(*extremes).first()
-        return cls(dict(zip(features, zip(found[0::2], found[1::2]))))
+        return cls._from_extremes(features, frame.agg(*_extremes(frame, features)).first().asDict())
+
+    @classmethod
+    def fit_while_storing(
+        cls, frame: DataFrame, features: Sequence[str]
+    ) -> tuple["Scaler", DataFrame]:
+        """Materialize ``frame``, and fit on its rows as they go by instead of reading them again.
+
+        A task that runs twice changes no minimum or maximum, so lost executors do no harm.
+        """
+        seen = Observation()
+        stored = materialize(frame.observe(seen, *_extremes(frame, features)))
+        return cls._from_extremes(features, seen.get), stored
+
+    @classmethod
+    def _from_extremes(cls, features: Sequence[str], found: Mapping[str, float | None]) -> "Scaler":
+        return cls({name: (found[f"min{n}"], found[f"max{n}"]) for n, name in enumerate(features)})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
@@ -73,3 +87,12 @@ class Scaler:
         if low is None:
             return "double(NULL)"
         return f"({quoted(name)} - ({low!r}d)) / {(high - low) or 1.0!r}d"
+
+
+def _extremes(frame: DataFrame, features: Sequence[str]) -> list[Column]:
+    require_columns(frame.columns, features, "the rows to fit a scaler on")
+    return [
+        extreme(finite(name)).cast("double").alias(f"{end}{number}")
+        for number, name in enumerate(features)
+        for end, extreme in (("min", F.min), ("max", F.max))
+    ]

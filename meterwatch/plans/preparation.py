@@ -71,9 +71,9 @@ def prepare_model_input(readings: DataFrame, settings: Settings = DEFAULTS) -> M
     """Select, clean and extend the readings, and fit the scaler. Unknown columns are dropped."""
     known = readings.select(present(readings, [*IDENTITY, *MEASURES]))
     cleaned, series, bounds = select_and_clean(known, settings)
-    features = materialize(add_model_features(cleaned, series, settings))
+    extended = add_model_features(cleaned, series, settings)
+    scaler, features = Scaler.fit_while_storing(extended, model_feature_names(known))
     release(cleaned)
-    scaler = Scaler.fit(features, model_feature_names(known))
     return ModelInput(features, series.rows, bounds, scaler)
 
 
