@@ -16,8 +16,7 @@ _BLOCKS = frozenset(
     section summary table tbody td tfoot th thead tr ul""".split()
 )
 _FURNITURE = frozenset(
-    """aside audio button canvas dialog footer form menu nav object select svg template
-    video""".split()
+    "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 # Start tags, and the open elements whose end tag they imply.
 _ENDS = {
@@ -66,6 +65,7 @@ class _Element(NamedTuple):
     tag: str
     region: int
     is_furniture: bool
+    in_form: bool = False
 
 
 class _OpenBlock(NamedTuple):
@@ -122,7 +122,8 @@ class Page:
     def _add_text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
-        self._runs.append((text, self._elements[-1].is_furniture, self._open_tags["a"] > 0))
+        element = self._elements[-1]
+        self._runs.append((text, element.is_furniture or element.in_form, self._open_tags["a"] > 0))
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS
@@ -146,7 +147,7 @@ class Page:
             self._end_block()
 
     def _pop(self) -> str:
-        tag, region, _ = self._elements[-1]
+        tag, region, _, _ = self._elements[-1]
         if tag in _BLOCKS:
             self._end_block()
             _, path_hash, first_block, contents = self._open_blocks.pop()
@@ -193,7 +194,10 @@ def _classified(tag: str, attributes: str, parent: _Element) -> _Element:
     if values and not is_furniture:
         names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
         is_furniture = any(_names_furniture(name, parent.region) for name in names)
-    return _Element(tag, _ARTICLE if tag == "article" else parent.region, is_furniture)
+    # Some sites wrap the whole page in a form, which does not make its article a part of that form.
+    if tag == "article":
+        return _Element(tag, _ARTICLE, is_furniture)
+    return _Element(tag, parent.region, is_furniture, parent.in_form or tag == "form")
 
 
 def _names_furniture(name: str, region: int) -> bool:

@@ -22,6 +22,9 @@ PAGES = "url string, html string, host string, template int"
         ("<article>x<article>reply</article><div id='userComments'>y</div></article>", "x"),
         ("<div class='has-sidebar'><p>x <span class=ad>buy</span> y<aside>z</aside></div>", "x y"),
         ("<form><nav>n</nav><main>x<form>y</form><p hidden>z</main></form>", "x"),
+        ("<form id=page><div>Search</div><article><p>x<form><p>y</form></article>z</form>", "x"),
+        ("<form><article>x</article><div class=comments><article>y</article></div></form>", "x"),
+        ("<p>x<form><div>Your name <input></div></form>", "x"),
         ("<div><a>Home</a> | <a>News</a></div><p>see <a>this</a> page", "see this page"),
         ("<article><ul><li class=ad>a<li><a>b</a></ul><table><tr><td>c<td>d", "b\nc\nd"),
         ("<![odd[x]]><p>a<svg/>b<!-- never closed <p>c", "ab"),
