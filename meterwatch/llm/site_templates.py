@@ -1,13 +1,15 @@
 """Extract the main text of web pages by removing each site's template.
 
 What a site repeats on many of its pages is not the content of any of them. A first pass hashes the
-element subtrees of all pages and counts them per host. A second pass deletes the recurring subtrees
-from each page. Only hashes are shuffled to learn the templates.
+element subtrees of all pages and counts them per host. A second looks up each page's subtrees among
+the recurring ones, of which a host may have any number, and a third deletes those that were found.
+Only hashes are shuffled to learn the templates and to look them up.
 
 Adverts, comments and the like change from page to page, and a host may have too few pages to show a
 template. So whatever the markup itself declares to be such furniture is left out as well.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,22 +26,30 @@ _OUTLINE = "content long, subtrees array<struct<digest: long, in_article: boolea
 
 
 class Recurrence(NamedTuple):
-    """On how many different pages of a host, and on what share of them, a template must stand."""
+    """On how many different pages of a host, and on what share of them, a template must stand.
+
+    From ``enough_pages`` on, the share no longer matters.
+    """
 
     pages: int
     share: float
+    enough_pages: float = math.inf
 
     def is_met(self, pages: Column, host_pages: Column) -> Column:
         """Whether a subtree on ``pages`` of ``host_pages`` pages recurs this much."""
-        return (pages >= self.pages) & (pages / host_pages >= self.share)
+        is_widespread = (pages / host_pages >= self.share) | (pages >= self.enough_pages)
+        return (pages >= self.pages) & is_widespread
 
 
 def learn_templates(
     pages: DataFrame,
-    around_article: Recurrence = Recurrence(3, 0.4),
+    around_article: Recurrence = Recurrence(3, 0.4, enough_pages=20),
     in_article: Recurrence = Recurrence(5, 0.8),
 ) -> DataFrame:
-    """``host`` and ``template``, the digests of its recurring subtrees, from ``url`` and ``html``.
+    """A row of ``host`` and ``digest`` for each recurring subtree, from ``url`` and ``html``.
+
+    The menu of one section or language stands on a small share of a large host, so outside an
+    ``<article>`` a number of pages is enough by itself.
 
     Subtrees inside an ``<article>`` need more evidence, since authors do repeat lines. Pages with
     the same content count once, so copies do not turn an article into a template. Pages without a
@@ -62,14 +72,14 @@ def learn_templates(
     hosts = counts.where("digest IS NULL").selectExpr("host", "count AS host_pages")
     figures = F.col("count"), F.col("host_pages")
     recurs = F.when(F.col("in_article"), in_article.is_met(*figures))
-    # Stored before it is grouped by host, which would keep Spark from splitting a large host.
     recurring = materialize(
         counts.where("digest IS NOT NULL")
         .join(hosts, "host")
         .where(recurs.otherwise(around_article.is_met(*figures)))
+        .select("host", "digest")
     )
     release(counts)
-    return recurring.groupBy("host").agg(F.sort_array(F.collect_set("digest")).alias("template"))
+    return recurring
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -92,15 +102,35 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
             ]
             yield pa.array(texts, result)
 
-    host, template = unused_name(pages, "host"), unused_name(pages, "template")
-    stored = materialize(templates.select("host", "template").toDF(host, template))
+    key, template = unused_name(pages, "page_key"), unused_name(pages, "template")
+    recurring = materialize(templates.select("host", "digest"))
+    stored = materialize(_templates_per_page(pages, recurring).toDF(key, template))
+    release(recurring)
     lookup = broadcast_if_small(stored, stored.agg(F.sum(F.size(template))).first()[0] or 0)
     extracted = extract("html", template)
     return (
-        pages.withColumn(host, url_host("url"))
-        .join(lookup, host, "left")
+        pages.withColumn(key, _page_key())
+        .join(lookup, key, "left")
         .withColumns({name: extracted[name] for name in ("text", "template_blocks")})
-        .drop(host, template)
+        .drop(key, template)
+    )
+
+
+def _page_key() -> Column:
+    """Equal for pages with the same host and markup, which lose the same subtrees."""
+    return F.unhex(F.md5(F.concat_ws("/", url_host("url"), F.md5("html"))))
+
+
+def _templates_per_page(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """The key of each page that has recurring subtrees, and their digests."""
+    digests = map_texts("html", _digests, "array<long>")
+    return (
+        pages.select(_page_key().alias("key"), url_host("url").alias("host"), "html")
+        .where("host != ''")
+        .select("key", "host", F.explode(digests).alias("digest"))
+        .join(broadcast_if_small(templates, templates.count()), ["host", "digest"], "left_semi")
+        .groupBy("key")
+        .agg(F.collect_set("digest"))
     )
 
 
@@ -108,6 +138,10 @@ def _parsed(markup: bytes) -> Page:
     return Page(markup.decode("utf-8-sig", errors="replace"))
 
 
+def _digests(markup: bytes) -> list[int]:
+    return list({subtree.digest for subtree in _parsed(markup).subtrees})
+
+
 def _outline(markup: bytes) -> tuple[int, list[tuple[int, bool]]]:
     page = _parsed(markup)
     content = xxhash.xxh3_64_intdigest(page.main_text()[0].encode()) >> 1

@@ -4,8 +4,9 @@ FP-growth finds the token combinations that are frequent among blocked URLs. Eac
 against all labelled URLs, and those with enough support and confidence become rules. Rules are
 matched through an inverted index, so a URL is only compared with rules filed under its own tokens.
 
-URLs with the same tokens form one *pattern*. Patterns are what is counted and matched: a page that
-was crawled a million times is no more evidence, and no more work, than a page crawled once.
+URLs with the same tokens form one *pattern*, which is matched once and weighs as much as it has
+distinct URLs. So pages that differ only in a number all count, while a page that was crawled a
+million times is no more evidence than a page crawled once.
 """
 
 import math
@@ -22,6 +23,7 @@ from meterwatch.runtime import broadcast_if_small, materialize, release, small_t
 RULE_SCHEMA = "antecedent array<string>, filed_under string, support long, confidence double"
 
 _SLICE_TOKENS = 3
+_COPIES_AT_ONCE = 1_000
 
 
 class ListedRule(NamedTuple):
@@ -75,30 +77,32 @@ def weak_label(url: Column | str, listed: Sequence[ListedRule], words: Sequence[
 def mine_block_rules(
     labelled: DataFrame,
     min_support: float = 0.005,
-    min_patterns: int = 2,
+    min_urls: int = 2,
     min_confidence: float = 0.95,
     max_rule_tokens: int = 3,
 ) -> DataFrame:
     """Rules (:data:`RULE_SCHEMA`) that predict the boolean ``blocked`` from the tokens of ``url``.
 
-    A rule's ``support`` is the number of blocked patterns that hold all tokens of its
-    ``antecedent``. It must reach ``min_patterns`` and the share ``min_support`` of the blocked
-    patterns. ``confidence`` is the blocked share of all patterns that hold the tokens. A rule that
+    A rule's ``support`` is the number of distinct blocked URLs that hold all tokens of its
+    ``antecedent``. It must reach ``min_urls`` and the share ``min_support`` of the distinct blocked
+    URLs. ``confidence`` is the blocked share of all distinct URLs that hold the tokens. A rule that
     merely adds tokens to another is left out.
 
     Every such rule of up to ``max_rule_tokens`` tokens is found, however long the URLs are.
 
-    Rows with a null label are ignored, and a pattern with mixed labels is blocked if most are.
+    Rows with a null label are ignored, and a URL with mixed labels is blocked if most are.
     A null URL has no tokens. Without blocked rows there are no rules.
     """
     patterns = materialize(
-        labelled.select(url_tokens("url").alias("tokens"), F.col("blocked").cast("int"))
+        labelled.select("url", F.col("blocked").cast("int"))
         .where("blocked IS NOT NULL")
-        .groupBy("tokens")
+        .groupBy("url")
         .agg((F.avg("blocked") > 0.5).alias("blocked"))
+        .groupBy(url_tokens("url").alias("tokens"))
+        .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"))
     )
-    blocked = patterns.where("blocked").count()
-    needed = max(1, min_patterns, math.ceil(min_support * blocked))
+    blocked = patterns.agg(F.sum("blocked_urls")).first()[0] or 0
+    needed = max(1, min_urls, math.ceil(min_support * blocked))
     if blocked < needed:
         return small_table(labelled.sparkSession, [], RULE_SCHEMA)
 
@@ -107,8 +111,8 @@ def mine_block_rules(
             F.col("support") >= needed
         )
     )
-    whole_baskets = _baskets(patterns.where("blocked"), tokens, min_confidence)
-    baskets = materialize(_in_short_baskets(whole_baskets, max_rule_tokens))
+    whole_baskets = _baskets(patterns.where("blocked_urls > 0"), tokens, min_confidence)
+    baskets = materialize(_weighted(_in_short_baskets(whole_baskets, max_rule_tokens), needed))
     # Half a basket less keeps rounding from raising the count that FP-growth derives.
     growth = FPGrowth(itemsCol="basket", minSupport=(needed - 0.5) / baskets.count())
     itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens)
@@ -170,9 +174,9 @@ def _digest(tokens: Column) -> Column:
 
 
 def _rated(patterns: DataFrame, *by: str) -> DataFrame:
-    support = F.count_if("blocked")
+    support = F.sum("blocked_urls")
     return patterns.groupBy(*by).agg(
-        support.alias("support"), (support / F.count("*")).alias("confidence")
+        support.alias("support"), (support / F.sum("urls")).alias("confidence")
     )
 
 
@@ -182,10 +186,12 @@ def _baskets(patterns: DataFrame, tokens: DataFrame, min_confidence: float) -> D
     frequent = F.collect_list(F.when(F.col("support").isNotNull(), F.col("token")))
     return (
         patterns.select(
-            _digest(F.col("tokens")).alias("pattern"), F.explode_outer("tokens").alias("token")
+            _digest(F.col("tokens")).alias("pattern"),
+            "blocked_urls",
+            F.explode_outer("tokens").alias("token"),
         )
         .join(tokens, "token", "left")
-        .groupBy("pattern", F.when(is_rule, F.col("token")))
+        .groupBy("pattern", "blocked_urls", F.when(is_rule, F.col("token")))
         .agg(F.sort_array(frequent).alias("tokens"))
     )
 
@@ -199,12 +205,27 @@ def _in_short_baskets(baskets: DataFrame, together: int) -> DataFrame:
     """
     slices = f"greatest(int(ceil(size(tokens) / {_SLICE_TOKENS})), {together})"
     chosen_slice = f"slice(tokens, chosen * {_SLICE_TOKENS} + 1, {_SLICE_TOKENS})"
-    growing = baskets.selectExpr("tokens", "-1 AS previous", "slice(tokens, 1, 0) AS basket")
+    kept = "tokens", "blocked_urls"
+    growing = baskets.selectExpr(*kept, "-1 AS previous", "slice(tokens, 1, 0) AS basket")
     for remaining in range(together, 0, -1):
         growing = growing.selectExpr(
             "*", f"explode(sequence(previous + 1, {slices} - {remaining})) AS chosen"
-        ).selectExpr("tokens", "chosen AS previous", f"concat(basket, {chosen_slice}) AS basket")
-    return growing.select("basket")
+        ).selectExpr(*kept, "chosen AS previous", f"concat(basket, {chosen_slice}) AS basket")
+    return growing.select("basket", "blocked_urls")
+
+
+def _weighted(baskets: DataFrame, needed: int) -> DataFrame:
+    """Each basket once per blocked URL, since FP-growth takes no weights.
+
+    With ``needed`` copies all of a basket is frequent, so more would change nothing. The copies of
+    a heavy basket are made in portions, by many tasks.
+    """
+    copies = f"least(blocked_urls, {needed})"
+    return (
+        baskets.selectExpr("basket", f"explode(sequence({copies}, 1, -{_COPIES_AT_ONCE})) AS due")
+        .hint("rebalance")
+        .selectExpr(f"explode(array_repeat(basket, int(least(due, {_COPIES_AT_ONCE})))) AS basket")
+    )
 
 
 def _filed_under_rarest_token(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -66,6 +66,31 @@ def test_unmarked_templates_go_and_content_stays(table, set_limits, broadcast_ro
     assert {row.template_blocks for row in rows if "A.org" in str(row.url)} == {3}
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_each_section_of_a_large_host_loses_its_own_template(table, set_limits, broadcast_rows):
+    set_limits(broadcastRows=broadcast_rows)
+
+    def page(section: int, body: str) -> str:
+        return f"<div>Topics of {section}</div><div>{body}</div><div>Desk {section}</div>"
+
+    whole = "Topics of {0}\n{1}\nDesk {0}".format
+    expected = [("http://other.org/", page(0, "story 0.0"), whole(0, "story 0.0"), 0)]
+    expected += [("http://big.org/copy", page(9, "same"), whole(9, "same"), 0)] * 30
+    for section, size in enumerate([90, 80, 70, 60, 20, 19]):
+        for n in range(size):
+            story = f"story {section}.{n}"
+            result = (story, 2) if size >= 20 else (whole(section, story), 0)
+            expected.append((f"http://big.org/{section}/{n}", page(section, story), *result))
+    for n in range(50):
+        article = f"<article><p>post {n}<p>a motto</article>"
+        expected.append(("http://big.org/posts", article, f"post {n}\na motto", 0))
+
+    pages = table(expected, PAGES)
+    rows = extract_main_text(pages, learn_templates(pages)).collect()
+    found = [(row.url, row.html, row.text, row.template_blocks) for row in rows]
+    assert sorted(found) == sorted(expected)
+
+
 def test_an_empty_table_gives_no_rows(table):
     nothing = table([], PAGES)
     assert extract_main_text(nothing, learn_templates(nothing)).collect() == []

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 from meterwatch.llm import queries
 from meterwatch.llm.url_filter import RULE_SCHEMA, judge_urls, mine_block_rules
@@ -24,9 +24,9 @@ LISTED = {
 }
 
 
-def minimal_rules(patterns, support: int, confidence: float) -> dict:
+def minimal_rules(urls, support: int, confidence: float) -> dict:
     seen, bad = Counter(), Counter()
-    for tokens, is_bad in set(patterns):
+    for tokens, is_bad in urls:
         subsets = [frozenset(c) for size in (1, 2, 3) for c in combinations(tokens, size)]
         seen.update(subsets)
         bad.update(subsets * is_bad)
@@ -58,7 +58,7 @@ def test_mined_rules_equal_brute_force_and_block_unseen_urls(table):
 
     rows = [(url, is_bad) for url, (_, is_bad) in labelled.items()]
     odd = [(None, False), ("http://wiki.org/", None), *rows[:1] * 300]
-    rules = mine_block_rules(table(rows + odd, "url string, blocked boolean"), min_patterns=3)
+    rules = mine_block_rules(table(rows + odd, "url string, blocked boolean"), min_urls=3)
     assert {frozenset(rule.antecedent): rule.support for rule in rules.collect()} == expected
 
     unseen = {
@@ -71,6 +71,28 @@ def test_mined_rules_equal_brute_force_and_block_unseen_urls(table):
     assert {row.url: (row.verdict, row.mined_rule) for row in judged.collect()} == unseen
 
 
+def test_a_host_whose_pages_differ_only_in_numbers_gets_a_rule(table):
+    others = [f"http://{''.join(name)}.org/" for name in product("abcdefgh", repeat=4)]
+    rows = [(url, True) for url in others]
+    rows += [(f"http://wiki.org/{number}", False) for number in range(1904)]
+    rows += [(f"http://jackpot.org/{number}", True) for number in range(3000)]
+    rules = mine_block_rules(table(rows, "url string, blocked boolean"))
+    assert [(rule.antecedent, rule.support) for rule in rules.collect()] == [
+        (["host:jackpot"], 3000)
+    ]
+    unseen = table([("http://jackpot.org/98765",)], "url string")
+    assert judge_urls(unseen, [], rules).first().verdict == "block"
+
+
+def test_combinations_are_weighed_by_distinct_urls(table):
+    rows = [(f"http://free.org/prize/{number}", number > 0) for number in range(40)]
+    rows += [(f"http://free.org/news/{number}", False) for number in range(40)]
+    rows += [(f"http://shop.org/prize/{number}", number < 30) for number in range(40)]
+    rows += [("http://once.org/", True), ("http://free.org/prize/0", False)] * 500
+    rules = mine_block_rules(table(rows, "url string, blocked boolean"), min_urls=30)
+    assert rules.drop("filed_under").collect() == [(["host:free", "path:prize"], 39, 39 / 40)]
+
+
 def test_very_long_urls_do_not_multiply_the_combinations(table):
     path = "/".join(a + b for a in "abcdefghij" for b in "abcdefghij")
     rows = [(f"http://{host}.org/{path}", True) for host in "uvw"] + [("http://x.org/", False)]
@@ -91,7 +113,7 @@ def test_rules_among_the_least_telling_tokens_of_long_urls_are_found(table):
     assert frozenset({"path:a", "path:k", "path:v"}) in minimal_rules(labelled.values(), 20, 1)
 
     rows = table([(url, bad) for url, (_, bad) in labelled.items()], "url string, blocked boolean")
-    rules = mine_block_rules(rows, min_patterns=20, min_confidence=0.85).collect()
+    rules = mine_block_rules(rows, min_urls=20, min_confidence=0.85).collect()
     assert {frozenset(rule.antecedent): rule.support for rule in rules} == expected
 
 
