@@ -1,8 +1,9 @@
 """Allow or block URLs: by a curated list where it applies, elsewhere by mined association rules.
 
-FP-growth finds the token combinations that are frequent among blocked URLs. Each is then counted
-against all labelled URLs, and those with enough support and confidence become rules. Rules are
-matched through an inverted index, so a URL is only compared with rules filed under its own tokens.
+FP-growth finds the short token combinations that are frequent among blocked URLs. Each is then
+counted against all labelled URLs, and those with enough support and confidence become rules. Those
+that only lack confidence are extended, a token at a time, until none is left. Rules are matched
+through an inverted index, so a URL is only compared with rules filed under its own tokens.
 
 URLs with the same tokens form one *pattern*, which is matched once and weighs as much as it has
 distinct URLs. So pages that differ only in a number all count, while a page that was crawled a
@@ -11,6 +12,7 @@ million times is no more evidence than a page crawled once.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -22,6 +24,7 @@ from meterwatch.runtime import broadcast_if_small, materialize, release, small_t
 
 RULE_SCHEMA = "antecedent array<string>, filed_under string, support long, confidence double"
 
+_SHORT_TOKENS = 3
 _SLICE_TOKENS = 3
 _COPIES_AT_ONCE = 1_000
 
@@ -79,7 +82,6 @@ def mine_block_rules(
     min_support: float = 0.005,
     min_urls: int = 2,
     min_confidence: float = 0.95,
-    max_rule_tokens: int = 3,
 ) -> DataFrame:
     """Rules (:data:`RULE_SCHEMA`) that predict the boolean ``blocked`` from the tokens of ``url``.
 
@@ -88,7 +90,7 @@ def mine_block_rules(
     URLs. ``confidence`` is the blocked share of all distinct URLs that hold the tokens. A rule that
     merely adds tokens to another is left out.
 
-    Every such rule of up to ``max_rule_tokens`` tokens is found, however long the URLs are.
+    Every such rule is found, however many tokens it takes and however long the URLs are.
 
     Rows with a null label are ignored, and a URL with mixed labels is blocked if most are.
     A null URL has no tokens. Without blocked rows there are no rules.
@@ -112,15 +114,17 @@ def mine_block_rules(
         )
     )
     whole_baskets = _baskets(patterns.where("blocked_urls > 0"), tokens, min_confidence)
-    baskets = materialize(_weighted(_in_short_baskets(whole_baskets, max_rule_tokens), needed))
+    baskets = materialize(_weighted(_in_short_baskets(whole_baskets, _SHORT_TOKENS), needed))
     # Half a basket less keeps rounding from raising the count that FP-growth derives.
     growth = FPGrowth(itemsCol="basket", minSupport=(needed - 0.5) / baskets.count())
-    itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens)
+    itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= _SHORT_TOKENS)
     candidates = materialize(_filed_under_rarest_token(itemsets, tokens))
-    confident = materialize(
-        _rated(_matches(patterns, candidates), "antecedent", "filed_under").where(
-            (F.col("support") >= needed) & (F.col("confidence") >= min_confidence)
-        )
+    short = materialize(_frequent(patterns, candidates, needed))
+    longer = _longer_combinations(patterns, tokens, short, needed, min_confidence)
+    confident = (
+        reduce(DataFrame.unionByName, longer, short)
+        .where(F.col("confidence") >= min_confidence)
+        .drop("allowed")
     )
     redundant = (
         _matches(confident.select(F.col("antecedent").alias("tokens")), confident)
@@ -128,7 +132,7 @@ def mine_block_rules(
         .select(F.col("tokens").alias("antecedent"))
     )
     rules = materialize(confident.join(redundant, "antecedent", "left_anti"))
-    release(patterns, tokens, baskets, candidates, confident)
+    release(patterns, tokens, baskets, candidates, short, *longer)
     return rules
 
 
@@ -174,9 +178,70 @@ def _digest(tokens: Column) -> Column:
 
 
 def _rated(patterns: DataFrame, *by: str) -> DataFrame:
-    support = F.sum("blocked_urls")
+    support, urls = F.sum("blocked_urls"), F.sum("urls")
     return patterns.groupBy(*by).agg(
-        support.alias("support"), (support / F.sum("urls")).alias("confidence")
+        support.alias("support"),
+        (support / urls).alias("confidence"),
+        (urls - support).alias("allowed"),
+    )
+
+
+def _frequent(patterns: DataFrame, candidates: DataFrame, needed: int) -> DataFrame:
+    rated = _rated(_matches(patterns, candidates), *candidates.columns)
+    return rated.where(F.col("support") >= needed)
+
+
+def _longer_combinations(
+    patterns: DataFrame, tokens: DataFrame, short: DataFrame, needed: int, min_confidence: float
+) -> list[DataFrame]:
+    """The extensions of ``short`` combinations that are or may become rules, a table per length.
+
+    Each token must shut out an allowed URL that the others let in. Otherwise the combination is at
+    least as confident without that token, whatever is added later. So tokens that always come
+    together do not multiply the combinations.
+    """
+    is_undecided = F.col("confidence") < min_confidence
+    every_token_helps = F.col("allowed") < F.col("part_allowed")
+    longest = short.where(F.size("antecedent") == _SHORT_TOKENS)
+    first = materialize(_built_from(longest, short.where(is_undecided)).where(every_token_helps))
+    undecided, levels = first.where(is_undecided), []
+    while not undecided.isEmpty():
+        extended = _filed_under_rarest_token(_one_token_longer(undecided), tokens)
+        candidates = materialize(_built_from(extended, undecided))
+        level = _frequent(patterns, candidates, needed).where(every_token_helps)
+        levels.append(materialize(level.drop("part_allowed")))
+        release(candidates)
+        undecided = levels[-1].where(is_undecided)
+    release(first)
+    return levels
+
+
+def _one_token_longer(combinations: DataFrame) -> DataFrame:
+    """The union of every two ``combinations`` that differ only in their last token."""
+    split = combinations.selectExpr(
+        "slice(antecedent, 1, size(antecedent) - 1)", "element_at(antecedent, -1)"
+    )
+    return (
+        split.toDF("stem", "one")
+        .join(split.toDF("stem", "other"), "stem")
+        .where("one < other")
+        .selectExpr("concat(stem, array(one, other)) AS items")
+    )
+
+
+def _built_from(combinations: DataFrame, parts: DataFrame) -> DataFrame:
+    """The ``combinations`` that are among ``parts`` whichever token is left out.
+
+    ``part_allowed`` is the fewest allowed URLs that one of these parts matches.
+    """
+    part = "explode(transform(antecedent, token -> array_remove(antecedent, token))) AS part"
+    return (
+        combinations.selectExpr("*", part)
+        .join(parts.selectExpr("antecedent AS part", "allowed AS part_allowed"), "part")
+        .groupBy(*combinations.columns)
+        .agg(F.count("*").alias("parts"), F.min("part_allowed").alias("part_allowed"))
+        .where("parts = size(antecedent)")
+        .drop("parts")
     )
 
 

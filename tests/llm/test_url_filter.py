@@ -2,7 +2,6 @@
 
 import random
 import re
-from collections import Counter
 from itertools import combinations, product
 
 from meterwatch.llm import queries
@@ -25,13 +24,19 @@ LISTED = {
 
 
 def minimal_rules(urls, support: int, confidence: float) -> dict:
-    seen, bad = Counter(), Counter()
-    for tokens, is_bad in urls:
-        subsets = [frozenset(c) for size in (1, 2, 3) for c in combinations(tokens, size)]
-        seen.update(subsets)
-        bad.update(subsets * is_bad)
-    good = {c for c in bad if bad[c] >= support and bad[c] / seen[c] >= confidence}
-    return {c: bad[c] for c in good if not any(other < c for other in good)}
+    good = {}
+
+    def visit(chosen, matching, later):
+        bad = sum(is_bad for _, is_bad in matching)
+        if bad < support:
+            return
+        if chosen and bad / len(matching) >= confidence:
+            good[chosen] = bad
+        for place, token in enumerate(later, 1):
+            visit(chosen | {token}, [url for url in matching if token in url[0]], later[place:])
+
+    visit(frozenset(), list(urls), sorted({token for tokens, _ in urls for token in tokens}))
+    return {c: good[c] for c in good if not any(other < c for other in good)}
 
 
 def test_the_longest_listed_rule_decides_and_other_columns_survive(table):
@@ -93,6 +98,19 @@ def test_combinations_are_weighed_by_distinct_urls(table):
     assert rules.drop("filed_under").collect() == [(["host:free", "path:prize"], 39, 39 / 40)]
 
 
+def test_a_class_that_only_five_tokens_identify_gets_a_rule(table):
+    words = ["claim", "free", "now", "prize", "win"]
+    site = "http://x.org/" + "/".join("abcdefghijklmnopqrstuv")
+    rows = [(f"{site}/{'/'.join(words)}/{number}", True) for number in range(3)]
+    rows += [(f"{site}/{'/'.join(four)}", False) for four in combinations(words, 4)]
+    rules = mine_block_rules(table(rows, "url string, blocked boolean"))
+    assert rules.drop("filed_under").collect() == [([f"path:{word}" for word in words], 3, 1.0)]
+
+    unseen = {"http://y/win-free-prize/claim/now": "block", "http://y/win-free-prize/now": "allow"}
+    judged = judge_urls(table(zip(unseen), "url string"), [], rules)
+    assert {row.url: row.verdict for row in judged.collect()} == unseen
+
+
 def test_very_long_urls_do_not_multiply_the_combinations(table):
     path = "/".join(a + b for a in "abcdefghij" for b in "abcdefghij")
     rows = [(f"http://{host}.org/{path}", True) for host in "uvw"] + [("http://x.org/", False)]
