@@ -2,10 +2,11 @@ import csv
 from datetime import datetime
 
 import pytest
+from pyarrow.fs import SubTreeFileSystem
 
 from meterwatch.runtime import small_table
 from meterwatch.schema import MissingColumnError
-from meterwatch.sources import drop_folder
+from meterwatch.sources import drop_folder, listing
 from meterwatch.sources.csv_export import RowIdError, load_keyed_export, write_csv
 from meterwatch.sources.extra_columns import load_with_extra_columns
 from meterwatch.sources.meter_files import load_meter_files
@@ -105,6 +106,19 @@ def test_a_file_that_cannot_be_read_does_not_stop_validation(spark, tmp_path, mo
     ]
 
 
+def test_a_crowded_folder_is_listed_whole_in_bounded_batches(spark, tmp_path):
+    files = {f"crowded/{number}.csv": "x" * (number % 3) for number in range(10_050)}
+    folder = write_files(tmp_path, files)
+    (tmp_path / "crowded/dangling.csv").symlink_to(tmp_path / "gone.csv")
+    local, root = listing.open_folder(f"file://{folder}/")
+
+    for system, start in [(local, root), (SubTreeFileSystem(root, local), "")]:
+        assert [len(batch) for batch in listing._entries(system, start, "crowded/")] == [10_000, 50]
+    expected = sorted((path, len(text)) for path, text in files.items())
+    assert sorted(listing.list_files(spark, folder).collect()) == expected
+    assert listing.list_files(spark, f"{folder}/crowded", recursive=False).count() == len(files)
+
+
 def test_only_paths_are_shuffled(spark, tmp_path, capsys):
     drop_folder.parse_lines(drop_folder.read_lines(spark, write_files(tmp_path, EXPORTS))).explain()
     after_reading, reader, _ = capsys.readouterr().out.partition("MapInArrow")
