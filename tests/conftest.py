@@ -1,6 +1,8 @@
 """One local Spark session for all tests, and ways to force the plans that large inputs get."""
 
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -58,3 +60,22 @@ def set_limits(set_option):
             set_option(f"spark.meterwatch.{name}", value)
 
     return lower
+
+
+@pytest.fixture
+def new_shuffle_bytes(spark):
+    """Tells the size of the shuffle files that have appeared on disk since it was last asked."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    seen = set()
+
+    def measure():
+        files = {file for top in folders for file in Path(top.getPath()).glob("*/shuffle_*.data")}
+        size = 0
+        for file in files - seen:
+            with suppress(FileNotFoundError):
+                size += file.stat().st_size
+        seen.update(files)
+        return size
+
+    measure()
+    return measure
