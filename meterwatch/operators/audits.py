@@ -82,19 +82,70 @@ def stuck_runs(readings: DataFrame, least_records: int = 12) -> DataFrame:
     """Runs of at least ``least_records`` readings in which a meter repeats one non-zero value.
 
     A stuck meter deviates from its baseline by exactly 0, so no detector notices it. Missing values
-    neither count nor end a run.
+    neither count nor end a run. The readings are shuffled once, with their meters side by side;
+    after that, only long runs and the first and last run of each block travel on.
     """
-    values = (
-        null_non_finite(readings.where(HAS_KEY))
-        .unpivot(["row_id", "ts", "building_id"], present(readings, METERS), "meter", "value")
-        .where("value IS NOT NULL")
+    meters = present(readings, METERS)
+    keyed = null_non_finite(readings.where(HAS_KEY).select("row_id", "ts", "building_id", *meters))
+    pieces = _runs_within_blocks(keyed, meters, least_records)
+    # Only a block's first run can continue another, which is then the last of an earlier block.
+    lined_up = pieces.selectExpr("*", "if(_is_first OR _is_last, NULL, _block) AS _inside")
+    in_line = "PARTITION BY building_id, meter, _inside ORDER BY _block, _piece"
+    continues = f"_is_first AND value <=> lag(value) OVER ({in_line})"
+    return (
+        lined_up.where(f"_inside IS NULL OR records >= {least_records}")
+        .selectExpr("*", f"if({continues}, 0, 1) AS _new")
+        .selectExpr("*", f"sum(_new) OVER ({in_line} ROWS UNBOUNDED PRECEDING) AS _run")
+        .where("value != 0")
+        .groupBy("building_id", "meter", "_inside", "_run")
+        .agg(
+            F.expr("min(_start).row_id AS first_row_id"),
+            F.expr("min(_start).ts AS start_ts"),
+            F.expr("max(end_ts) AS end_ts"),
+            F.expr("sum(records) AS records"),
+            F.expr("max(value) AS value"),
+        )
+        .where(f"records >= {least_records}")
+        .drop("_inside", "_run")
+    )
+
+
+def _runs_within_blocks(keyed: DataFrame, meters: list[str], least_records: int) -> DataFrame:
+    """Per block and meter: the first and last run of equal values, and any that may be long."""
+    series = Series.plan(keyed, BY_BUILDING)
+    around = [
+        f"{function}({meter}) IGNORE NULLS {series.over()} AS _{function}_{meter}"
+        for meter in meters
+        for function in ("lag", "lead")
+    ]
+
+    def cell_if_needed(meter: str) -> str:
+        before, after = f"_lag_{meter}", f"_lead_{meter}"
+        may_be_long = f"{meter} IN ({before}, {after})" if least_records > 1 else "true"
+        is_needed = f"{before} IS NULL OR {after} IS NULL OR ({meter} != 0 AND {may_be_long})"
+        fields = (
+            f"'{meter}' AS meter, {meter} AS value, {before} IS NULL AS _is_first, "
+            f"{after} IS NULL AS _is_last, int({meter} = 0 OR NOT {meter} <=> {before}) AS _new"
+        )
+        return f"if({meter} IS NOT NULL AND ({is_needed}), struct({fields}), NULL)"
+
+    so_far = "PARTITION BY _block, building_id, meter ORDER BY ts, row_id, _new DESC"
+    cells = f"explode(array({', '.join(map(cell_if_needed, meters))})) AS _cell"
+    return (
+        series.with_history(keyed, 0)
+        .selectExpr("*", *around)
+        .selectExpr("_block", "building_id", "ts", "row_id", cells)
+        .where("_cell IS NOT NULL")
+        .select("_block", "building_id", "ts", "row_id", "_cell.*")
+        .selectExpr("*", f"sum(_new) OVER ({so_far} ROWS UNBOUNDED PRECEDING) AS _piece")
+        .groupBy("_block", "building_id", "meter", "_piece")
+        .agg(
+            F.expr("min(struct(ts, row_id)) AS _start"),
+            F.expr("max(ts) AS end_ts"),
+            F.expr("count(*) AS records"),
+            *(F.max(name).alias(name) for name in ("value", "_is_first", "_is_last")),
+        )
     )
-    series = Series.plan(values, ["building_id", "meter"])
-    is_change = F.expr(f"NOT value <=> lag(value) {series.over()}")
-    marked = series.without_history(series.with_history(values, 1).withColumn("_new", is_change))
-    numbered = series.running_sum(series.between_steps(marked), "_run", "int(_new)")
-    runs = _summarise_runs(numbered.where("value != 0"), series, "max(value) AS value")
-    return runs.where(f"records >= {least_records}")
 
 
 def _summarise_runs(numbered: DataFrame, series: Series, *figures: str) -> DataFrame:
