@@ -32,3 +32,9 @@ def test_fitting_while_storing_takes_one_job(spark):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("scaler")) == 1
+
+
+def test_fitting_while_storing_frees_its_shuffle(spark, new_shuffle_bytes):
+    _, stored = Scaler.fit_while_storing(spark.range(10_000).repartition(2), ["id"])
+    assert len(stored.collect()) == 10_000
+    assert new_shuffle_bytes() == 0
