@@ -61,3 +61,7 @@ def test_filters_and_projections_reach_the_scan(spark, data_dir, capsys):
 )
 def test_buildings_that_fit_a_task_are_shuffled_once(spark, data_dir, capsys, query):
     assert physical_plan(query(spark, data_dir), capsys).count(") Exchange") == 1
+
+
+def test_rolling_baselines_buffer_no_series_in_a_window(spark, data_dir, capsys):
+    assert ") Window" not in physical_plan(features.rolling_baselines(spark, data_dir), capsys)
