@@ -132,3 +132,17 @@ def test_each_group_is_scored_by_its_own_forest(spark, set_limits, monkeypatch):
         expected = brute_force.isolation_scores(own_nodes, points[own["row_id"]])
         margin = expected - np.quantile(expected, 0.95)
         np.testing.assert_allclose(own["anomaly_score"], margin, atol=1e-12)
+
+
+def test_a_few_large_groups_are_scored_without_a_shuffle(spark, set_limits, monkeypatch):
+    settings = replace(DEFAULTS, trees=4, tree_rows=16)
+    frame = samples.vectors(spark, samples.clouds(900)).frame
+    frame = frame.withColumn("site", F.expr("if(row_id < 20, -1, row_id % 3)"))
+    with monkeypatch.context() as patched:
+        patched.delattr(isolation_forest, "_score_groups")
+        broadcast = GroupForests.fit_and_score(frame, ["site"], settings).scored
+    set_limits(broadcastRows=2)
+    monkeypatch.setattr(isolation_forest, "_ROWS_PER_SCORING_SLICE", 100)
+    sliced = GroupForests.fit_and_score(frame, ["site"], settings).scored
+    assert broadcast.count() == 900
+    assert_same_rows(broadcast, sliced, error=0)
