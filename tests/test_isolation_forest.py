@@ -146,3 +146,23 @@ def test_a_few_large_groups_are_scored_without_a_shuffle(spark, set_limits, monk
     sliced = GroupForests.fit_and_score(frame, ["site"], settings).scored
     assert broadcast.count() == 900
     assert_same_rows(broadcast, sliced, error=0)
+
+
+@pytest.mark.parametrize("count, tree_rows", [(1, 2), (65, 256), (1_100, 700)])
+def test_rows_walk_down_in_sets_as_they_would_one_by_one(count, tree_rows):
+    points = samples.clouds(1_100)
+    nodes = grow(points, 3, tree_rows, np.random.default_rng(0))
+    trees = pa.table({"tree_id": np.arange(3), **nodes})
+    root = trees.to_pylist()[0]
+    points[0, root["feature"][0]], points[1] = root["threshold"][0], np.nan
+    walker = TreeWalker(trees)
+
+    def turns(tree, row):
+        splits, node = dict(zip(tree["node_id"], zip(tree["feature"], tree["threshold"]))), 1
+        for _ in walker.levels:
+            feature, threshold = splits.get(node, (None, None))
+            node = 2 * node + int(feature is not None and row[feature] > threshold)
+        return node - 2 ** len(walker.levels)
+
+    expected = [[turns(tree, row) for row in points[:count]] for tree in trees.to_pylist()]
+    assert walker._turns(points[:count]).T.tolist() == expected
