@@ -166,3 +166,15 @@ def test_rows_walk_down_in_sets_as_they_would_one_by_one(count, tree_rows):
 
     expected = [[turns(tree, row) for row in points[:count]] for tree in trees.to_pylist()]
     assert walker._turns(points[:count]).T.tolist() == expected
+
+
+def test_many_small_groups_are_scored_where_their_trees_grow(spark, set_limits, monkeypatch):
+    set_limits(broadcastRows=20)
+    monkeypatch.delattr(isolation_forest, "_score_groups")
+    points = samples.clouds(200)
+    frame = samples.vectors(spark, points).frame.withColumn("site", F.expr("row_id % 10"))
+    forests = GroupForests.fit_and_score(frame, ["site"], SMALL_FOREST)
+    rows, nodes = by_row_id(forests.scored), node_table(forests.trees).where("site = 3").collect()
+    assert rows["row_id"].tolist() == list(range(200))
+    expected = brute_force.isolation_scores(nodes, points[3::10])
+    np.testing.assert_allclose(rows["isolation_score"][3::10], expected, atol=1e-12)
