@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch.operators.cleaning import null_non_finite
-from meterwatch.runtime import run_together
+from meterwatch.runtime import limit, run_together, task_count
 from meterwatch.schema import HAS_KEY, MEASURES, READINGS_SCHEMA
 from meterwatch.sources.keyed_table import BY_MONTH, KeyedTable
 from meterwatch.sources.tables import write_table
 
 _KEY = ("ts", "building_id")
+_SAMPLES_PER_TASK = 100
 
 
 class ReadingStore:
@@ -27,7 +28,7 @@ class ReadingStore:
         """Start afresh with ``readings`` as delivery 0."""
         run_together(
             readings.sparkSession,
-            lambda: self.table.replace(_winners(_candidates(readings, 0))),
+            lambda: self.table.replace(self._clustered_winners(readings), are_clustered=True),
             lambda: self._quarantine(readings, 0, 0),
         )
 
@@ -51,6 +52,20 @@ class ReadingStore:
         )
         return self.table.read().selectExpr("building_id", "ts", "row_id", *MEASURES, outcome)
 
+    def _clustered_winners(self, readings: DataFrame) -> DataFrame:
+        """One shuffle brings together both a key's rivals and a partition's keys.
+
+        If a sample shows a key that would fill a task by itself, the rivals are reduced first.
+        """
+        spark, candidates = readings.sparkSession, _candidates(readings, 0)
+        tasks, task_rows = task_count(spark, readings.count()), limit(spark, "maxTaskRows")
+        samples = min(_SAMPLES_PER_TASK, task_rows)
+        seen = candidates.select(*_KEY).sample(samples / task_rows, seed=0).groupBy(*_KEY).count()
+        if not seen.where(f"count >= {samples}").isEmpty():
+            candidates = _winners(candidates)
+        parts = candidates.withColumn("_part", F.expr(self.table.partitioning))
+        return _winners(parts.repartitionByRange(tasks, "_part", *_KEY), "_part")
+
     def _quarantine(self, readings: DataFrame, delivery: int, batch: int) -> None:
         path = f"{self.table.folder}/quarantine/delivery={delivery}/batch={batch}"
         write_table(readings.where(f"NOT ({HAS_KEY})"), path)
@@ -62,11 +77,11 @@ def _candidates(readings: DataFrame, delivery: int) -> DataFrame:
     return keyed.withColumns({"delivery": number, "first_delivery": number})
 
 
-def _winners(candidates: DataFrame) -> DataFrame:
-    """Reduced before the shuffle, so a key that is sent a billion times burdens no task."""
+def _winners(candidates: DataFrame, *within: str) -> DataFrame:
+    """An aggregate, so that a key that is sent a billion times is reduced before its shuffle."""
     latest = F.max(F.struct("delivery", "row_id", *MEASURES)).alias("latest")
     return (
-        candidates.groupBy(*_KEY)
+        candidates.groupBy(*within, *_KEY)
         .agg(latest, F.min("first_delivery").alias("first_delivery"))
         .select(*_KEY, "latest.*", "first_delivery")
     )

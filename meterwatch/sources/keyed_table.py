@@ -69,15 +69,22 @@ class KeyedTable:
         if not state.generation:
             return self._winners(changes)
         keys = changes.select(*self.key).distinct()
-        rivals = base.join(keys, list(self.key), "left_semi").withColumn("change", F.lit(-1))
+        # A semi join skips null keys by itself. With the same filter before both joins, they share
+        # one shuffle of the base when the keys are too many to broadcast.
+        has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.key))
+        keyed = base.where(has_key)
+        rivals = keyed.join(keys, list(self.key), "left_semi").withColumn("change", F.lit(-1))
         winners = self._winners(changes.unionByName(rivals) if self.resolve else changes)
-        return winners.unionByName(base.join(keys, list(self.key), "left_anti"))
+        unchanged = keyed.join(keys, list(self.key), "left_anti")
+        return winners.unionByName(unchanged).unionByName(base.where(~has_key))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Start the table afresh with ``rows``."""
+    def replace(self, rows: DataFrame, are_clustered: bool = False) -> None:
+        """Start afresh with ``rows``, which are shuffled unless they ``are_clustered`` by part."""
         before = self._state()
         state = _State(before.version + 1, before.generation + 1)
-        writer = self._partitioned(rows).hint("rebalance", _PART).write.partitionBy(_PART)
+        parts = self._partitioned(rows)
+        clustered = parts if are_clustered else parts.hint("rebalance", _PART)
+        writer = clustered.write.partitionBy(_PART)
         writer.option("partitionOverwriteMode", "static").parquet(
             self._path(state, "base"), mode="overwrite"
         )

@@ -127,3 +127,34 @@ def test_refreshed_baselines_equal_a_full_computation_despite_a_stop(spark, tmp_
     assert 5 <= len(changed) < 1_000
     assert_same_rows(stepwise.refresh(third, 2), changed, error=0)
     assert_same_rows(*(s.table.read().drop("delivery") for s in (stepwise, at_once)), error=0)
+
+
+def test_storing_and_reading_each_shuffle_the_readings_once(
+    spark, tmp_path, set_option, new_shuffle_bytes
+):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    readings = spark.range(0, 20_000, 1, 2).selectExpr(
+        "id AS row_id",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2024-01-25') AS ts",
+        "if(id % 2 = 0, 'hall', 'lab') AS building_id",
+        *(f"xxhash64(id, '{name}') / 1e17 AS {name}" for name in MEASURES),
+    )
+    shuffled = readings.repartition(2, "ts")
+    shuffled.collect()
+    one_shuffle = new_shuffle_bytes()
+
+    store = ReadingStore(spark, str(tmp_path))
+    store.create(readings)
+    assert new_shuffle_bytes() < 1.5 * one_shuffle
+    store.merge(readings.where("row_id < 10"), delivery=1)
+    outcomes = store.outcomes(delivery=1).toArrow()["outcome"].to_pylist()
+    assert (outcomes.count("updated"), len(outcomes)) == (10, 20_000)
+    assert new_shuffle_bytes() < 1.5 * one_shuffle
+
+
+def test_a_key_that_fills_a_task_keeps_its_latest_reading(spark, tmp_path, set_limits):
+    set_limits(maxTaskRows=50)
+    rows = [(n, samples.START, "hall", *[float(n)] * len(MEASURES)) for n in range(200)]
+    store = ReadingStore(spark, str(tmp_path))
+    store.create(small_table(spark, rows, READINGS_SCHEMA))
+    assert store.read().select("row_id", "electricity").collect() == [(199, 199.0)]
